@@ -67,7 +67,10 @@ def running_distinct(df: DataFrame, key: str, member: str, ts: str, size: str, s
     firsts = (rows.groupBy(key, "w", member)
               .agg(F.min(F.struct("_arrival", "_bucket")).alias("_first"))
               .select(key, "w", F.col("_first._arrival").alias("_arrival"), F.col("_first._bucket").alias("_bucket")))
-    per_bucket = firsts.groupBy(key, "w", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    # Every occupied bucket needs an offset, including buckets where no member arrives first.
+    occupied = rows.select(key, "w", "_bucket").distinct().withColumn("_one", F.lit(0))
+    per_bucket = (firsts.select(key, "w", "_bucket", F.lit(1).alias("_one")).unionByName(occupied)
+                  .groupBy(key, "w", "_bucket").agg(F.sum("_one").alias("_n")))
     before = Window.partitionBy(key, "w").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(key, "w", "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
     events = (firsts.select(key, "w", "_bucket", "_arrival", F.lit(1).alias("_delta"), F.lit(0).alias("_query"))
@@ -77,7 +80,7 @@ def running_distinct(df: DataFrame, key: str, member: str, ts: str, size: str, s
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     counted = events.select(key, "w", "_bucket", "_arrival", "_query", F.sum("_delta").over(within).alias("_run"))
     counted = counted.filter(F.col("_query") == 1)
-    joined = counted.join(offsets, [key, "w", "_bucket"], "left")
+    joined = counted.join(offsets, [key, "w", "_bucket"], "inner")
     return joined.select(
         *[F.col(f"_arrival.{c}").alias(c) for c in order if c not in (ts,)],
         key,
