@@ -27,10 +27,10 @@ def parse_int32(text: Column) -> Column:
     ten digits are out of range before any cast.
     """
     mag = _magnitude(text)
-    value = F.when(F.length(mag) <= 10, mag.cast("bigint"))
+    shaped = text.rlike(r"^[+-]?[0-9]+\z")
+    value = F.when(shaped & (F.length(mag) <= 10), mag.try_cast("bigint"))
     signed = F.when(text.startswith("-"), -value).otherwise(value)
-    ok = text.rlike(r"^[+-]?[0-9]+\z") & signed.between(INT_MIN, INT_MAX)
-    return F.when(ok, signed.cast("int"))
+    return F.when(signed.between(INT_MIN, INT_MAX), signed.cast("int"))
 
 
 def reject_reason(text: Column) -> Column:
