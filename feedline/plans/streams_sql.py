@@ -6,12 +6,12 @@ FROM change_log
 """
 
 # Payload of a frame: its 'data:' lines (CR stripped), prefix and one optional blank removed, joined by newline.
-_DATA_LINES = r"""list_filter(list_transform(string_split(frame, chr(10)), x -> regexp_replace(x, '\r$', '')),
-                              x -> starts_with(x, 'data:'))"""
+_DATA_LINES = r"""list_filter(list_transform(string_split(frame, chr(10)), lambda x: regexp_replace(x, '\r$', '')),
+                              lambda x: starts_with(x, 'data:'))"""
 
 EVENT_FEED_INGEST_SQL = f"""
 SELECT frame_id, capture, received_at,
-       array_to_string(list_transform({_DATA_LINES}, x -> regexp_replace(x, '^data: ?', '')), chr(10)) AS payload
+       array_to_string(list_transform({_DATA_LINES}, lambda x: regexp_replace(x, '^data: ?', '')), chr(10)) AS payload
 FROM change_frames
 WHERE len({_DATA_LINES}) > 0
 """
