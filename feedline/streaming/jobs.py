@@ -243,7 +243,8 @@ def interval_report(spark: SparkSession, source: str, out: str, checkpoint: str,
 REPORT_LINE = r"^(\S+) -> (\S+) -> (.*) -> ([0-9]+)$"
 
 
-def close_open_intervals(spark: SparkSession, source: str, out: str, period: str = "10 seconds") -> None:
+def close_open_intervals(spark: SparkSession, source: str, out: str, period: str = "10 seconds",
+                         source_format: str = "parquet", **source_options: str) -> None:
     """At the end of a bounded input, write the lines of intervals the watermark has not yet closed.
 
     Intervals are computed from the whole input with the same operators, and only
@@ -252,7 +253,8 @@ def close_open_intervals(spark: SparkSession, source: str, out: str, period: str
     """
     from feedline.operators.windows import windowed_distinct
 
-    changes = records.has_timestamp(records.decoded(records.decode_topic(read_topic(spark, source))))
+    env = read_topic(spark, source, source_format, **source_options)
+    changes = records.has_timestamp(records.decoded(records.decode_topic(env)))
     counts = windowed_distinct(changes, "server_name", "user", "record_ts", period)
     lines = counts.select(report_line(F.col("window_start"), F.col("window_end"), F.col("server_name"),
                                       F.col("users")).alias("value"),
