@@ -77,28 +77,31 @@ def with_decoded(df: DataFrame, text_col: str = "text") -> DataFrame:
     first of the six fields, in declared order, that is ``missing_field`` or
     ``wrong_type``; ``field`` names that field. The six fields are null unless valid.
 
-    The parse runs once per row: the variant is materialised in a projection and
-    every check reads it from there. Input columns named like a change field are
-    replaced; helper columns start with an underscore and are dropped.
+    Input columns named like a change field are replaced; helper columns start
+    with an underscore and are dropped.
     """
     text = F.col(text_col)
     parsed = F.col("_parsed")
-    staged = df.withColumn("_parsed", F.try_parse_json(text))
-    staged = staged.withColumn("_is_object", is_json_object(text, parsed))
-    base = F.when(text.isNull(), F.lit(REASON_NULL)).when(~F.col("_is_object"), F.lit(REASON_NOT_OBJECT))
-    staged = staged.select("*", base.alias("_base"),
-                           *[_field_reason(parsed, name).alias(f"_r_{name}") for name in CHANGE_FIELDS])
+    # The parse and the checks sit in one-element generators. A filter on the
+    # outcome (valid, id, timestamp) cannot be pushed below a generator, so the
+    # optimizer does not copy these expressions into every predicate and each
+    # runs once per row.
+    staged = df.select("*", F.explode(F.array(F.try_parse_json(text))).alias("_parsed"))
+    checks = F.struct(is_json_object(text, parsed).alias("obj"),
+                      *[_field_reason(parsed, name).alias(name) for name in CHANGE_FIELDS],
+                      *[F.try_variant_get(parsed, f"$.{name}", _SQL_TYPES[name]).alias(f"v_{name}")
+                        for name in CHANGE_FIELDS])
+    staged = staged.select("*", F.explode(F.array(checks)).alias("_c"))
+    base = F.when(text.isNull(), F.lit(REASON_NULL)).when(~F.col("_c.obj"), F.lit(REASON_NOT_OBJECT))
     field = F.lit(None).cast("string")
     for name in reversed(CHANGE_FIELDS):
-        field = F.when(F.col(f"_r_{name}").isNotNull(), F.lit(name)).otherwise(field)
-    staged = staged.withColumn("reason", F.coalesce(F.col("_base"), *[F.col(f"_r_{n}") for n in CHANGE_FIELDS]))
-    staged = staged.withColumn("field", F.when(F.col("_base").isNull(), field))
+        field = F.when(F.col(f"_c.{name}").isNotNull(), F.lit(name)).otherwise(field)
+    reason = F.coalesce(base, *[F.col(f"_c.{n}") for n in CHANGE_FIELDS])
+    staged = staged.select("*", reason.alias("reason"), F.when(base.isNull(), field).alias("field"))
     staged = staged.withColumn("valid", F.col("reason").isNull())
-    staged = staged.select(
+    return staged.select(
         *[c for c in staged.columns if not c.startswith("_") and c not in CHANGE_FIELDS],
-        *[F.when(F.col("valid"), F.variant_get(parsed, f"$.{name}", _SQL_TYPES[name])).alias(name)
-          for name in CHANGE_FIELDS])
-    return staged
+        *[F.when(F.col("valid"), F.col(f"_c.v_{name}")).alias(name) for name in CHANGE_FIELDS])
 
 
 def encode_change(bot: Column, id_: Column, server_name: Column, timestamp: Column,
