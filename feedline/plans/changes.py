@@ -14,7 +14,7 @@ from feedline.operators import latest, records, windows
 from feedline.schemas import ARRIVAL, KEYED_TABLE
 from feedline.session import run_dir, table_path
 from feedline.sinks import tables
-from feedline.sources.topics import inspect_lines, read_topic
+from feedline.sources.topics import inspect_lines, read_topic, spread
 
 HOPPING_SIZE = "5 minutes"
 HOPPING_SLIDE = "1 minute"
@@ -28,7 +28,7 @@ SET_NAME = "changes"
 
 def change_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change_log record unwrapped and decoded (valid or not)."""
-    return records.decode_topic(read_topic(spark, table_path(data_dir, "change_log")))
+    return records.decode_topic(spread(read_topic(spark, table_path(data_dir, "change_log"))))
 
 
 def changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,21 @@ def read_topic(spark: SparkSession, path: str, fmt: str = "parquet", **options:
     return reader.schema(ENVELOPE).load(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Rebalance a batch scan that yields fewer partitions than the cluster's default parallelism.
+
+    A topic dump stored as one unsplittable row group reads as a single task,
+    which leaves decoding on one core. A large input already arrives in many
+    splits, and is returned unchanged, so no shuffle is added where it would
+    cost the most. Round-robin repartitioning sorts locally first, so a retried
+    task sends the same rows to the same partitions.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_topic_stream(spark: SparkSession, path: str, fmt: str = "parquet",
                       max_files_per_trigger: int | None = None, **options: str) -> DataFrame:
     """Streaming read of a topic in the envelope schema.

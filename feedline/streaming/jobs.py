@@ -56,6 +56,13 @@ def run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def _source(spark: SparkSession, source: str, source_format: str, partitions: int | None,
+            source_options: dict) -> DataFrame:
+    """The topic as a stream; ``partitions`` rebalances each micro-batch of an under-split file dump."""
+    stream = read_topic_stream(spark, source, source_format, **source_options)
+    return stream.repartition(partitions) if partitions else stream
+
+
 def _overwrite_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
     df.write.mode("overwrite").format(fmt).save(f"{path}/batch_id={batch_id}")
 
@@ -63,18 +70,20 @@ def _overwrite_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parque
 # ---------------------------------------------------------------- topic scan
 
 def topic_scan(spark: SparkSession, source: str, out: str, checkpoint: str, trigger: dict | None = None,
-               source_format: str = "parquet", **source_options: str) -> StreamingQuery:
+               source_format: str = "parquet", partitions: int | None = None,
+                      **source_options: str) -> StreamingQuery:
     """Stream every record of a topic as it came, key and value as text, into a Parquet folder."""
-    stream = scan_text(read_topic_stream(spark, source, source_format, **source_options))
+    stream = scan_text(_source(spark, source, source_format, partitions, source_options))
     return _start(stream, checkpoint, trigger, fmt="parquet", path=out, name="topic_scan")
 
 
 # ---------------------------------------------------------------- quarantine
 
 def change_quarantine(spark: SparkSession, source: str, out: str, checkpoint: str, trigger: dict | None = None,
-                      source_format: str = "parquet", **source_options: str) -> StreamingQuery:
+                      source_format: str = "parquet", partitions: int | None = None,
+                      **source_options: str) -> StreamingQuery:
     """Write the change records that do not decode, with reason and failing field."""
-    stream = records.rejects(records.decode_topic(read_topic_stream(spark, source, source_format, **source_options)))
+    stream = records.rejects(records.decode_topic(_source(spark, source, source_format, partitions, source_options)))
     return _start(stream, checkpoint, trigger, fmt="parquet", path=out, name="change_quarantine")
 
 
@@ -124,9 +133,10 @@ def _folder_and_glob(path: str) -> tuple[str, str | None]:
 
 def multiply_numbers(spark: SparkSession, source: str, out: str, rejects_out: str, checkpoint: str,
                      factor: int = 10, topic: str = "multiplied-random-numbers", trigger: dict | None = None,
-                     source_format: str = "parquet", **source_options: str) -> StreamingQuery:
+                     source_format: str = "parquet", partitions: int | None = None,
+                      **source_options: str) -> StreamingQuery:
     """Multiply each keyed number by ``factor`` with 32-bit wrap-around; quarantine values that are not 32-bit integers."""
-    env = read_topic_stream(spark, source, source_format, **source_options)
+    env = _source(spark, source, source_format, partitions, source_options)
     stream = env.select("partition", "offset", F.col("key").cast("string").alias("key"),
                         F.col("value").cast("string").alias("text"))
 
@@ -166,13 +176,14 @@ def windowed_users_stream(changes: DataFrame, size: str, slide: str | None, late
 
 def window_updates(spark: SparkSession, source: str, out: str, checkpoint: str, size: str = "5 minutes",
                    slide: str | None = "1 minute", lateness: str = "1 day", trigger: dict | None = None,
-                   source_format: str = "parquet", **source_options: str) -> StreamingQuery:
+                   source_format: str = "parquet", partitions: int | None = None,
+                      **source_options: str) -> StreamingQuery:
     """Update-mode job: each micro-batch writes the windows it changed, with their current count.
 
     The latest update per (server, window) is the window's count; see
     ``latest_window_counts``.
     """
-    changes = records.decoded(records.decode_topic(read_topic_stream(spark, source, source_format, **source_options)))
+    changes = records.decoded(records.decode_topic(_source(spark, source, source_format, partitions, source_options)))
     stream = windowed_users_stream(changes, size, slide, lateness)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -191,13 +202,14 @@ def latest_window_counts(spark: SparkSession, out: str) -> DataFrame:
 
 def change_statistics(spark: SparkSession, source: str, out: str, checkpoint: str, lateness: str = "1 day",
                       trigger: dict | None = None, writer: tables.BatchWriter | None = None,
-                      source_format: str = "parquet", **source_options: str) -> StreamingQuery:
+                      source_format: str = "parquet", partitions: int | None = None,
+                      **source_options: str) -> StreamingQuery:
     """Publish (window label, distinct-user count as text) for 5-minute windows every minute, as they change.
 
     Each update is a record keyed by ``<server> : <start> -> <end>``; the last
     record per key is the window's count, as in a compacted topic.
     """
-    changes = records.decoded(records.decode_topic(read_topic_stream(spark, source, source_format, **source_options)))
+    changes = records.decoded(records.decode_topic(_source(spark, source, source_format, partitions, source_options)))
     counts = windowed_users_stream(changes, "5 minutes", "1 minute", lateness)
     stream = counts.select(window_label(F.col("server_name"), F.col("window_start"), F.col("window_end")).alias("key"),
                            F.col("users").cast("string").alias("value"))
@@ -222,14 +234,15 @@ def latest_by_key(spark: SparkSession, out: str) -> DataFrame:
 
 def interval_report(spark: SparkSession, source: str, out: str, checkpoint: str, period: str = "10 seconds",
                     lateness: str = "1 day", trigger: dict | None = None,
-                    source_format: str = "parquet", **source_options: str) -> StreamingQuery:
+                    source_format: str = "parquet", partitions: int | None = None,
+                      **source_options: str) -> StreamingQuery:
     """Append one text line per server and closed interval: ``<start> -> <end> -> <server> -> <users>``.
 
     Only changes with a payload time count. A line is written once, when the
     watermark passes the end of its interval, so no line is ever rewritten.
     """
     changes = records.has_timestamp(
-        records.decoded(records.decode_topic(read_topic_stream(spark, source, source_format, **source_options))))
+        records.decoded(records.decode_topic(_source(spark, source, source_format, partitions, source_options))))
     counts = windowed_users_stream(changes, period, None, lateness)
     lines = counts.select(report_line(F.col("window_start"), F.col("window_end"), F.col("server_name"),
                                       F.col("users")).alias("value"))
@@ -280,33 +293,54 @@ def read_report(spark: SparkSession, out: str) -> DataFrame | None:
 
 # ---------------------------------------------------------------- keyed tables
 
-def topic_to_table(spark: SparkSession, source: str, table: str, checkpoint: str, trigger: dict | None = None,
-                   writer: tables.BatchWriter | None = None,
-                   source_format: str = "parquet", **source_options: str) -> StreamingQuery:
+def _table_job(stream: DataFrame, shape, sink: tables.BatchWriter, rejects_out: str | None, checkpoint: str,
+               trigger: dict | None, name: str) -> StreamingQuery:
+    """Decode each micro-batch once; write its rejects and upsert its storable changes."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            if rejects_out is not None:
+                _overwrite_batch(records.rejects(batch), rejects_out, batch_id)
+            sink(shape(records.storable(records.decoded(batch))), batch_id)
+        finally:
+            batch.unpersist()
+
+    return _start(stream, checkpoint, trigger, batch=write, name=name)
+
+
+def topic_to_table(spark: SparkSession, source: str, table: str, checkpoint: str, rejects_out: str | None = None,
+                   trigger: dict | None = None, writer: tables.BatchWriter | None = None,
+                   source_format: str = "parquet", partitions: int | None = None,
+                   **source_options: str) -> StreamingQuery:
     """Maintain the keyed change table: each batch upserts the latest storable write per id.
 
     Rows carry their arrival columns so that readers pick the latest write per
-    id across batches; see ``tables.read_latest``.
+    id across batches; see ``tables.read_latest``. Undecodable records go to
+    ``rejects_out``.
     """
-    changes = records.decoded(records.decode_topic(read_topic_stream(spark, source, source_format, **source_options)))
-    rows = records.table_row(records.storable(changes))
+    stream = records.decode_topic(_source(spark, source, source_format, partitions, source_options))
     sink = writer or tables.parquet_writer(table, "id", ARRIVAL)
-    return _start(rows, checkpoint, trigger, batch=sink, name="topic_to_table")
+    return _table_job(stream, records.table_row, sink, rejects_out, checkpoint, trigger, "topic_to_table")
 
 
-def topic_to_ttl_table(spark: SparkSession, source: str, table: str, checkpoint: str, ttl_seconds: int = 3600,
-                       until: str | None = None, namespace: str = "wikipedia", set_name: str = "changes",
-                       trigger: dict | None = None, writer: tables.BatchWriter | None = None,
-                       source_format: str = "parquet", **source_options: str) -> StreamingQuery:
+def topic_to_ttl_table(spark: SparkSession, source: str, table: str, checkpoint: str, rejects_out: str | None = None,
+                       ttl_seconds: int = 3600, until: str | None = None, namespace: str = "wikipedia",
+                       set_name: str = "changes", trigger: dict | None = None,
+                       writer: tables.BatchWriter | None = None, source_format: str = "parquet",
+                       partitions: int | None = None, **source_options: str) -> StreamingQuery:
     """Put each storable change by id with an expiry ``ttl`` after its write; every write restarts it.
 
     ``until`` (a UTC timestamp text) stops applying writes made after it, which
-    replays the table as it stood at that time.
+    replays the table as it stood at that time. Undecodable records go to
+    ``rejects_out``.
     """
-    changes = records.decoded(records.decode_topic(read_topic_stream(spark, source, source_format, **source_options)))
-    writes = records.kv_record(records.storable(changes), namespace, set_name)
-    if until is not None:
-        writes = writes.filter(F.col("record_ts") <= F.to_timestamp(F.lit(until)))
-    rows = latest.with_expiry(writes, "record_ts", ttl_seconds)
+    stream = records.decode_topic(_source(spark, source, source_format, partitions, source_options))
+
+    def shape(changes: DataFrame) -> DataFrame:
+        writes = records.kv_record(changes, namespace, set_name)
+        if until is not None:
+            writes = writes.filter(F.col("record_ts") <= F.to_timestamp(F.lit(until)))
+        return latest.with_expiry(writes, "record_ts", ttl_seconds)
+
     sink = writer or tables.parquet_writer(table, "id", ARRIVAL)
-    return _start(rows, checkpoint, trigger, batch=sink, name="topic_to_ttl_table")
+    return _table_job(stream, shape, sink, rejects_out, checkpoint, trigger, "topic_to_ttl_table")
