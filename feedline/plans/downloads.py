@@ -77,8 +77,8 @@ def _member(lines: DataFrame, name: str) -> DataFrame:
 def parse_movielens_ratings(lines: DataFrame) -> DataFrame:
     """Typed rating rows from ``ml-1m/ratings.dat`` (``::`` fields) and ``ml-20m/ratings.csv`` (CSV with header)."""
     dat = _member(lines, "ml-1m/ratings.dat").select("archive", F.split("line", "::").alias("f"))
-    dat = dat.select("archive", F.col("f")[0].cast("bigint").alias("user_id"), F.col("f")[1].cast("bigint").alias("movie_id"),
-                     F.col("f")[2].cast("double").alias("rating"), F.col("f")[3].cast("bigint").alias("seconds"))
+    dat = dat.select("archive", F.col("f")[0].try_cast("bigint").alias("user_id"), F.col("f")[1].try_cast("bigint").alias("movie_id"),
+                     F.col("f")[2].try_cast("double").alias("rating"), F.col("f")[3].try_cast("bigint").alias("seconds"))
     csv_schema = "userId BIGINT, movieId BIGINT, rating DOUBLE, timestamp BIGINT"
     csv = _member(lines, "ml-20m/ratings.csv").filter(F.col("line_no") > 1).select(
         "archive", F.from_csv("line", csv_schema, CSV_OPTIONS).alias("r"))
@@ -94,7 +94,7 @@ TITLE_YEAR = r"^(.*) \(([0-9]{4})\)\z"
 def _title_and_year(title: F.Column) -> list[F.Column]:
     has_year = title.rlike(TITLE_YEAR)
     return [F.when(has_year, F.regexp_extract(title, TITLE_YEAR, 1)).otherwise(title).alias("title"),
-            F.when(has_year, F.regexp_extract(title, TITLE_YEAR, 2).cast("int")).alias("year")]
+            F.when(has_year, F.regexp_extract(title, TITLE_YEAR, 2).try_cast("int")).alias("year")]
 
 
 def _genres(field: F.Column) -> F.Column:
@@ -105,7 +105,7 @@ def parse_movielens_movies(lines: DataFrame) -> DataFrame:
     """Typed movie rows from both archives, year split from the title and genres as a list."""
     pattern = r"^([^:]*)::(.*)::([^:]*)\z"
     dat = _member(lines, "ml-1m/movies.dat").select(
-        "archive", F.regexp_extract("line", pattern, 1).cast("bigint").alias("movie_id"),
+        "archive", F.regexp_extract("line", pattern, 1).try_cast("bigint").alias("movie_id"),
         F.regexp_extract("line", pattern, 2).alias("raw_title"), F.regexp_extract("line", pattern, 3).alias("raw_genres"))
     csv = _member(lines, "ml-20m/movies.csv").filter(F.col("line_no") > 1).select(
         "archive", F.from_csv("line", "movieId BIGINT, title STRING, genres STRING", CSV_OPTIONS).alias("r"))
@@ -120,8 +120,8 @@ def parse_movielens_users(lines: DataFrame) -> DataFrame:
     """Typed user rows from ``ml-1m/users.dat``; postal codes stay text."""
     f = F.split("line", "::")
     return _member(lines, "ml-1m/users.dat").select(
-        "archive", f[0].cast("bigint").alias("user_id"), f[1].alias("gender"), f[2].cast("int").alias("age"),
-        f[3].cast("int").alias("occupation"), f[4].alias("zip_code"))
+        "archive", f[0].try_cast("bigint").alias("user_id"), f[1].alias("gender"), f[2].try_cast("int").alias("age"),
+        f[3].try_cast("int").alias("occupation"), f[4].alias("zip_code"))
 
 
 def parse_movielens_tags(lines: DataFrame) -> DataFrame:
@@ -193,7 +193,7 @@ def yearly_weather_files(files: DataFrame, first_year: int = FIRST_YEAR, last_ye
     """The yearly observation files within the year range, with their year."""
     year = F.regexp_extract("path", YEAR_FILE, 1)
     return (files.filter(F.col("path").rlike(YEAR_FILE))
-            .withColumn("year", year.cast("int"))
+            .withColumn("year", year.try_cast("int"))
             .filter(F.col("year").between(first_year, last_year)))
 
 
@@ -247,7 +247,7 @@ def parse_stations(files: DataFrame) -> DataFrame:
     for name, lo, hi in STATION_SPANS:
         cut = F.trim(F.substring("line", lo, hi - lo + 1))
         cut = F.when(cut != "", cut)
-        cols.append((cut.cast("double") if name in NUMERIC_STATION_COLUMNS else cut).alias(name))
+        cols.append((cut.try_cast("double") if name in NUMERIC_STATION_COLUMNS else cut).alias(name))
     return lines.select("path", *cols)
 
 
@@ -255,9 +255,9 @@ def parse_inventory(files: DataFrame) -> DataFrame:
     """Inventory entries: which element a station records, over which years."""
     lines = non_blank(text_lines(_files_named(files, "weather/inventory.txt")))
     f = F.split(F.trim("line"), r"\s+")
-    return lines.select("path", f[0].alias("station"), f[1].cast("double").alias("latitude"),
-                        f[2].cast("double").alias("longitude"), f[3].alias("element"),
-                        f[4].cast("int").alias("first_year"), f[5].cast("int").alias("last_year"))
+    return lines.select("path", f[0].alias("station"), f[1].try_cast("double").alias("latitude"),
+                        f[2].try_cast("double").alias("longitude"), f[3].alias("element"),
+                        f[4].try_cast("int").alias("first_year"), f[5].try_cast("int").alias("last_year"))
 
 
 def weather_stations(spark: SparkSession, data_dir: str) -> DataFrame:

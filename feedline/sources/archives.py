@@ -51,7 +51,7 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
 
 def _stream_lines(binary, encoding: str) -> Iterator[str]:
     """Lines of a binary stream without their ending (``\\n`` or ``\\r\\n``); a last line without ending counts."""
-    for raw in io.TextIOWrapper(binary, encoding=encoding, newline=""):
+    for raw in io.TextIOWrapper(binary, encoding=encoding, newline="\n"):
         if raw.endswith("\r\n"):
             yield raw[:-2]
         elif raw.endswith("\n"):
