@@ -47,6 +47,10 @@ def live_counts_per_minute(writes: DataFrame, key: str, write_ts: str, ttl_secon
     last_minute = F.ceil((t + ttl_us) / minute_us) - 1
     spans = writes.select(F.col(key).alias("k"), first_minute.alias("a"), last_minute.alias("b"),
                           F.floor(t / minute_us).alias("m0"))
+    bounds = spans.agg(F.min("m0"), F.max("m0"))
+    # Writes of one key starting in the same minute collapse map-side to their longest
+    # run, so a key written very often still has at most one row per minute of the span.
+    spans = spans.groupBy("k", "a").agg(F.max("b").alias("b"))
     by_key = Window.partitionBy("k").orderBy("a", "b")
     prev_reach = F.max("b").over(by_key.rowsBetween(Window.unboundedPreceding, -1))
     marked = spans.select("k", "a", "b", F.when(prev_reach.isNull() | (F.col("a") > prev_reach + 1), 1)
@@ -57,7 +61,7 @@ def live_counts_per_minute(writes: DataFrame, key: str, write_ts: str, ttl_secon
     deltas = (runs.select(F.col("a").alias("m"), F.lit(1).alias("d"))
               .unionByName(runs.select((F.col("b") + 1).alias("m"), F.lit(-1).alias("d")))
               .groupBy("m").agg(F.sum("d").alias("d")))
-    lo, hi = spans.agg(F.min("m0"), F.max("m0")).first()
+    lo, hi = bounds.first()
     spark = writes.sparkSession
     if lo is None:
         return spark.range(0).select(F.timestamp_micros(F.col("id")).alias("minute"), F.col("id").alias("live"))
