@@ -200,3 +200,27 @@ def merge_into_table(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = stored.join(topic.select("id"), "id", "left_anti")
     merged = topic.select(*KEYED_TABLE.fieldNames()).unionByName(kept.select(*KEYED_TABLE.fieldNames()))
     return tables.land(merged, run_dir(spark, "merged_table"))
+
+
+def reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined change records per hour of record time, reason and failing field, to watch feed quality."""
+    rejected = records.rejects(change_records(spark, data_dir))
+    return (rejected.groupBy(F.window("record_ts", "1 hour").start.alias("hour"), "reason", "field")
+            .agg(F.count(F.lit(1)).alias("records")))
+
+
+def bot_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per server and 5-minute hopping window: records and distinct users, overall and from bots.
+
+    Both distinct counts are exact and come from one aggregate; Spark expands
+    the two distinct measures into one partial aggregate per measure before
+    the shuffle, so hot users still collapse map-side.
+    """
+    changes_ = changes(spark, data_dir)
+    win = F.window("record_ts", HOPPING_SIZE, HOPPING_SLIDE)
+    bot_user = F.when(F.col("bot"), F.col("user"))
+    return (changes_.groupBy("server_name", win.alias("w"))
+            .agg(F.count(F.lit(1)).alias("records"), F.count(F.when(F.col("bot"), 1)).alias("bot_records"),
+                 F.count_distinct("user").alias("users"), F.count_distinct(bot_user).alias("bot_users"))
+            .select("server_name", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    "records", "bot_records", "users", "bot_users"))

@@ -249,3 +249,16 @@ UNION ALL
 SELECT id, "timestamp", "user", server_name, bot, title FROM change_rows s
 WHERE NOT EXISTS (SELECT 1 FROM topic t WHERE t.id = s.id)
 """
+
+REJECT_RATES_SQL = f"""
+SELECT to_timestamp((epoch_us(record_ts) // 3600000000) * 3600) AS hour, reason, field, count(*) AS records
+FROM ({CHANGE_RECORDS_SQL}) WHERE NOT valid GROUP BY ALL
+"""
+
+BOT_SHARE_SQL = f"""
+WITH {_HOPPING}
+SELECT server_name, window_start, window_start + INTERVAL 5 MINUTE AS window_end, count(*) AS records,
+       count(*) FILTER (WHERE bot) AS bot_records, count(DISTINCT "user") AS users,
+       count(DISTINCT CASE WHEN bot THEN "user" END) AS bot_users
+FROM hopped GROUP BY server_name, window_start
+"""

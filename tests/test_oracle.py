@@ -11,7 +11,8 @@ BATCH = [(changes, changes_sql, n) for n in [
     "decode_changes", "reject_malformed", "filter_has_timestamp", "filter_storable", "rekey_by_server",
     "project_table_row", "project_kv_record", "topic_inspect", "distinct_user_sets", "distinct_user_counts",
     "hopping_distinct_users", "tumbling_distinct_users", "window_changelog", "tick_intervals",
-    "keyed_upsert_sink", "ttl_upsert_sink", "ttl_live_counts", "table_select", "merge_into_table"]]
+    "keyed_upsert_sink", "ttl_upsert_sink", "ttl_live_counts", "table_select", "merge_into_table",
+    "reject_rates", "bot_share"]]
 STREAMED = [(streams, changes_sql, n) for n in [
     "change_statistics", "interval_report", "topic_to_table", "topic_to_ttl_table"]]
 OTHER = [(streams, streams_sql, n) for n in ["topic_scan", "event_feed_ingest", "multiply_numbers", "number_rejects"]]
