@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedline.session import shared_dir
+
 
 def distinct_sets(df: DataFrame, key: str, member: str) -> DataFrame:
     """One row per key with the sorted set of its distinct members.
@@ -60,8 +62,11 @@ def running_distinct(df: DataFrame, key: str, member: str, ts: str, size: str, s
     offset, and only the rows of one bucket are sorted together.
     """
     arrival = F.struct(*[F.col(c) for c in order])
-    rows = (df.select(key, member, ts, *[c for c in order if c not in (key, member, ts)],
-                      F.window(ts, size, slide).alias("w"))
+    # The input feeds three branches; its narrow projection is materialised once in
+    # the checkpoint folder so that upstream work (such as decoding) is not repeated.
+    shared_dir(df.sparkSession)
+    narrow = df.select(key, member, ts, *[c for c in order if c not in (key, member, ts)]).checkpoint(eager=True)
+    rows = (narrow.select("*", F.window(ts, size, slide).alias("w"))
             .select("*", arrival.alias("_arrival"),
                     F.floor(F.unix_micros(F.col(ts)) / (bucket_seconds * 1_000_000)).alias("_bucket")))
     firsts = (rows.groupBy(key, "w", member)

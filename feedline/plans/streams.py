@@ -45,8 +45,11 @@ def event_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted feed payloads published to the change topic, keyed by user, as compact JSON."""
     base = run_dir(spark, "feed_to_topic")
-    jobs.run(jobs.feed_to_topic(spark, table_path(data_dir, "change_frames"), f"{base}/topic", f"{base}/rejects",
-                                f"{base}/checkpoint"))
+    frames = table_path(data_dir, "change_frames")
+    target = spark.sparkContext.defaultParallelism
+    parts = target if read_frames(spark, frames).rdd.getNumPartitions() < target else None
+    jobs.run(jobs.feed_to_topic(spark, frames, f"{base}/topic", f"{base}/rejects", f"{base}/checkpoint",
+                                partitions=parts))
     return spark.read.parquet(f"{base}/topic").select("frame_id", "key", "value", "topic")
 
 

@@ -91,7 +91,7 @@ def change_quarantine(spark: SparkSession, source: str, out: str, checkpoint: st
 
 def feed_to_topic(spark: SparkSession, frames: str, topic_out: str, rejects_out: str, checkpoint: str,
                   topic: str = "wiki-changes", trigger: dict | None = None,
-                  writer: tables.BatchWriter | None = None) -> StreamingQuery:
+                  writer: tables.BatchWriter | None = None, partitions: int | None = None) -> StreamingQuery:
     """Turn captured feed frames into change records keyed by user, as compact six-field JSON.
 
     Each micro-batch is decoded once (cached), then accepted records go to the
@@ -103,7 +103,10 @@ def feed_to_topic(spark: SparkSession, frames: str, topic_out: str, rejects_out:
     reader = spark.readStream.schema(FRAMES)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    stream = with_decoded(with_payload(reader.parquet(folder)), "payload")
+    frames_stream = reader.parquet(folder)
+    if partitions:
+        frames_stream = frames_stream.repartition(partitions)
+    stream = with_decoded(with_payload(frames_stream), "payload")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
