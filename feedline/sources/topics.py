@@ -33,10 +33,13 @@ def spread(df: DataFrame) -> DataFrame:
     cost the most. Round-robin repartitioning sorts locally first, so a retried
     task sends the same rows to the same partitions.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (such as remote clients) keep the scan as it is.
+        return df
+    return df.repartition(target) if current < target else df
 
 
 def read_topic_stream(spark: SparkSession, path: str, fmt: str = "parquet",

@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedline.functions.changes import with_decoded
+from feedline.functions.changes import encode_change, with_decoded
 from feedline.functions.numbers import multiply_wrapping, parse_int32, reject_reason
 from feedline.functions.timefmt import report_line, window_label
 from feedline.operators import latest, records
-from feedline.schemas import ARRIVAL, FRAMES
+from feedline.schemas import ARRIVAL, CHANGE_FIELDS, FRAMES
 from feedline.sinks import tables
 from feedline.sources.feed import with_payload
 from feedline.sources.topics import read_topic, read_topic_stream, scan_text
@@ -111,8 +111,9 @@ def feed_to_topic(spark: SparkSession, frames: str, topic_out: str, rejects_out:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            accepted = records.encode(batch.filter("valid").withColumnRenamed("user", "_user"), "frame_id", "_user")
-            accepted = accepted.select("frame_id", F.col("_user").alias("key"), "value", F.lit(topic).alias("topic"))
+            accepted = batch.filter("valid").select(
+                "frame_id", F.col("user").alias("key"),
+                encode_change(*[F.col(c) for c in CHANGE_FIELDS]).alias("value"), F.lit(topic).alias("topic"))
             if writer is not None:
                 writer(accepted, batch_id)
             else:
