@@ -163,3 +163,115 @@ def test_routes_with_airports_against_python(spark, sf01):
     want = collections.Counter((s, d, airports.get(s, (None, None))[0], airports.get(d, (None, None))[1])
                                for s, d in routes)
     assert got == want
+
+
+def test_encode_round_trips_real_changes(spark, sf01):
+    from feedline.functions.changes import with_decoded
+
+    encoded = changes.encode_changes(spark, sf01)
+    back = with_decoded(encoded.withColumnRenamed("value", "text"), "text")
+    fields = ["bot", "id", "server_name", "timestamp", "title", "user"]
+    got = sorted(tuple(r[c] for c in ["partition", "offset", *fields]) for r in back.collect())
+    want = sorted(tuple(r[c] for c in ["partition", "offset", *fields]) for r in changes.changes(spark, sf01).collect())
+    assert got == want
+
+
+def test_zip_scan_against_python(spark, sf01):
+    want = collections.Counter()
+    for (path, name), ls in member_lines(sf01).items():
+        for i, l in enumerate(ls, start=1):
+            want[(path, name, i, l)] += 1
+    got = collections.Counter((r["archive"], r["member"], r["line_no"], r["line"])
+                              for r in downloads.zip_archive_scan(spark, sf01).collect())
+    assert got == want
+
+
+def test_movies_and_tags_against_python(spark, sf01):
+    import csv
+
+    movies, tags = {}, collections.Counter()
+
+    def title_year(t):
+        m = re.fullmatch(r"(.*) \((\d{4})\)", t, flags=re.S)
+        return (m.group(1), int(m.group(2))) if m else (t, None)
+
+    for (path, name), ls in member_lines(sf01).items():
+        if name == "ml-1m/movies.dat":
+            for l in ls:
+                if l.strip():
+                    mid, rest = l.split("::", 1)
+                    title, genres = rest.rsplit("::", 1)
+                    movies[(path, int(mid))] = (*title_year(title), [] if genres == "(no genres listed)" else genres.split("|"))
+        if name == "ml-20m/movies.csv":
+            for f in csv.reader(io.StringIO("\n".join(l for l in ls[1:] if l.strip()))):
+                movies[(path, int(f[0]))] = (*title_year(f[1]), [] if f[2] == "(no genres listed)" else f[2].split("|"))
+        if name == "ml-20m/tags.csv":
+            for f in csv.reader(io.StringIO("\n".join(l for l in ls[1:] if l.strip()))):
+                tags[(path, int(f[0]), int(f[1]), f[2], int(f[3]))] += 1
+    got = {(r["archive"], r["movie_id"]): (r["title"], r["year"], list(r["genres"]))
+           for r in downloads.movielens_movies(spark, sf01).collect()}
+    assert got == movies
+    got_tags = collections.Counter((r["archive"], r["user_id"], r["movie_id"], r["tag"], int(r["tagged_at"].timestamp()))
+                                   for r in downloads.movielens_tags(spark, sf01).collect())
+    assert got_tags == tags
+
+
+def test_flight_tables_against_python(spark, sf01):
+    import csv
+
+    airports, airlines = collections.Counter(), {}
+    for path, content in files_of(sf01):
+        if not path.endswith(".dat"):
+            continue
+        text = content.decode()
+        if path.endswith(("openflights/airports.dat", "openflights/airports-extended.dat")):
+            for f in csv.reader(io.StringIO(text)):
+                if f:
+                    def num(x, kind):
+                        return None if x == "\\N" else kind(x)
+
+                    def txt(x):
+                        return None if x == "\\N" else x
+
+                    airports[(path, int(f[0]), txt(f[1]), txt(f[2]), txt(f[3]), txt(f[4]),
+                              num(f[6], float), num(f[7], float), num(f[8], int), num(f[9], float), txt(f[11]))] += 1
+        if path.endswith("openflights/airlines.dat"):
+            for f in csv.reader(io.StringIO(text)):
+                if f:
+                    airlines[(path, int(f[0]))] = (f[1], {"Y": True, "N": False}.get(f[7]))
+    got = collections.Counter((r["path"], r["airport_id"], r["name"], r["city"], r["country"], r["iata"],
+                               r["latitude"], r["longitude"], r["altitude"], r["timezone"], r["tz_name"])
+                              for r in downloads.openflights_airports(spark, sf01).collect())
+    assert got == airports
+    got_airlines = {(r["path"], r["airline_id"]): (r["name"], r["active"])
+                    for r in downloads.openflights_airlines(spark, sf01).collect()}
+    assert got_airlines == airlines
+
+
+def test_weather_tables_against_python(spark, sf01):
+    stations, inventory, obs = {}, collections.Counter(), 0
+    for path, content in files_of(sf01):
+        name = path.rsplit("/", 1)[-1]
+        if path.endswith("weather/stations.txt"):
+            for line in content.decode().split("\n"):
+                if line.strip():
+                    cut = lambda a, b: (line[a - 1:b].strip() or None)
+                    stations[(path, cut(1, 11))] = (float(cut(13, 20)), float(cut(22, 30)), float(cut(32, 37)),
+                                                     cut(39, 40), cut(42, 71), cut(73, 75), cut(77, 79), cut(81, 85))
+        if path.endswith("weather/inventory.txt"):
+            for line in content.decode().split("\n"):
+                if line.strip():
+                    f = line.split()
+                    inventory[(path, f[0], float(f[1]), float(f[2]), f[3], int(f[4]), int(f[5]))] += 1
+        if "/by_year/" in path and path.endswith(".csv.gz") and 1991 <= int(name[:4]) <= 2017:
+            obs += sum(1 for line in gzip.decompress(content).decode().split("\n") if line)
+    got = {(r["path"], r["station"]): (r["latitude"], r["longitude"], r["elevation"], r["state"], r["name"],
+                                       r["gsn_flag"], r["hcn_flag"], r["wmo_id"])
+           for r in downloads.weather_stations(spark, sf01).collect()}
+    assert got == stations
+    got_inv = collections.Counter((r["path"], r["station"], r["latitude"], r["longitude"], r["element"],
+                                   r["first_year"], r["last_year"]) for r in downloads.weather_inventory(spark, sf01).collect())
+    assert got_inv == inventory
+    by_year = downloads.weather_by_year(spark, sf01)
+    assert by_year.count() == obs
+    assert by_year.filter(F.col("year") != F.year("obs_date")).count() == 0
