@@ -29,7 +29,7 @@ from feedline.operators import latest, records
 from feedline.schemas import ARRIVAL, CHANGE_FIELDS, FRAMES
 from feedline.sinks import tables
 from feedline.sources.feed import with_payload
-from feedline.sources.topics import read_topic, read_topic_stream, scan_text
+from feedline.sources.topics import read_topic, read_topic_stream, scan_text, spread
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
@@ -270,7 +270,7 @@ def close_open_intervals(spark: SparkSession, source: str, out: str, period: str
     """
     from feedline.operators.windows import windowed_distinct
 
-    env = read_topic(spark, source, source_format, **source_options)
+    env = spread(read_topic(spark, source, source_format, **source_options))
     changes = records.has_timestamp(records.decoded(records.decode_topic(env)))
     counts = windowed_distinct(changes, "server_name", "user", "record_ts", period)
     lines = counts.select(report_line(F.col("window_start"), F.col("window_end"), F.col("server_name"),
