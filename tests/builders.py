@@ -1,4 +1,4 @@
-"""Small input tables built inside tests."""
+"""Small input tables built inside tests; every record they make is made up for the test."""
 
 from __future__ import annotations
 

@@ -18,6 +18,7 @@ def decode_texts(spark, texts):
     return {r["i"]: r for r in with_decoded(df, "text").collect()}
 
 
+# Change values made up for the test, including deliberately malformed ones.
 CASES = [
     (BASE, None, None),
     ('{"bot":false,"id":1,"server_name":"a","timestamp":5,"title":"t","user":"u","meta":{"x":[1,2]}}', None, None),

@@ -30,6 +30,7 @@ def make_zip(members):
 
 
 def test_zip_lines_round_trip_and_incremental(spark, scratch):
+    # Archive members made up for the test.
     archive = make_zip([("ml-1m/", b""), ("ml-1m/movies.dat", "1::Caf\xe9 (1999)::Drama\r\n2::X::(no genres listed)".encode("latin-1")),
                         ("ml-1m/empty.dat", b""), ("ml-20m/movies.csv", 'movieId,title,genres\n5,"Lord, The (2001)",A|B\n'.encode())])
     got = D.expand_archives(spark, files(spark, [("/l/p/movielens/a.zip", archive)]), scratch)
@@ -55,6 +56,7 @@ def test_weather_years_land_once(spark, scratch):
 
 
 def test_station_spans(spark):
+    # Station lines made up for the test.
     text = ("ZXA0000000   -9.4833  142.6457 -999.9 QX SKEDOR                                      \n"
             "ZXB0000001   -5.0426   93.9859 1146.8    ZEFEN  JOTI                    GSN HCN 12345\n"
             "ZXC0000002   1.0000    2.0000\n")
@@ -66,6 +68,7 @@ def test_station_spans(spark):
 
 
 def test_flight_csv_quirks(spark):
+    # Flight rows made up for the test, with quoting and null-marker quirks.
     airlines = '-1,"Unknown",\\N,"-","N/A",\\N,\\N,"Y"\n2,"A, B Air","","X","Y","C","Ka","N"\n3,"Z",\\N,\\N,\\N,\\N,\\N,""\n'
     routes = "SU,5,WIF,\\N,XXA,1,,0,\nGX,4,XXA,1,DZV,11,Y,0,765 324\n"
     fs = files(spark, [("/l/p/openflights/airlines.dat", airlines.encode()), ("/l/p/openflights/routes.dat", routes.encode())])

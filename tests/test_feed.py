@@ -6,6 +6,7 @@ from feedline.sources.feed import frame_payload
 
 
 def test_frame_vectors(spark):
+    # Feed frames made up for the test.
     frames = [":ok", 'event: message\nid: 1\ndata: {"a":\ndata: 1}', "data:x",
               "event: message\r\nid: 2\r\ndata: {\"b\":\r\ndata:  2}\r\n", "retry: 1000"]
     df = spark.createDataFrame(list(enumerate(frames)), "i INT, frame STRING")

@@ -29,6 +29,7 @@ def test_multiply_vectors(spark):
 
 
 def test_reject_vectors(spark):
+    # Malformed number texts made up for the test.
     got = run(spark, [" 5", "5 ", "1.5", "", "2147483648", "-2147483649", "1e3", "0x1F", "٣",
                       "99999999999999999999999"])
     assert got[" 5"] == (None, "not_integer")
