@@ -2,12 +2,15 @@
 
 import os
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from builders import at, change_json, envelope
 from feedline.operators import latest, records, windows
 from feedline.plans import changes as batch
+from feedline.plans import streams
 from feedline.schemas import ARRIVAL
 from feedline.sinks import tables
 from feedline.streaming import jobs
@@ -89,3 +92,27 @@ def test_late_records_update_open_windows_only(spark, scratch):
             assert got == [(6, 1), (7, 1), (8, 1), (9, 1), (10, 1)]
         else:
             assert got == [(5, 1), (6, 2), (7, 2)]
+
+
+def test_feed_job_resumes_and_fails_on_write_errors(spark, sf001, scratch):
+    frames = spark.read.parquet(os.path.join(sf001, "change_frames.parquet"))
+    src = f"{scratch}/frames"
+    frames.filter(F.col("frame_id") % 2 == 0).write.parquet(f"{src}/a")
+    opts = dict(partitions=None)
+    jobs.run(jobs.feed_to_topic(spark, src + "/*", f"{scratch}/topic", f"{scratch}/rejects", f"{scratch}/c", **opts))
+    frames.filter(F.col("frame_id") % 2 == 1).write.parquet(f"{src}/b")
+    jobs.run(jobs.feed_to_topic(spark, src + "/*", f"{scratch}/topic", f"{scratch}/rejects", f"{scratch}/c", **opts))
+    published = spark.read.parquet(f"{scratch}/topic")
+    rejected = spark.read.parquet(f"{scratch}/rejects")
+    assert published.select("batch_id").distinct().count() == 2
+    ids = [r[0] for r in published.select("frame_id").union(rejected.select("frame_id")).collect()]
+    assert len(ids) == len(set(ids))
+    assert len(ids) == streams.event_feed_ingest(spark, sf001).count()
+
+    def broken(rows, batch_id):
+        raise OSError("sink unavailable")
+
+    frames.limit(5).write.parquet(f"{scratch}/more")
+    with pytest.raises(Exception):
+        jobs.run(jobs.feed_to_topic(spark, f"{scratch}/more", f"{scratch}/t2", f"{scratch}/r2", f"{scratch}/c2",
+                                    writer=broken))
