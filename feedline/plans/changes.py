@@ -224,3 +224,20 @@ def bot_share(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count_distinct("user").alias("users"), F.count_distinct(bot_user).alias("bot_users"))
             .select("server_name", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "records", "bot_records", "users", "bot_users"))
+
+
+def server_user_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per server and hour of record time: distinct users, and how many of them appear there for the first time.
+
+    A user's first hour on a server comes from a partial aggregate on (server,
+    user); the hourly distinct count from another. Joining the two per (server,
+    hour) touches one row per distinct user, never raw records.
+    """
+    hourly = changes(spark, data_dir).select("server_name", "user",
+                                             F.window("record_ts", "1 hour").start.alias("hour"))
+    active = hourly.groupBy("server_name", "hour").agg(F.count_distinct("user").alias("users"))
+    first = (hourly.groupBy("server_name", "user").agg(F.min("hour").alias("hour"))
+             .groupBy("server_name", "hour").agg(F.count(F.lit(1)).alias("new_users")))
+    return (active.join(first, ["server_name", "hour"], "left")
+            .select("server_name", "hour", "users", F.coalesce("new_users", F.lit(0)).alias("new_users"),
+                    (F.col("users") - F.coalesce("new_users", F.lit(0))).alias("returning_users")))

@@ -262,3 +262,16 @@ SELECT server_name, window_start, window_start + INTERVAL 5 MINUTE AS window_end
        count(DISTINCT CASE WHEN bot THEN "user" END) AS bot_users
 FROM hopped GROUP BY server_name, window_start
 """
+
+SERVER_USER_CHURN_SQL = f"""
+WITH {_CHANGES}, hourly AS (
+  SELECT server_name, "user", to_timestamp((epoch_us(record_ts) // 3600000000) * 3600) AS hour FROM changes
+), firsts AS (
+  SELECT server_name, "user", min(hour) AS hour FROM hourly GROUP BY ALL
+)
+SELECT a.server_name, a.hour, count(DISTINCT a."user") AS users,
+       count(DISTINCT CASE WHEN f.hour = a.hour THEN a."user" END) AS new_users,
+       count(DISTINCT a."user") - count(DISTINCT CASE WHEN f.hour = a.hour THEN a."user" END) AS returning_users
+FROM hourly a JOIN firsts f ON f.server_name = a.server_name AND f."user" = a."user"
+GROUP BY a.server_name, a.hour
+"""
