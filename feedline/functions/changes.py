@@ -41,19 +41,29 @@ def _structure_count(text: Column) -> Column:
     return F.length(stripped) - F.length(F.regexp_replace(stripped, _STRUCTURAL, ""))
 
 
+def _all_structure_count(text: Column) -> Column:
+    return F.length(text) - F.length(F.translate(text, "{}[]:,", ""))
+
+
 def is_json_object(text: Column, parsed: Column) -> Column:
     """True when ``text``, parsed into ``parsed`` by ``try_parse_json``, is exactly one JSON object.
 
     ``try_parse_json`` stops after the first complete value, so text trailing an
     object is detected separately: the text must end with ``}`` (JSON blanks
-    allowed) and carry as many structural characters outside strings as the
-    parsed object does when written back.
+    allowed) and hold no more structural characters than the parsed object
+    written back. Written back, strings keep every structural character they
+    hold, so without ``\\u`` escapes a plain character count is exact; text
+    with such escapes (which may spell a brace) is counted outside strings only.
     """
+    canonical = F.to_json(parsed)
+    same_structure = F.when(
+        text.contains("\\u"), _structure_count(text) == _structure_count(canonical)
+    ).otherwise(_all_structure_count(text) == _all_structure_count(canonical))
     return F.coalesce(
         parsed.isNotNull()
         & F.schema_of_variant(parsed).startswith("OBJECT")
         & text.rlike(r"\}[ \t\n\r]*\z")
-        & (_structure_count(text) == _structure_count(F.to_json(parsed))),
+        & same_structure,
         F.lit(False))
 
 

@@ -43,6 +43,10 @@ CASES = [
     (BASE + " trailing", "not_object", None),
     (BASE + BASE, "not_object", None),
     (BASE + " {}", "not_object", None),
+    (BASE + "}", "not_object", None),
+    (BASE + ",{}", "not_object", None),
+    ('{"bot":false,"server_name":"a\\u007b","title":"t}","user":"u"}' + " x}", "not_object", None),
+    ('{"bot":false,"server_name":"a\\u007d","title":"t,[","user":"u"}', None, None),
     (None, "null", None),
 ]
 
@@ -54,7 +58,7 @@ def test_decoding_vectors(spark):
         assert (row["reason"], row["field"]) == (reason, field), text
         assert row["valid"] == (reason is None), text
         if reason is None:
-            assert row["user"] == "u" and row["server_name"] == "a" and row["bot"] is False
+            assert row["user"] == "u" and row["server_name"].startswith("a") and row["bot"] is False
         else:
             assert all(row[f] is None for f in CHANGE_FIELDS)
 
