@@ -274,14 +274,14 @@ def close_open_intervals(spark: SparkSession, source: str, out: str, period: str
     changes = records.has_timestamp(records.decoded(records.decode_topic(env)))
     counts = windowed_distinct(changes, "server_name", "user", "record_ts", period)
     lines = counts.select(report_line(F.col("window_start"), F.col("window_end"), F.col("server_name"),
-                                      F.col("users")).alias("value"),
-                          F.concat_ws("|", F.date_format("window_start", "yyyyMMddHHmmss"), "server_name").alias("_k"))
+                                      F.col("users")).alias("value"))
     written = read_report(spark, out)
     if written is not None:
-        done = written.select(F.concat_ws(
-            "|", F.regexp_replace(F.regexp_extract("value", REPORT_LINE, 1), "[-T:]", ""),
-            F.regexp_extract("value", REPORT_LINE, 3)).alias("_k"))
-        lines = lines.join(done, "_k", "left_anti")
+        # Interval start and server, read back from the text of each line on both sides.
+        def interval_key(df: DataFrame) -> DataFrame:
+            return df.withColumn("_k", F.concat_ws("|", F.regexp_extract("value", REPORT_LINE, 1),
+                                                   F.regexp_extract("value", REPORT_LINE, 3)))
+        lines = interval_key(lines).join(interval_key(written).select("_k"), "_k", "left_anti")
     lines.select("value").write.mode("overwrite").text(f"{out}/batch_id=final")
 
 

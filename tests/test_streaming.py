@@ -45,10 +45,14 @@ def test_interval_report_is_whole_after_closing(spark, sf001, scratch):
     src = split_topic(spark, sf001, f"{scratch}/topic")
     opts = {"maxFilesPerTrigger": "1", "recursiveFileLookup": "true"}
     out = f"{scratch}/report"
-    jobs.run(jobs.interval_report(spark, src, out, f"{scratch}/c", lateness="3 hours", **opts))
-    streamed = jobs.read_report(spark, out)
-    assert streamed is not None and streamed.count() > 0, "closed intervals are written while streaming"
-    jobs.close_open_intervals(spark, src, out, recursiveFileLookup="true")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        jobs.run(jobs.interval_report(spark, src, out, f"{scratch}/c", lateness="3 hours", **opts))
+        streamed = jobs.read_report(spark, out)
+        assert streamed is not None and streamed.count() > 0, "closed intervals are written while streaming"
+        jobs.close_open_intervals(spark, src, out, recursiveFileLookup="true")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     lines = [r["value"] for r in spark.read.text(out).collect()]
     want = [r["value"] for r in batch.report_lines(batch.tumbling_distinct_users(spark, sf001)).collect()]
     assert len(lines) == len(set(lines))
