@@ -25,3 +25,20 @@ def test_matches_reference_sql(spark, data_root, module, sql, name, folder):
     data_dir = os.path.join(data_root, folder)
     df = getattr(module, name)(spark, data_dir)
     assert_same(df, getattr(sql, name.upper() + "_SQL"), data_dir)
+
+
+ZONED = [(changes, changes_sql, n) for n in [
+    "hopping_distinct_users", "tumbling_distinct_users", "tick_intervals", "ttl_live_counts", "reject_rates",
+    "server_user_churn"]] + [(streams, changes_sql, n) for n in ["change_statistics", "interval_report",
+                                                                  "topic_to_ttl_table"]]
+
+
+@pytest.mark.parametrize("module,sql,name", ZONED, ids=lambda x: x if isinstance(x, str) else "")
+def test_results_do_not_depend_on_session_zone(spark, data_root, module, sql, name):
+    data_dir = os.path.join(data_root, "sf0.01")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Chatham")
+    try:
+        df = getattr(module, name)(spark, data_dir)
+        assert_same(df, getattr(sql, name.upper() + "_SQL"), data_dir)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
