@@ -21,7 +21,6 @@ HOPPING_SLIDE = "1 minute"
 REPORT_PERIOD = "10 seconds"
 REPORT_PERIOD_SECONDS = 10
 TTL_SECONDS = 3600
-DEFAULT_AS_OF = "2024-03-04 06:00:00"
 NAMESPACE = "wikipedia"
 SET_NAME = "changes"
 
@@ -161,12 +160,6 @@ def ttl_upsert_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_latest(spark, path, "id", ARRIVAL).select(*TTL_COLUMNS, *ARRIVAL)
 
 
-def ttl_table_at(writes: DataFrame, as_of: F.Column) -> DataFrame:
-    """The expiring table as seen at ``as_of``: writes up to then, latest per id, unexpired."""
-    upto = writes.filter(F.col("record_ts") <= as_of)
-    return latest.live_at(latest.latest_per_key(upto, "id", ARRIVAL), as_of).select(*TTL_COLUMNS)
-
-
 def ttl_live_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of live ids at each whole minute of the stream."""
     writes = records.storable(changes(spark, data_dir)).select("id", "record_ts")

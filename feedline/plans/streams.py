@@ -21,6 +21,8 @@ from feedline.sources.topics import read_topic, spread
 from feedline.streaming import jobs
 
 DEFAULT_LATENESS = "1 day"
+# Time at which the expiring table is read by default: the end of the captured stream span (UTC).
+DEFAULT_AS_OF = "2024-03-04 06:00:00"
 
 
 def _replay_partitions(spark: SparkSession, source: str) -> int | None:
@@ -134,7 +136,7 @@ def topic_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
         "id", "timestamp", "user", "server_name", "bot", "title")
 
 
-def topic_to_ttl_table(spark: SparkSession, data_dir: str, as_of: str = "2024-03-04 06:00:00") -> DataFrame:
+def topic_to_ttl_table(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The expiring table as it stands at ``as_of`` (UTC): latest write per id, still unexpired."""
     base = run_dir(spark, "topic_to_ttl_table")
     source = table_path(data_dir, "change_log")

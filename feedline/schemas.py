@@ -16,7 +16,6 @@ ENVELOPE = T.StructType([
 # The six-field change record. bot, server_name, title and user are required; id and timestamp are optional.
 CHANGE_FIELDS = ["bot", "id", "server_name", "timestamp", "title", "user"]
 REQUIRED_FIELDS = {"bot": "BOOLEAN", "server_name": "STRING", "title": "STRING", "user": "STRING"}
-OPTIONAL_INT_FIELDS = ("id", "timestamp")
 
 CHANGE = T.StructType([
     T.StructField("bot", T.BooleanType()),

@@ -16,7 +16,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedline.operators.latest import latest_per_key
 from feedline.schemas import KEYED_TABLE_COLUMNS
@@ -69,8 +68,3 @@ def land(df: DataFrame, path: str, partition_by: list[str] | None = None, mode:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def as_text_flag(col: str) -> F.Column:
-    """A boolean rendered as ``true``/``false`` text."""
-    return F.col(col).cast("string")

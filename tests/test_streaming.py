@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from builders import at, change_json, envelope
-from feedline.operators import latest, records, windows
+from feedline.operators import latest
 from feedline.plans import changes as batch
 from feedline.plans import streams
 from feedline.schemas import ARRIVAL
