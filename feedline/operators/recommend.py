@@ -2,10 +2,9 @@
 
 Ids are meaningful only within one archive, so each archive gets its own model;
 the archives are a handful of file paths, the only thing listed on the driver.
-Scoring is ALS's blocked top-k per user. To return ``k`` movies a user has not
-rated, each user asks for ``k`` plus the largest number of ratings any user in
-that archive has, which always leaves at least ``k`` unrated candidates when
-that many exist; rated movies are then removed with an anti-join.
+Scoring is ALS's blocked top-k per user; rated movies are removed from the
+candidates with an anti-join (see ``recommend_unrated`` for how the candidate
+list is sized so that the result stays exact).
 """
 
 from __future__ import annotations
@@ -27,26 +26,41 @@ def fit_als(ratings: DataFrame, rank: int = 10, max_iter: int = 10, reg: float =
     return als.fit(data)
 
 
+def _top_unrated(recs: DataFrame, rated: DataFrame, k: int) -> DataFrame:
+    flat = recs.select(F.col("user").cast("bigint").alias("user_id"), F.explode("recommendations").alias("r")).select(
+        "user_id", F.col("r.item").cast("bigint").alias("movie_id"), F.col("r.rating").cast("double").alias("score"))
+    unrated = flat.join(rated, ["user_id", "movie_id"], "left_anti")
+    order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("movie_id"))
+    return unrated.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+
+
 def recommend_unrated(ratings: DataFrame, k: int = 10, rank: int = 10, max_iter: int = 10,
-                      reg: float = 0.1) -> DataFrame:
+                      reg: float = 0.1, common_share: float = 0.95) -> DataFrame:
     """Per archive and user, the ``k`` best-scored movies the user has not rated.
 
     Returns archive, user_id, movie_id, score, rank (1 = best).
+
+    A user who rated r movies is sure to find k unrated ones among their top
+    k + r. Most users are served from one pass asking for k plus the rating
+    count that ``common_share`` of users stay within; only the users who rated
+    more get a second pass sized for the heaviest of them, so one heavy rater
+    does not lengthen every user's candidate list.
     """
     archives = [r["archive"] for r in ratings.select("archive").distinct().orderBy("archive").collect()]
     results = []
     for archive in archives:
         part = ratings.filter(F.col("archive") == archive)
         rated = part.select("user_id", "movie_id").distinct()
-        most = rated.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
+        counts = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+        common, most = counts.agg(F.percentile_approx("n", common_share), F.max("n")).first()
+        common, most = int(common or 0), int(most or 0)
         model = fit_als(part, rank=rank, max_iter=max_iter, reg=reg)
-        recs = model.recommendForAllUsers(k + int(most))
-        flat = recs.select(F.col("user").cast("bigint").alias("user_id"),
-                           F.explode("recommendations").alias("r")).select(
-            "user_id", F.col("r.item").cast("bigint").alias("movie_id"), F.col("r.rating").cast("double").alias("score"))
-        unrated = flat.join(rated, ["user_id", "movie_id"], "left_anti")
-        order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("movie_id"))
-        top = unrated.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+        heavy = counts.filter(F.col("n") > common).select(F.col("user_id").cast("int").alias("user"))
+        light = _top_unrated(model.recommendForAllUsers(k + common), rated, k)
+        light = light.join(heavy.select(F.col("user").cast("bigint").alias("user_id")), "user_id", "left_anti")
+        top = light
+        if most > common:
+            top = top.unionByName(_top_unrated(model.recommendForUserSubset(heavy, k + most), rated, k))
         results.append(top.select(F.lit(archive).alias("archive"), "user_id", "movie_id", "score", "rank"))
     if not results:
         schema = "archive STRING, user_id BIGINT, movie_id BIGINT, score DOUBLE, rank INT"

@@ -1,5 +1,6 @@
 """Archive expansion, weather and flight parsing, graph measures and recommendations."""
 
+import collections
 import datetime
 import gzip
 import io
@@ -163,3 +164,18 @@ def test_recommendations_beat_the_mean_on_held_out_ratings(spark):
     rmse = float(np.sqrt(((scored["prediction"] - scored["rating"]) ** 2).mean()))
     base = float(np.sqrt(((mean - scored["rating"]) ** 2).mean()))
     assert rmse < 0.5 * base
+
+
+def test_heavy_raters_still_get_unrated_top_k(spark):
+    # Ratings made up for the test: one user rated almost every movie.
+    rnd = random.Random(9)
+    rows = [("a.zip", u, m, float(rnd.randint(1, 5)), NOW) for u in range(40) for m in range(30) if rnd.random() < 0.2]
+    rows += [("a.zip", 99, m, float(rnd.randint(1, 5)), NOW) for m in range(27)]
+    ratings = spark.createDataFrame(rows, "archive STRING, user_id BIGINT, movie_id BIGINT, rating DOUBLE, rated_at TIMESTAMP")
+    recs = recommend_unrated(ratings, k=3).collect()
+    heavy = sorted(r["movie_id"] for r in recs if r["user_id"] == 99)
+    assert heavy == [27, 28, 29]
+    rated = {(r[1], r[2]) for r in rows}
+    per_user = collections.Counter(r["user_id"] for r in recs)
+    assert all((r["user_id"], r["movie_id"]) not in rated for r in recs)
+    assert all(n == 3 for n in per_user.values())
