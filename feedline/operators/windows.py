@@ -113,3 +113,31 @@ def interval_grid(df: DataFrame, ts: str, period_seconds: int) -> DataFrame:
     start = F.lit(first) + F.col("id") * period_us
     return steps.select(F.timestamp_micros(start).alias("interval_start"),
                         F.timestamp_micros(start + period_us).alias("interval_end"))
+
+
+def sessions(df: DataFrame, keys: list[str], ts: str, gap_seconds: int) -> DataFrame:
+    """Activity sessions per key: runs of rows whose consecutive times are at most ``gap`` apart.
+
+    Rows are first summarised per key and minute (first and last time, row
+    count) with a map-side partial aggregate, so a key holding a large share of
+    all rows still yields at most one row per minute of its span. A gap wider
+    than ``gap`` can only fall between two such minutes, so sessions built from
+    the summaries are exact. Returns ``keys``, session_start, session_end and
+    records.
+    """
+    us = F.unix_micros(F.col(ts))
+    minute = F.floor(us / 60_000_000)
+    per_minute = (df.select(*keys, minute.alias("_m"), us.alias("_t"))
+                  .groupBy(*keys, "_m")
+                  .agg(F.min("_t").alias("_lo"), F.max("_t").alias("_hi"), F.count(F.lit(1)).alias("_n")))
+    by_key = Window.partitionBy(*keys).orderBy("_m")
+    starts = per_minute.select(
+        "*", F.when(F.lag("_hi").over(by_key).isNull()
+                    | (F.col("_lo") - F.lag("_hi").over(by_key) > gap_seconds * 1_000_000), 1)
+        .otherwise(0).alias("_new"))
+    numbered = starts.select("*", F.sum("_new").over(by_key.rowsBetween(Window.unboundedPreceding, 0))
+                             .alias("_session"))
+    return (numbered.groupBy(*keys, "_session")
+            .agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"), F.sum("_n").alias("records"))
+            .select(*keys, F.timestamp_micros("_lo").alias("session_start"),
+                    F.timestamp_micros("_hi").alias("session_end"), F.col("records").cast("bigint")))

@@ -234,3 +234,11 @@ def server_user_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return (active.join(first, ["server_name", "hour"], "left")
             .select("server_name", "hour", "users", F.coalesce("new_users", F.lit(0)).alias("new_users"),
                     (F.col("users") - F.coalesce("new_users", F.lit(0))).alias("returning_users")))
+
+
+SESSION_GAP_SECONDS = 1800
+
+
+def session_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Editing sessions per server and user: record-time runs with no gap over 30 minutes, with record counts."""
+    return windows.sessions(changes(spark, data_dir), ["server_name", "user"], "record_ts", SESSION_GAP_SECONDS)

@@ -275,3 +275,18 @@ SELECT a.server_name, a.hour, count(DISTINCT a."user") AS users,
 FROM hourly a JOIN firsts f ON f.server_name = a.server_name AND f."user" = a."user"
 GROUP BY a.server_name, a.hour
 """
+
+SESSION_LENGTHS_SQL = f"""
+WITH {_CHANGES}, marked AS (
+  SELECT server_name, "user", record_ts,
+         CASE WHEN lag(record_ts) OVER w IS NULL
+                OR epoch_us(record_ts) - epoch_us(lag(record_ts) OVER w) > 1800000000 THEN 1 ELSE 0 END AS new_session
+  FROM changes WINDOW w AS (PARTITION BY server_name, "user" ORDER BY record_ts)
+), numbered AS (
+  SELECT *, sum(new_session) OVER (PARTITION BY server_name, "user" ORDER BY record_ts
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+  FROM marked
+)
+SELECT server_name, "user", min(record_ts) AS session_start, max(record_ts) AS session_end, count(*) AS records
+FROM numbered GROUP BY server_name, "user", session
+"""

@@ -82,3 +82,16 @@ def test_interval_grid_has_no_gaps(spark):
     assert len(grid) == 7
     assert grid[0]["interval_start"].replace(tzinfo=None).isoformat() == "2024-01-01T00:00:00"
     assert all(a["interval_end"] == b["interval_start"] for a, b in zip(grid, grid[1:]))
+
+
+def test_sessions_split_only_on_gaps_over_the_limit(spark):
+    import datetime
+
+    base = at(0)
+    times = [base, base + datetime.timedelta(minutes=30), base + datetime.timedelta(minutes=60, microseconds=1),
+             base + datetime.timedelta(minutes=60, seconds=30)]
+    df = spark.createDataFrame([("s", "u", t) for t in times] + [("s", "v", base)], "server STRING, user STRING, ts TIMESTAMP")
+    got = sorted((r["user"], r["session_start"], r["session_end"], r["records"])
+                 for r in windows.sessions(df, ["server", "user"], "ts", 1800).collect())
+    assert [(u, n) for u, _, _, n in got] == [("u", 2), ("u", 2), ("v", 1)]
+    assert got[0][2] == times[1] and got[1][1] == times[2]
