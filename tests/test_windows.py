@@ -94,4 +94,4 @@ def test_sessions_split_only_on_gaps_over_the_limit(spark):
     got = sorted((r["user"], r["session_start"], r["session_end"], r["records"])
                  for r in windows.sessions(df, ["server", "user"], "ts", 1800).collect())
     assert [(u, n) for u, _, _, n in got] == [("u", 2), ("u", 2), ("v", 1)]
-    assert got[0][2] == times[1] and got[1][1] == times[2]
+    assert got[0][2].timestamp() == times[1].timestamp() and got[1][1].timestamp() == times[2].timestamp()
