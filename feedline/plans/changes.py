@@ -6,7 +6,7 @@ folder and returns a DataFrame; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedline.functions.timefmt import report_line, window_label
@@ -242,3 +242,20 @@ SESSION_GAP_SECONDS = 1800
 def session_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Editing sessions per server and user: record-time runs with no gap over 30 minutes, with record counts."""
     return windows.sessions(changes(spark, data_dir), ["server_name", "user"], "record_ts", SESSION_GAP_SECONDS)
+
+
+TOP_TITLES = 10
+
+
+def busiest_titles(spark: SparkSession, data_dir: str, top: int = TOP_TITLES) -> DataFrame:
+    """Per server and hour of record time, the ``top`` titles with the most distinct editors (ties by title).
+
+    The distinct count is a partial aggregate on (server, hour, title, user);
+    ranking then sorts one row per title within each (server, hour).
+    """
+    edits = changes(spark, data_dir).select("server_name", "title", "user",
+                                            F.window("record_ts", "1 hour").start.alias("hour"))
+    counted = edits.groupBy("server_name", "hour", "title").agg(F.count_distinct("user").alias("editors"))
+    order = Window.partitionBy("server_name", "hour").orderBy(F.col("editors").desc(), F.col("title"))
+    return (counted.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+            .select("server_name", "hour", "rank", "title", "editors"))

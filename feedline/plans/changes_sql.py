@@ -290,3 +290,14 @@ WITH {_CHANGES}, marked AS (
 SELECT server_name, "user", min(record_ts) AS session_start, max(record_ts) AS session_end, count(*) AS records
 FROM numbered GROUP BY server_name, "user", session
 """
+
+BUSIEST_TITLES_SQL = f"""
+WITH {_CHANGES}, counted AS (
+  SELECT server_name, to_timestamp((epoch_us(record_ts) // 3600000000) * 3600) AS hour, title,
+         count(DISTINCT "user") AS editors
+  FROM changes GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY server_name, hour ORDER BY editors DESC, title) AS rank FROM counted
+)
+SELECT server_name, hour, rank, title, editors FROM ranked WHERE rank <= 10
+"""
