@@ -259,3 +259,31 @@ def busiest_titles(spark: SparkSession, data_dir: str, top: int = TOP_TITLES) ->
     order = Window.partitionBy("server_name", "hour").orderBy(F.col("editors").desc(), F.col("title"))
     return (counted.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
             .select("server_name", "hour", "rank", "title", "editors"))
+
+
+BURST_FACTOR = 3.0
+BURST_HISTORY_MINUTES = 60
+
+
+def edit_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes in which a server's record count exceeds three times its mean over the preceding hour.
+
+    Counts per (server, minute) come from a partial aggregate; the trailing sum
+    is a range window over those per-minute rows (empty minutes count as zero),
+    so each server's window holds one row per active minute, not its records.
+    Only minutes at least an hour after the server's first record are judged.
+    """
+    per_minute = (changes(spark, data_dir)
+                  .select("server_name", F.floor(F.unix_micros("record_ts") / 60_000_000).alias("m"))
+                  .groupBy("server_name", "m").agg(F.count(F.lit(1)).alias("records")))
+    trailing = (Window.partitionBy("server_name").orderBy("m")
+                .rangeBetween(-BURST_HISTORY_MINUTES, -1))
+    first = Window.partitionBy("server_name")
+    scored = per_minute.select(
+        "server_name", "m", "records",
+        (F.coalesce(F.sum("records").over(trailing), F.lit(0)) / F.lit(BURST_HISTORY_MINUTES)).alias("trailing_mean"),
+        F.min("m").over(first).alias("first_m"))
+    bursts = scored.filter((F.col("m") >= F.col("first_m") + BURST_HISTORY_MINUTES)
+                           & (F.col("records") > F.lit(BURST_FACTOR) * F.col("trailing_mean")))
+    return bursts.select("server_name", F.timestamp_micros(F.col("m") * 60_000_000).alias("minute"),
+                         F.col("records").cast("bigint"), F.col("trailing_mean").cast("double"))

@@ -301,3 +301,16 @@ WITH {_CHANGES}, counted AS (
 )
 SELECT server_name, hour, rank, title, editors FROM ranked WHERE rank <= 10
 """
+
+EDIT_BURSTS_SQL = f"""
+WITH {_CHANGES}, per_minute AS (
+  SELECT server_name, epoch_us(record_ts) // 60000000 AS m, count(*) AS records FROM changes GROUP BY ALL
+), scored AS (
+  SELECT *, coalesce(sum(records) OVER (PARTITION BY server_name ORDER BY m
+                                        RANGE BETWEEN 60 PRECEDING AND 1 PRECEDING), 0) / 60.0 AS trailing_mean,
+         min(m) OVER (PARTITION BY server_name) AS first_m
+  FROM per_minute
+)
+SELECT server_name, make_timestamp(m * 60000000) AS minute, records, trailing_mean::DOUBLE AS trailing_mean
+FROM scored WHERE m >= first_m + 60 AND records > 3.0 * trailing_mean
+"""

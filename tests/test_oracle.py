@@ -12,7 +12,7 @@ BATCH = [(changes, changes_sql, n) for n in [
     "project_table_row", "project_kv_record", "topic_inspect", "distinct_user_sets", "distinct_user_counts",
     "hopping_distinct_users", "tumbling_distinct_users", "window_changelog", "tick_intervals",
     "keyed_upsert_sink", "ttl_upsert_sink", "ttl_live_counts", "table_select", "merge_into_table",
-    "reject_rates", "bot_share", "server_user_churn", "session_lengths", "busiest_titles"]]
+    "reject_rates", "bot_share", "server_user_churn", "session_lengths", "busiest_titles", "edit_bursts"]]
 STREAMED = [(streams, changes_sql, n) for n in [
     "change_statistics", "interval_report", "topic_to_table", "topic_to_ttl_table"]]
 OTHER = [(streams, streams_sql, n) for n in ["topic_scan", "event_feed_ingest", "multiply_numbers", "number_rejects"]]
