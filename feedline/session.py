@@ -18,12 +18,20 @@ from pyspark.sql import SparkSession
 _LOCAL_FALLBACK: dict[str, str] = {}
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "feedline") -> SparkSession:
-    """A session configured the way the jobs expect: AQE on, UTC, no UI."""
+def build_session(master: str | None = "local[*]", shuffle_partitions: int | None = 8,
+                  app: str = "feedline") -> SparkSession:
+    """A session configured the way the jobs expect: AQE on, UTC, no UI.
+
+    Pass ``master=None`` under ``spark-submit`` to keep the cluster's master, and
+    ``shuffle_partitions=None`` to keep the cluster's default (AQE coalesces).
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
