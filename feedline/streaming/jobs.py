@@ -48,12 +48,13 @@ def _start(stream: DataFrame, checkpoint: str, trigger: dict | None, *, batch: C
     return writer.format(fmt).start(path)
 
 
-def run(query: StreamingQuery) -> StreamingQuery:
-    """Wait for a bounded (``availableNow``) query to finish; raise its error if it failed."""
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"streaming query {query.name or query.id} failed: {query.exception()}")
-    return query
+def run(*queries: StreamingQuery) -> StreamingQuery:
+    """Wait for bounded (``availableNow``) queries to finish; raise the first error. Returns the last query."""
+    for query in queries:
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise RuntimeError(f"streaming query {query.name or query.id} failed: {query.exception()}")
+    return queries[-1]
 
 
 def _source(spark: SparkSession, source: str, source_format: str, partitions: int | None,
