@@ -41,10 +41,11 @@ def recommend_unrated(ratings: DataFrame, k: int = 10, rank: int = 10, max_iter:
     Returns archive, user_id, movie_id, score, rank (1 = best).
 
     A user who rated r movies is sure to find k unrated ones among their top
-    k + r. Most users are served from one pass asking for k plus the rating
-    count that ``common_share`` of users stay within; only the users who rated
-    more get a second pass sized for the heaviest of them, so one heavy rater
-    does not lengthen every user's candidate list.
+    k + r. One pass asks for k plus the rating count that ``common_share`` of
+    users stay within (or every movie, if that is fewer); only the heavier
+    raters whose list still held fewer than k unrated movies get a second pass
+    sized for the heaviest of them, so one heavy rater does not lengthen every
+    user's candidate list.
     """
     archives = [r["archive"] for r in ratings.select("archive").distinct().orderBy("archive").collect()]
     results = []
@@ -55,12 +56,17 @@ def recommend_unrated(ratings: DataFrame, k: int = 10, rank: int = 10, max_iter:
         common, most = counts.agg(F.percentile_approx("n", common_share), F.max("n")).first()
         common, most = int(common or 0), int(most or 0)
         model = fit_als(part, rank=rank, max_iter=max_iter, reg=reg)
-        heavy = counts.filter(F.col("n") > common).select(F.col("user_id").cast("int").alias("user"))
-        light = _top_unrated(model.recommendForAllUsers(k + common), rated, k)
-        light = light.join(heavy.select(F.col("user").cast("bigint").alias("user_id")), "user_id", "left_anti")
-        top = light
-        if most > common:
-            top = top.unionByName(_top_unrated(model.recommendForUserSubset(heavy, k + most), rated, k))
+        movies = model.itemFactors.count()
+        top = _top_unrated(model.recommendForAllUsers(min(k + common, movies)), rated, k)
+        if k + common < movies and most > common:
+            # Heavy raters whose first list held fewer than k unrated movies get a longer one.
+            served = top.groupBy("user_id").count().filter(F.col("count") >= k).select("user_id")
+            needy = (counts.filter(F.col("n") > common).select("user_id")
+                     .join(served, "user_id", "left_anti").checkpoint(eager=True))
+            if needy.limit(1).count():
+                subset = needy.select(F.col("user_id").cast("int").alias("user"))
+                again = _top_unrated(model.recommendForUserSubset(subset, min(k + most, movies)), rated, k)
+                top = top.join(needy, "user_id", "left_anti").unionByName(again)
         results.append(top.select(F.lit(archive).alias("archive"), "user_id", "movie_id", "score", "rank"))
     if not results:
         schema = "archive STRING, user_id BIGINT, movie_id BIGINT, score DOUBLE, rank INT"
