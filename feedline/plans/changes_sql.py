@@ -230,7 +230,7 @@ WITH {_CHANGES}, writes AS (
   SELECT id, epoch_us(record_ts) AS t FROM changes WHERE "timestamp" IS NOT NULL AND id IS NOT NULL
 ), b AS (SELECT min(t) // 60000000 AS lo, max(t) // 60000000 AS hi FROM writes),
 minutes AS (SELECT k * 60000000 AS m FROM b, range(b.lo, b.hi + 1) AS r(k))
-SELECT make_timestamp(m) AS minute,
+SELECT to_timestamp(m // 1000000) AS minute,
        (SELECT count(DISTINCT id) FROM writes w WHERE w.t <= m AND w.t > m - 3600000000) AS live
 FROM minutes
 """
@@ -311,6 +311,6 @@ WITH {_CHANGES}, per_minute AS (
          min(m) OVER (PARTITION BY server_name) AS first_m
   FROM per_minute
 )
-SELECT server_name, make_timestamp(m * 60000000) AS minute, records, trailing_mean::DOUBLE AS trailing_mean
+SELECT server_name, to_timestamp(m * 60) AS minute, records, trailing_mean::DOUBLE AS trailing_mean
 FROM scored WHERE m >= first_m + 60 AND records > 3.0 * trailing_mean
 """

@@ -29,7 +29,7 @@ def test_matches_reference_sql(spark, data_root, module, sql, name, folder):
 
 ZONED = [(changes, changes_sql, n) for n in [
     "hopping_distinct_users", "tumbling_distinct_users", "tick_intervals", "ttl_live_counts", "reject_rates",
-    "server_user_churn"]] + [(streams, changes_sql, n) for n in ["change_statistics", "interval_report",
+    "server_user_churn", "session_lengths", "busiest_titles", "edit_bursts"]] + [(streams, changes_sql, n) for n in ["change_statistics", "interval_report",
                                                                   "topic_to_ttl_table"]]
 
 
