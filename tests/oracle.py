@@ -18,8 +18,7 @@ def duckdb_table(sql: str, data_dir: str):
     for path in glob.glob(os.path.join(data_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW \"{name}\" AS SELECT * FROM read_parquet('{path}')")
-    result = con.execute(sql)
-    return result.to_arrow_table()
+    return con.sql(sql).to_arrow_table()
 
 
 def _norm(v):
