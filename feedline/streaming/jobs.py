@@ -6,8 +6,10 @@ where it stopped, with window state), and writes through a sink that is safe to
 replay: ``foreachBatch`` writers overwrite the partition of their batch id, so
 a micro-batch that runs twice after a failure leaves the same files.
 
-Rejected records never stop a job; each job that decodes runs a stateless
-quarantine query beside it that writes the rejects with their reason.
+Rejected records never stop a job. Jobs that write through ``foreachBatch``
+(feed, numbers, keyed tables) decode each micro-batch once and write its
+rejects with their reason in the same batch; the windowed jobs, whose batches
+hold aggregates, run ``change_quarantine`` beside them over the same source.
 
 ``trigger`` defaults to ``availableNow`` (process what is there, then stop),
 which turns a job into a replayable batch over a bounded dump; pass
