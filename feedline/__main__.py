@@ -59,7 +59,7 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
-STREAM_JOBS = ["topic_scan", "feed_to_topic", "multiply_numbers", "change_statistics", "late_data_window",
+STREAM_JOBS = ["topic_scan", "decode_to_table", "feed_to_topic", "multiply_numbers", "change_statistics", "late_data_window",
                "interval_report", "topic_to_table", "topic_to_ttl_table"]
 
 
@@ -76,6 +76,8 @@ def _stream(args: argparse.Namespace) -> int:
     started = []
     if args.job == "topic_scan":
         started.append(jobs.topic_scan(spark, args.source, args.out, args.checkpoint, **common))
+    elif args.job == "decode_to_table":
+        started.append(jobs.decode_to_table(spark, args.source, args.out, rejects, args.checkpoint, **common))
     elif args.job == "feed_to_topic":
         started.append(jobs.feed_to_topic(spark, args.source, args.out, rejects, args.checkpoint, trigger=trigger))
     elif args.job == "multiply_numbers":

@@ -90,6 +90,31 @@ def change_quarantine(spark: SparkSession, source: str, out: str, checkpoint: st
     return _start(stream, checkpoint, trigger, fmt="parquet", path=out, name="change_quarantine")
 
 
+# ---------------------------------------------------------------- decoded change table
+
+def decode_to_table(spark: SparkSession, source: str, out: str, rejects_out: str, checkpoint: str,
+                    trigger: dict | None = None, source_format: str = "parquet", partitions: int | None = None,
+                    **source_options: str) -> StreamingQuery:
+    """Decode the change topic once into a typed change table and its quarantine.
+
+    Each micro-batch is decoded once and written as ``out/batch_id=N`` (typed
+    changes with position and record time) and ``rejects_out/batch_id=N``.
+    Several consumers can then read the typed table instead of each decoding
+    the raw JSON again.
+    """
+    stream = records.decode_topic(_source(spark, source, source_format, partitions, source_options))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            _overwrite_batch(records.rejects(batch), rejects_out, batch_id)
+            _overwrite_batch(records.decoded(batch), out, batch_id)
+        finally:
+            batch.unpersist()
+
+    return _start(stream, checkpoint, trigger, batch=write, name="decode_to_table")
+
+
 # ---------------------------------------------------------------- feed to topic
 
 def feed_to_topic(spark: SparkSession, frames: str, topic_out: str, rejects_out: str, checkpoint: str,

@@ -120,3 +120,14 @@ def test_feed_job_resumes_and_fails_on_write_errors(spark, sf001, scratch):
     with pytest.raises(Exception):
         jobs.run(jobs.feed_to_topic(spark, f"{scratch}/more", f"{scratch}/t2", f"{scratch}/r2", f"{scratch}/c2",
                                     writer=broken))
+
+
+def test_decoded_table_equals_batch_decode(spark, sf001, scratch):
+    src = split_topic(spark, sf001, f"{scratch}/topic")
+    jobs.run(jobs.decode_to_table(spark, src, f"{scratch}/changes", f"{scratch}/rejects", f"{scratch}/c",
+                                  maxFilesPerTrigger="1", recursiveFileLookup="true"))
+    got = spark.read.parquet(f"{scratch}/changes").drop("batch_id")
+    want = batch.changes(spark, sf001)
+    assert sorted(got.select(*want.columns).collect()) == sorted(want.collect())
+    rejected = spark.read.parquet(f"{scratch}/rejects").drop("batch_id")
+    assert sorted(rejected.collect()) == sorted(batch.reject_malformed(spark, sf001).select(*rejected.columns).collect())
