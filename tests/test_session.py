@@ -43,4 +43,4 @@ def test_cluster_without_setting_is_refused():
 
 def test_session_checkpoint_folder_is_used(spark):
     assert shared_dir(spark)
-    assert shared_dir(_Session(_Context("k8s://api", current="s3a://bucket/chk"))) == "s3a://bucket/chk"
+    assert shared_dir(_Session(_Context("k8s://api", current="hdfs://nn/stream-checkpoints"))) == "hdfs://nn/stream-checkpoints"
