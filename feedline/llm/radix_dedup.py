@@ -47,7 +47,7 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
         more = F.col("group_size").isNotNull() & ~ended
         split = scratch.land(
             open_.withColumn("digit", digit).withColumn("rest", F.substring("rest", width + 1, 2**31 - 1))
-            .join(sizes, ["part", "digit"], "left")
+            .join(sizes.hint("merge"), ["part", "digit"], "left")  # the same plan at every size
             .select("doc_id", "text_sha256", F.col("next_part").alias("part"), more.alias("more"),
                     F.coalesce("keep_id", "doc_id").alias("keep_id"),
                     F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
