@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.llm.scratch import Scratch
-from feedline.llm.words import mix64, shingle_sets, signatures
+from feedline.llm.words import mix64, portions, shingle_sets, signatures
 from feedline.operators.graph import connected_components
 from feedline.session import table_path
 
@@ -38,7 +38,7 @@ def _signed(documents: DataFrame, width: int) -> DataFrame:
     """doc_id, n_shingles, a 128-bit name of the shingle set, and the signature."""
 
     def sign(batches):
-        for batch in batches:
+        for batch in portions(batches):
             hashes, starts = shingle_sets(batch.column(1), width)
             sums = [np.concatenate([[np.uint64(0)], np.cumsum(h, dtype=np.uint64)]) for h in (hashes, mix64(hashes + np.uint64(1)))]
             names = [pa.array((s[starts[1:]] - s[starts[:-1]]).view(np.int64)) for s in sums]
@@ -53,15 +53,16 @@ def _signed(documents: DataFrame, width: int) -> DataFrame:
 
 
 def _sets(texts: DataFrame, width: int) -> DataFrame:
-    """node and its full shingle set, from node and text."""
+    """node and its full shingle set, from node and text. Shingles are 32-bit hashes here: a chance equality moves an overlap
+    by one in about one of 10,000 pairs, and half the bytes are shuffled."""
 
     def expand(batches):
-        for batch in batches:
+        for batch in portions(batches):
             hashes, starts = shingle_sets(batch.column(1), width)
-            sets = pa.LargeListArray.from_arrays(pa.array(starts), pa.array(hashes.view(np.int64))).cast(pa.list_(pa.int64()))
+            sets = pa.LargeListArray.from_arrays(pa.array(starts), pa.array((hashes >> np.uint64(32)).astype(np.uint32).view(np.int32))).cast(pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column(0), sets], ["node", "shingles"])
 
-    return texts.select("node", "text").mapInArrow(expand, "node long, shingles array<long>")
+    return texts.select("node", "text").mapInArrow(expand, "node long, shingles array<int>")
 
 
 def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -94,7 +95,8 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
         "node", "n", F.aggregate("shared", F.lit(0).cast("long"), lambda s, x: s + x["found"]).alias("common_values"),
         F.slice("shared", 1, F.size("shared") - MATCHES + 1)["value"].alias("prefix")))
     scratch.drop(counts)
-    texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text").join(posted.select("node"), "node", "left_semi")
+    texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text").join(
+        posted.select("node").hint("merge"), "node", "left_semi")
     sets = scratch.land(_sets(texts, width))
 
     members = posted.select("node", "n", "common_values", F.explode("prefix").alias("value"))

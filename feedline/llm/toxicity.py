@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.llm.scratch import Scratch, hash_bits
-from feedline.llm.words import text_bytes, word_hashes
+from feedline.llm.words import portions, text_bytes, word_hashes
 from feedline.session import table_path
 
 TRAINING_ROWS = 30_000
@@ -48,7 +48,7 @@ def learn_lexicon(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and log-odds of the word forms that mark toxic texts most, from rows with text and toxic."""
 
     def count(batches):
-        for batch in batches:
+        for batch in portions(batches):
             forms, starts = _forms(batch.column(0))
             text_of = np.repeat(np.arange(len(batch)), np.diff(starts))
             toxic = np.asarray(batch.column(1).to_numpy(zero_copy_only=False), np.int64)
@@ -108,7 +108,7 @@ def with_features(rows: DataFrame, lexicon: tuple[np.ndarray, np.ndarray]) -> Da
     others = [c for c in rows.columns if c != "text"]
 
     def measure(batches):
-        for batch in batches:
+        for batch in portions(batches):
             table = features(batch.column("text"), lexicon)
             values = pa.ListArray.from_arrays(pa.array(np.arange(len(table) + 1, dtype=np.int32) * table.shape[1]), pa.array(table.ravel()))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), values], [*others, "features"])

@@ -40,11 +40,23 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[starts[0]:starts[-1]], starts - starts[0]
 
 
+def portions(batches, column: str = "text", most: int = 1 << 21):
+    """Cut Arrow batches so that each holds ``most`` bytes of text, or one row: vector operations need many times that."""
+    for batch in batches:
+        _, starts = text_bytes(batch.column(column))
+        at = 0
+        while at < len(batch):
+            end = max(at + 1, int(np.searchsorted(starts, starts[at] + most, "right")) - 1)
+            yield batch.slice(at, end - at)
+            at = end
+
+
 def word_hashes(texts: pa.Array, lower: bool = True, first_bytes: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word in order, and the words' start per text (one more entry: the end).
 
-    With ``lower``, A-Z count as a-z; with ``first_bytes``, only that many bytes of a word count. A word's hash is a sum of its bytes times a coefficient of
-    their place in the word, so equal words have equal hashes and others differ but by chance (2**-60).
+    With ``lower``, A-Z count as a-z; with ``first_bytes``, only that many bytes of a word count. A word's hash is
+    a sum of its bytes times a coefficient of their place in the word, so equal words have equal hashes and others
+    differ but by chance (2**-60).
     """
     data, starts = text_bytes(texts)
     if not len(data):
