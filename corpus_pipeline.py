@@ -18,19 +18,19 @@ from feedline.session import table_path
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject."""
     rejected = quality_rules.judged(docs, spark.read.parquet(table_path(sf_dir, "labels"))).filter("not kept")
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(rejected.select("doc_id").hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def exact_copies_dropped(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents with equal texts, keep the one with the smallest id."""
     copies = radix_dedup.exact_duplicates(docs).filter("not kept")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(copies.select("doc_id").hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def near_copies_dropped(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by near equal texts, keep the one with the smallest id."""
     copies = near_dedup.near_duplicates(docs).filter("doc_id != component_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(copies.select("doc_id").hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
