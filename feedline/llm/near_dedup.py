@@ -6,10 +6,11 @@ has no partner. Two classes that agree in ``MATCHES`` coordinates must share one
 prefix of each list, rarest first, is posted for the join.
 
 A posting list is not expanded into all pairs. First each member meets its list's leader, the member whose values are the most
-common, and the exact overlap of the two sets is kept. Most members of a large group are linked that way. Then
-only members in different components meet, once per pair, and only if their overlaps with the leader leave room for the
-wanted similarity: a and b share at most min(|a&L|, |b&L|) shingles of the leader and min(|a-L|, |b-L|) others.
-Every pair left is confirmed on the full sets.
+common, and the exact overlap of the two sets is kept. Most members of a large group are linked that way. Then only
+members in different components meet. A large component meets others in blocks of sets, and one link to it is
+enough. In small components each pair meets once, and only if their overlaps with the leader leave room for the wanted
+similarity: a and b share at most min(|a&L|, |b&L|) shingles of the leader and min(|a-L|, |b-L|) others. Every link is
+confirmed on the full sets.
 
 At similarity 0.8 a pair agrees in 51 of 64 coordinates on average, and in fewer than 38 about once in 30,000
 times; nothing else is left out.
@@ -32,6 +33,7 @@ from feedline.session import table_path
 
 COORDINATES = 64
 MATCHES = 38
+BLOCK = 100
 
 
 def _signed(documents: DataFrame, width: int) -> DataFrame:
@@ -67,8 +69,8 @@ def _sets(texts: DataFrame, width: int) -> DataFrame:
 
 def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Add ``common``, the exact size of the two full sets' intersection, to pairs (a, b)."""
-    return (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
+    return (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")).hint("merge"), "a")
+            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")).hint("merge"), "b")
             .withColumn("common", F.size(F.array_intersect("of_a", "of_b")).cast("long")).drop("of_a", "of_b"))
 
 
@@ -76,6 +78,26 @@ def _similar(common: Column, n_a: Column, n_b: Column, percent: int) -> Column:
     return 100 * common >= percent * (n_a + n_b - common)
 
 
+def _links_to_large(open_: DataFrame, components: DataFrame, sizes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links of members of open lists to other, large components in the same list: one for each member and component it reaches.
+
+    A member meets a large component in blocks of about ``BLOCK`` sets, one row per block, not one per pair. Of two large
+    components the members of the smaller one ask.
+    """
+    wanted = (open_.select("value", "node", "component", "size").alias("a").join(
+        open_.filter(F.col("size") > BLOCK).select("value", "component", "size").distinct().alias("b"), "value")
+        .filter(F.struct("a.size", "a.component") < F.struct("b.size", "b.component"))
+        .select("a.node", F.col("b.component").alias("large")).distinct())
+    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK))
+    blocks = (components.join(sizes.filter(F.col("size") > BLOCK), "component").join(sets.hint("merge"), "node")
+              .groupBy(F.col("component").alias("large"), block.alias("block"))
+              .agg(F.collect_list(F.struct("node", "shingles")).alias("members")))
+    common = lambda m: F.size(F.array_intersect(m["shingles"], "shingles"))
+    reached = F.get(F.filter("members", lambda m: _similar(common(m), F.size(m["shingles"]), F.size("shingles"), percent)), F.lit(0))
+    return (wanted.join(sets.hint("merge"), "node").join(blocks, "large").select(reached["node"].alias("a"), F.col("node").alias("b"))
+            .filter("a is not null"))
+
+
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row per document (doc_id, text): ``n_shingles`` and ``component_id``, the smallest doc_id that links of at least
     ``percent`` similarity on shingles of ``width`` words lead to."""
@@ -108,18 +130,19 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     met = scratch.land(_overlaps(met, sets))
     linked = lambda pairs: pairs.filter(_similar(F.col("common"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
     found = scratch.land(linked(met))
-    components = scratch.land(connected_components(found)) if not found.isEmpty() else None
+    components = scratch.land(connected_components(found))
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
 
     # Lists whose members are not all in one component yet, each member with its overlap with the leader.
-    label = F.coalesce("component", "node").alias("component")
-    labelled = posted if components is None else posted.join(components, "node", "left")
-    labelled = labelled.select("node", "n", "prefix", label if components is not None else F.col("node").alias("component"))
-    members = labelled.select("node", "n", "prefix", "component", F.explode("prefix").alias("value")).join(leaders, "value")
+    labelled = posted.join(components, "node", "left").select("node", "n", "prefix", F.coalesce("component", "node").alias("component"))
+    labelled = labelled.join(sizes, "component", "left").withColumn("size", F.coalesce("size", F.lit(1)))
+    members = labelled.select("*", F.explode("prefix").alias("value")).join(leaders, "value")
     overlap = met.select(F.col("a").alias("leader"), F.col("b").alias("node"), "common")
     open_ = members.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     members = scratch.land(members.join(open_.select("value"), "value", "left_semi").join(overlap, ["leader", "node"], "left").select(
-        "value", "node", "n", "component", "prefix", F.coalesce("common", "n").alias("inside")))
-    a, b = members.alias("a"), members.alias("b")
+        "value", "node", "n", "component", "size", "prefix", F.coalesce("common", "n").alias("inside")))
+    small = members.filter(F.col("size") <= BLOCK)
+    a, b = small.alias("a"), small.alias("b")
     room = F.least("a.inside", "b.inside") + F.least(F.col("a.n") - F.col("a.inside"), F.col("b.n") - F.col("b.inside"))
     rest = a.join(b, (F.col("a.value") == F.col("b.value")) & (F.col("a.node") < F.col("b.node"))
                   & (F.col("a.component") != F.col("b.component"))
@@ -127,15 +150,10 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
                   # A pair that shares several lists meets in one of them.
                   & (F.array_min(F.array_intersect("a.prefix", "b.prefix")) == F.col("a.value")))
     rest = rest.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("a.n").alias("n_a"), F.col("b.n").alias("n_b"))
-    more = scratch.land(linked(_overlaps(scratch.land(rest), sets)))
-    links = found.union(more)
-    if not more.isEmpty():
-        components = scratch.land(connected_components(links))
-    named = classes.select("name1", "name2", "node")
-    if components is not None:
-        named = named.join(components, "node", "left").select("name1", "name2", label)
-    else:
-        named = named.withColumnRenamed("node", "component")
+    rest = scratch.land(rest)
+    more = linked(_overlaps(rest, sets)).union(_links_to_large(members, components, sizes, sets, percent))
+    components = scratch.land(connected_components(found.union(scratch.land(more))))
+    named = classes.join(components, "node", "left").select("name1", "name2", F.coalesce("component", "node").alias("component"))
     return signed.drop("signature").join(named, ["name1", "name2"], "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"))
 
