@@ -3,10 +3,11 @@
 A value decodes when its text holds exactly one JSON object in which ``bot`` is a
 boolean, ``server_name``, ``title`` and ``user`` are strings, and ``id`` and
 ``timestamp`` are absent, null, or integers without fraction or exponent that fit
-in 64 bits. Unknown fields are ignored and strings are kept exactly.
+in 64 bits. Unknown fields are ignored and strings are kept exactly. An object that repeats a key is
+ambiguous and does not decode.
 
 Everything runs as JVM-side column expressions: the text is parsed once into a
-VARIANT (``try_parse_json``) and each field's JSON type is read with
+VARIANT (``parse_alone``) and each field's JSON type is read with
 ``schema_of_variant``. ``from_json`` alone would be too lenient: it turns a number
 into a string and an object into its text without flagging the record.
 """
@@ -18,11 +19,6 @@ from pyspark.sql import functions as F
 
 from feedline.schemas import CHANGE_FIELDS, REQUIRED_FIELDS
 
-# A JSON string literal, written as an unrolled loop with possessive quantifiers
-# so that long strings do not recurse in the regex engine.
-_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-# Characters that give a JSON text its structure once strings are removed.
-_STRUCTURAL = r"[{}\[\]:,]"
 # JSON integer kinds as schema_of_variant reports them; decimals and doubles are rejected.
 _INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
@@ -36,35 +32,22 @@ REASON_MISSING = "missing_field"
 REASON_WRONG_TYPE = "wrong_type"
 
 
-def _structure_count(text: Column) -> Column:
-    stripped = F.regexp_replace(text, _JSON_STRING, "")
-    return F.length(stripped) - F.length(F.regexp_replace(stripped, _STRUCTURAL, ""))
-
-
-def _all_structure_count(text: Column) -> Column:
-    return F.length(text) - F.length(F.translate(text, "{}[]:,", ""))
+def parse_alone(text: Column) -> Column:
+    """The VARIANT of ``text`` if that is exactly one JSON value, else null.
 
+    ``try_parse_json`` stops after the first complete value and ignores what trails it. Inside brackets and
+    inside an object, trailing text breaks one parse or the other; what breaks neither is a single value.
+    Bytes that are not UTF-8 do not parse.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(F.is_valid_utf8(text) & named.isNotNull() & F.variant_get(listed, "$[1]", "variant").isNull(),
+                  F.variant_get(listed, "$[0]", "variant"))
 
-def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when ``text``, parsed into ``parsed`` by ``try_parse_json``, is exactly one JSON object.
 
-    ``try_parse_json`` stops after the first complete value, so text trailing an
-    object is detected separately: the text must end with ``}`` (JSON blanks
-    allowed) and hold no more structural characters than the parsed object
-    written back. Written back, strings keep every structural character they
-    hold, so without ``\\u`` escapes a plain character count is exact; text
-    with such escapes (which may spell a brace) is counted outside strings only.
-    """
-    canonical = F.to_json(parsed)
-    same_structure = F.when(
-        text.contains("\\u"), _structure_count(text) == _structure_count(canonical)
-    ).otherwise(_all_structure_count(text) == _all_structure_count(canonical))
-    return F.coalesce(
-        parsed.isNotNull()
-        & F.schema_of_variant(parsed).startswith("OBJECT")
-        & text.rlike(r"\}[ \t\n\r]*\z")
-        & same_structure,
-        F.lit(False))
+def is_json_object(parsed: Column) -> Column:
+    """True when a parsed value is an object."""
+    return F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
 
 
 def _field(parsed: Column, name: str) -> Column:
@@ -96,8 +79,8 @@ def with_decoded(df: DataFrame, text_col: str = "text") -> DataFrame:
     # outcome (valid, id, timestamp) cannot be pushed below a generator, so the
     # optimizer does not copy these expressions into every predicate and each
     # runs once per row.
-    staged = df.select("*", F.explode(F.array(F.try_parse_json(text))).alias("_parsed"))
-    checks = F.struct(is_json_object(text, parsed).alias("obj"),
+    staged = df.select("*", F.explode(F.array(parse_alone(text))).alias("_parsed"))
+    checks = F.struct(is_json_object(parsed).alias("obj"),
                       *[_field_reason(parsed, name).alias(name) for name in CHANGE_FIELDS],
                       *[F.try_variant_get(parsed, f"$.{name}", _SQL_TYPES[name]).alias(f"v_{name}")
                         for name in CHANGE_FIELDS])

@@ -28,7 +28,7 @@ def _cut(df: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: float = 0.85,
-             rel_tol: float = 1e-5, max_rounds: int = 500) -> DataFrame:
+             rel_tol: float = 1e-6) -> DataFrame:
     """PageRank of every node on a directed multigraph; ranks are positive and sum to 1.
 
     rank(v) = (1 - d)/N + d * (sum over edges u->v of rank(u)/out(u) + D/N), where
@@ -54,7 +54,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: floa
         return nodes.select("node", F.lit(0.0).alias("rank")).limit(0)
     ranks = nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank"))
     dangling_mass = (dangling_count or 0) / n
-    for _ in range(max_rounds):
+    while True:
         flow = (links.join(ranks.select(F.col("node").alias("u"), "rank"), "u")
                 .groupBy("v").agg(F.sum(F.col("rank") * F.col("share")).alias("inflow")))
         base = (1.0 - damping) / n + damping * dangling_mass / n
@@ -72,7 +72,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: floa
     return ranks.select("node", "rank")
 
 
-def connected_components(edges: DataFrame, a: str = "a", b: str = "b", max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Label every node with the smallest node id reachable from it, direction ignored.
 
     Each round sends every node's label across its edges and keeps the minimum
@@ -87,7 +87,7 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b", max_round
     undirected = undirected.checkpoint(eager=True)
     nodes = (edges.select(F.col(a).alias("node")).union(edges.select(F.col(b).alias("node"))).distinct())
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         sent = (undirected.join(labels.select(F.col("node").alias("x"), "label"), "x")
                 .groupBy(F.col("y").alias("node")).agg(F.min("label").alias("seen")))
         merged = (labels.join(sent, "node", "left")

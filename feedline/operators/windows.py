@@ -118,15 +118,15 @@ def interval_grid(df: DataFrame, ts: str, period_seconds: int) -> DataFrame:
 def sessions(df: DataFrame, keys: list[str], ts: str, gap_seconds: int) -> DataFrame:
     """Activity sessions per key: runs of rows whose consecutive times are at most ``gap`` apart.
 
-    Rows are first summarised per key and minute (first and last time, row
+    Rows are first summarised per key and minute, or per gap if that is shorter (first and last time, row
     count) with a map-side partial aggregate, so a key holding a large share of
-    all rows still yields at most one row per minute of its span. A gap wider
-    than ``gap`` can only fall between two such minutes, so sessions built from
+    all rows still yields at most one row per minute (or gap) of its span. A gap wider
+    than ``gap`` can only fall between two such summaries, so sessions built from
     the summaries are exact. Returns ``keys``, session_start, session_end and
     records.
     """
     us = F.unix_micros(F.col(ts))
-    minute = F.floor(us / 60_000_000)
+    minute = F.floor(us / (min(60, max(1, gap_seconds)) * 1_000_000))
     per_minute = (df.select(*keys, minute.alias("_m"), us.alias("_t"))
                   .groupBy(*keys, "_m")
                   .agg(F.min("_t").alias("_lo"), F.max("_t").alias("_hi"), F.count(F.lit(1)).alias("_n")))

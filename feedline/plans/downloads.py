@@ -3,7 +3,7 @@
 Rating archives, yearly weather files, station lists and flight data are
 parsed with declared schemas (never inferred) and landed as Parquet tables
 under the shared checkpoint folder. Landing is incremental: archives and
-years already landed are skipped on a rerun.
+yearly files already landed are skipped on a rerun.
 """
 
 from __future__ import annotations
@@ -77,8 +77,8 @@ def _member(lines: DataFrame, name: str) -> DataFrame:
 def parse_movielens_ratings(lines: DataFrame) -> DataFrame:
     """Typed rating rows from ``ml-1m/ratings.dat`` (``::`` fields) and ``ml-20m/ratings.csv`` (CSV with header)."""
     dat = _member(lines, "ml-1m/ratings.dat").select("archive", F.split("line", "::").alias("f"))
-    dat = dat.select("archive", F.col("f")[0].try_cast("bigint").alias("user_id"), F.col("f")[1].try_cast("bigint").alias("movie_id"),
-                     F.col("f")[2].try_cast("double").alias("rating"), F.col("f")[3].try_cast("bigint").alias("seconds"))
+    dat = dat.select("archive", F.get("f", F.lit(0)).try_cast("bigint").alias("user_id"), F.get("f", F.lit(1)).try_cast("bigint").alias("movie_id"),
+                     F.get("f", F.lit(2)).try_cast("double").alias("rating"), F.get("f", F.lit(3)).try_cast("bigint").alias("seconds"))
     csv_schema = "userId BIGINT, movieId BIGINT, rating DOUBLE, timestamp BIGINT"
     csv = _member(lines, "ml-20m/ratings.csv").filter(F.col("line_no") > 1).select(
         "archive", F.from_csv("line", csv_schema, CSV_OPTIONS).alias("r"))
@@ -120,8 +120,8 @@ def parse_movielens_users(lines: DataFrame) -> DataFrame:
     """Typed user rows from ``ml-1m/users.dat``; postal codes stay text."""
     f = F.split("line", "::")
     return _member(lines, "ml-1m/users.dat").select(
-        "archive", f[0].try_cast("bigint").alias("user_id"), f[1].alias("gender"), f[2].try_cast("int").alias("age"),
-        f[3].try_cast("int").alias("occupation"), f[4].alias("zip_code"))
+        "archive", F.get(f, F.lit(0)).try_cast("bigint").alias("user_id"), F.get(f, F.lit(1)).alias("gender"), F.get(f, F.lit(2)).try_cast("int").alias("age"),
+        F.get(f, F.lit(3)).try_cast("int").alias("occupation"), F.get(f, F.lit(4)).alias("zip_code"))
 
 
 def parse_movielens_tags(lines: DataFrame) -> DataFrame:
@@ -199,11 +199,11 @@ def yearly_weather_files(files: DataFrame, first_year: int = FIRST_YEAR, last_ye
 
 def parse_weather(yearly: DataFrame) -> DataFrame:
     """Decompress the yearly files and type each CSV line with the declared schema."""
-    years = yearly.select("path", "year")
     lines = gzip_lines(yearly).filter(F.col("line") != "")
-    parsed = lines.join(years, "path").select("path", "year", F.from_csv("line", WEATHER_SCHEMA).alias("r"))
+    year = F.regexp_extract("path", YEAR_FILE, 1).try_cast("int").alias("year")
+    parsed = lines.select("path", year, F.from_csv("line", WEATHER_SCHEMA).alias("r"))
     return parsed.select("path", "year", F.col("r.station").alias("station"),
-                         F.to_date(F.col("r.obs_date"), "yyyyMMdd").alias("obs_date"),
+                         F.try_to_date(F.col("r.obs_date"), "yyyyMMdd").alias("obs_date"),
                          F.col("r.element").alias("element"), F.col("r.value").alias("value"),
                          F.col("r.mflag").alias("mflag"), F.col("r.qflag").alias("qflag"),
                          F.col("r.sflag").alias("sflag"), F.col("r.obs_time").alias("obs_time"))
@@ -214,14 +214,14 @@ WEATHER_COLUMNS = ["path", "year", "station", "obs_date", "element", "value", "m
 
 def land_weather(spark: SparkSession, files: DataFrame, table: str, first_year: int = FIRST_YEAR,
                  last_year: int = LAST_YEAR) -> DataFrame:
-    """Land the yearly files into ``table`` partitioned by year, skipping years already landed."""
+    """Land the yearly files into ``table`` partitioned by year, skipping files already landed, by path."""
     yearly = yearly_weather_files(files, first_year, last_year)
     landed = _read_or_none(spark, table)
     if landed is not None:
-        yearly = yearly.join(landed.select("year").distinct(), "year", "left_anti")
+        yearly = yearly.join(landed.select("path").distinct(), "path", "left_anti")
     parsed = parse_weather(yearly)
     parsed.write.mode("append").partitionBy("year").parquet(table)
-    return spark.read.parquet(table).select(*WEATHER_COLUMNS)
+    return spark.read.schema(parsed.schema).parquet(table).select(*WEATHER_COLUMNS)
 
 
 def weather_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,9 +255,9 @@ def parse_inventory(files: DataFrame) -> DataFrame:
     """Inventory entries: which element a station records, over which years."""
     lines = non_blank(text_lines(_files_named(files, "weather/inventory.txt")))
     f = F.split(F.trim("line"), r"\s+")
-    return lines.select("path", f[0].alias("station"), f[1].try_cast("double").alias("latitude"),
-                        f[2].try_cast("double").alias("longitude"), f[3].alias("element"),
-                        f[4].try_cast("int").alias("first_year"), f[5].try_cast("int").alias("last_year"))
+    return lines.select("path", F.get(f, F.lit(0)).alias("station"), F.get(f, F.lit(1)).try_cast("double").alias("latitude"),
+                        F.get(f, F.lit(2)).try_cast("double").alias("longitude"), F.get(f, F.lit(3)).alias("element"),
+                        F.get(f, F.lit(4)).try_cast("int").alias("first_year"), F.get(f, F.lit(5)).try_cast("int").alias("last_year"))
 
 
 def weather_stations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from feedline.session import run_dir, table_path
 from feedline.sinks import tables
 from feedline.sources.feed import read_frames, with_payload
 from feedline.sources.numbers import keyed_numbers
-from feedline.sources.topics import read_topic, spread
+from feedline.sources.topics import read_topic
 from feedline.streaming import jobs
 
 DEFAULT_LATENESS = "1 day"
@@ -25,12 +25,6 @@ DEFAULT_LATENESS = "1 day"
 DEFAULT_AS_OF = "2024-03-04 06:00:00"
 
 
-def _replay_partitions(spark: SparkSession, source: str) -> int | None:
-    """Partitions to rebalance a dump replay into, when its files read as fewer tasks than the cluster has."""
-    target = spark.sparkContext.defaultParallelism
-    return target if read_topic(spark, source).rdd.getNumPartitions() < target else None
-
-
 def topic_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change topic read as a stream, every record as it came, key and value as text."""
     base = run_dir(spark, "topic_scan")
@@ -48,16 +42,13 @@ def feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted feed payloads published to the change topic, keyed by user, as compact JSON."""
     base = run_dir(spark, "feed_to_topic")
     frames = table_path(data_dir, "change_frames")
-    target = spark.sparkContext.defaultParallelism
-    parts = target if read_frames(spark, frames).rdd.getNumPartitions() < target else None
-    jobs.run(jobs.feed_to_topic(spark, frames, f"{base}/topic", f"{base}/rejects", f"{base}/checkpoint",
-                                partitions=parts))
+    jobs.run(jobs.feed_to_topic(spark, frames, f"{base}/topic", f"{base}/rejects", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/topic").select("frame_id", "key", "value", "topic")
 
 
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed payloads that do not decode as a change, with reason and failing field."""
-    frames = spread(read_frames(spark, table_path(data_dir, "change_frames")))
+    frames = read_frames(spark, table_path(data_dir, "change_frames"))
     decoded = with_decoded(with_payload(frames), "payload")
     return decoded.filter(~F.col("valid")).select("frame_id", "capture", "payload", "reason", "field")
 
@@ -91,11 +82,8 @@ def change_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final (window label, distinct-user count text) per server and hopping window, as the statistics topic holds them."""
     base = run_dir(spark, "change_statistics")
     source = table_path(data_dir, "change_log")
-    parts = _replay_partitions(spark, source)
-    jobs.run(jobs.change_quarantine(spark, source, f"{base}/rejects", f"{base}/quarantine_checkpoint",
-                                    partitions=parts))
-    jobs.run(jobs.change_statistics(spark, source, f"{base}/topic", f"{base}/checkpoint", lateness=DEFAULT_LATENESS,
-                                    partitions=parts))
+    jobs.run(jobs.change_quarantine(spark, source, f"{base}/rejects", f"{base}/quarantine_checkpoint"))
+    jobs.run(jobs.change_statistics(spark, source, f"{base}/topic", f"{base}/checkpoint", lateness=DEFAULT_LATENESS))
     return jobs.latest_by_key(spark, f"{base}/topic")
 
 
@@ -108,8 +96,7 @@ def late_data_window(spark: SparkSession, data_dir: str, lateness: str = DEFAULT
     """
     base = run_dir(spark, "late_data_window")
     source = table_path(data_dir, "change_log")
-    jobs.run(jobs.window_updates(spark, source, f"{base}/updates", f"{base}/checkpoint", lateness=lateness,
-                                 partitions=_replay_partitions(spark, source)))
+    jobs.run(jobs.window_updates(spark, source, f"{base}/updates", f"{base}/checkpoint", lateness=lateness))
     return jobs.latest_window_counts(spark, f"{base}/updates")
 
 
@@ -117,11 +104,8 @@ def interval_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full ten-second report once all input is read: lines of closed intervals, then the still-open ones."""
     base = run_dir(spark, "interval_report")
     source = table_path(data_dir, "change_log")
-    parts = _replay_partitions(spark, source)
-    jobs.run(jobs.change_quarantine(spark, source, f"{base}/rejects", f"{base}/quarantine_checkpoint",
-                                    partitions=parts))
-    jobs.run(jobs.interval_report(spark, source, f"{base}/report", f"{base}/checkpoint", lateness=DEFAULT_LATENESS,
-                                  partitions=parts))
+    jobs.run(jobs.change_quarantine(spark, source, f"{base}/rejects", f"{base}/quarantine_checkpoint"))
+    jobs.run(jobs.interval_report(spark, source, f"{base}/report", f"{base}/checkpoint", lateness=DEFAULT_LATENESS))
     jobs.close_open_intervals(spark, source, f"{base}/report")
     return spark.read.text(f"{base}/report").select("value")
 
@@ -130,8 +114,7 @@ def topic_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed change table the streaming job maintains: latest written row per id."""
     base = run_dir(spark, "topic_to_table")
     source = table_path(data_dir, "change_log")
-    jobs.run(jobs.topic_to_table(spark, source, f"{base}/table", f"{base}/checkpoint", rejects_out=f"{base}/rejects",
-                                 partitions=_replay_partitions(spark, source)))
+    jobs.run(jobs.topic_to_table(spark, source, f"{base}/table", f"{base}/checkpoint", rejects_out=f"{base}/rejects"))
     return tables.read_latest(spark, f"{base}/table", "id", ARRIVAL).select(
         "id", "timestamp", "user", "server_name", "bot", "title")
 
@@ -141,8 +124,7 @@ def topic_to_ttl_table(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_
     base = run_dir(spark, "topic_to_ttl_table")
     source = table_path(data_dir, "change_log")
     jobs.run(jobs.topic_to_ttl_table(spark, source, f"{base}/table", f"{base}/checkpoint",
-                                     rejects_out=f"{base}/rejects", until=as_of + "Z",
-                                     partitions=_replay_partitions(spark, source)))
+                                     rejects_out=f"{base}/rejects", until=as_of + "Z"))
     stored = tables.read_latest(spark, f"{base}/table", "id", ARRIVAL)
     cutoff = F.to_timestamp(F.lit(as_of + "Z"))
     return stored.filter(F.col("expires_at") > cutoff).select(

@@ -99,6 +99,13 @@ def _zip_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield buf.flush()
 
 
+def _by_file(files: DataFrame) -> DataFrame:
+    """Deal files to as many tasks as shuffles have. A given count stays; without one, adaptive execution would merge
+    compressed files, small as they are, into a single task."""
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.repartition(tasks, "path")
+
+
 def zip_lines(files: DataFrame) -> DataFrame:
     """Every line of every file member of the ``.zip`` rows: archive, member, line_no (from 1), line.
 
@@ -106,7 +113,7 @@ def zip_lines(files: DataFrame) -> DataFrame:
     tasks by path before expansion.
     """
     zips = files.filter(F.col("path").endswith(".zip")).select("path", "content")
-    return zips.repartition("path").mapInPandas(_zip_batches, LINES)
+    return _by_file(zips).mapInPandas(_zip_batches, LINES)
 
 
 def _gzip_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -124,7 +131,7 @@ def _gzip_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def gzip_lines(files: DataFrame) -> DataFrame:
     """Every line of the gzip files among ``files``: path, line_no (from 1), line, decompressed as a stream."""
-    return files.select("path", "content").repartition("path").mapInPandas(_gzip_batches, FILE_LINES)
+    return _by_file(files.select("path", "content")).mapInPandas(_gzip_batches, FILE_LINES)
 
 
 def text_lines(files: DataFrame) -> DataFrame:
@@ -136,7 +143,7 @@ def text_lines(files: DataFrame) -> DataFrame:
     exploded = files.select("path", F.posexplode(F.split(text, "\n")).alias("pos", "raw"))
     return exploded.select(
         "path", (F.col("pos") + 1).cast("bigint").alias("line_no"),
-        F.regexp_replace("raw", "\r$", "").alias("line"))
+        F.regexp_replace("raw", r"\r\z", "").alias("line"))
 
 
 def non_blank(lines: DataFrame) -> DataFrame:

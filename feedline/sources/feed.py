@@ -24,7 +24,7 @@ def frame_payload(frame: F.Column) -> F.Column:
     most one following space; the lines join with ``\\n`` in frame order. Event,
     id, retry and comment lines are ignored.
     """
-    lines = F.transform(F.split(frame, "\n"), lambda x: F.regexp_replace(x, "\r$", ""))
+    lines = F.transform(F.split(frame, "\n"), lambda x: F.regexp_replace(x, r"\r\z", ""))
     data = F.filter(lines, lambda x: x.startswith("data:"))
     stripped = F.transform(data, lambda x: F.regexp_replace(x, "^data: ?", ""))
     return F.when(F.size(data) > 0, F.array_join(stripped, "\n"))

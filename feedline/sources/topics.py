@@ -8,8 +8,6 @@ schema. Either way the schema is given, never inferred.
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,42 +22,24 @@ def read_topic(spark: SparkSession, path: str, fmt: str = "parquet", **options:
     return reader.schema(ENVELOPE).load(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Rebalance a batch scan that yields fewer partitions than the cluster's default parallelism.
-
-    A topic dump stored as one unsplittable row group reads as a single task,
-    which leaves decoding on one core. A large input already arrives in many
-    splits, and is returned unchanged, so no shuffle is added where it would
-    cost the most. Round-robin repartitioning sorts locally first, so a retried
-    task sends the same rows to the same partitions.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (such as remote clients) keep the scan as it is.
-        return df
-    return df.repartition(target) if current < target else df
+def watched(path: str) -> str:
+    """A pattern that matches exactly ``path``. File streams take a plain path for a folder, but read whatever a pattern matches."""
+    path = path.rstrip("/")
+    return path if any(c in path for c in "*?[{") else f"{path[:-1]}[{path[-1]}]"
 
 
 def read_topic_stream(spark: SparkSession, path: str, fmt: str = "parquet",
                       max_files_per_trigger: int | None = None, **options: str) -> DataFrame:
     """Streaming read of a topic in the envelope schema.
 
-    For a file dump, ``path`` may be a folder or a single file; a single file is
-    read through its folder with a glob filter, since file streams watch folders.
+    For a dump, ``path`` may be a single file, a folder of part files or a pattern; see ``watched``.
     """
     reader = spark.readStream.format(fmt).options(**options)
     if fmt == "kafka":
         return reader.load()
-    folder, name = path, None
-    if path.endswith(".parquet") and "*" not in path:
-        folder, name = posixpath.dirname(path.rstrip("/")), posixpath.basename(path.rstrip("/"))
-    if name is not None:
-        reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.schema(ENVELOPE).load(folder)
+    return reader.schema(ENVELOPE).load(watched(path))
 
 
 def unwrap(envelope: DataFrame) -> DataFrame:

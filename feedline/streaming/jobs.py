@@ -31,7 +31,7 @@ from feedline.operators import latest, records
 from feedline.schemas import ARRIVAL, CHANGE_FIELDS, FRAMES
 from feedline.sinks import tables
 from feedline.sources.feed import with_payload
-from feedline.sources.topics import read_topic, read_topic_stream, scan_text, spread
+from feedline.sources.topics import read_topic, read_topic_stream, scan_text, watched
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
@@ -127,11 +127,7 @@ def feed_to_topic(spark: SparkSession, frames: str, topic_out: str, rejects_out:
     the batch fails and is retried from the checkpoint. ``writer`` replaces the
     topic sink, for example with a Kafka write.
     """
-    folder, glob = _folder_and_glob(frames)
-    reader = spark.readStream.schema(FRAMES)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    frames_stream = reader.parquet(folder)
+    frames_stream = spark.readStream.schema(FRAMES).parquet(watched(frames))
     if partitions:
         frames_stream = frames_stream.repartition(partitions)
     stream = with_decoded(with_payload(frames_stream), "payload")
@@ -154,13 +150,6 @@ def feed_to_topic(spark: SparkSession, frames: str, topic_out: str, rejects_out:
     return _start(stream, checkpoint, trigger, batch=write, name="feed_to_topic")
 
 
-def _folder_and_glob(path: str) -> tuple[str, str | None]:
-    if path.endswith(".parquet"):
-        cut = path.rstrip("/").rsplit("/", 1)
-        return cut[0], cut[1]
-    return path, None
-
-
 # ---------------------------------------------------------------- numbers
 
 def multiply_numbers(spark: SparkSession, source: str, out: str, rejects_out: str, checkpoint: str,
@@ -298,7 +287,7 @@ def close_open_intervals(spark: SparkSession, source: str, out: str, period: str
     """
     from feedline.operators.windows import windowed_distinct
 
-    env = spread(read_topic(spark, source, source_format, **source_options))
+    env = read_topic(spark, source, source_format, **source_options)
     changes = records.has_timestamp(records.decoded(records.decode_topic(env)))
     counts = windowed_distinct(changes, "server_name", "user", "record_ts", period)
     lines = counts.select(report_line(F.col("window_start"), F.col("window_end"), F.col("server_name"),

@@ -46,6 +46,11 @@ CASES = [
     (BASE + ",{}", "not_object", None),
     ('{"bot":false,"server_name":"a\\u007b","title":"t}","user":"u"}' + " x}", "not_object", None),
     ('{"bot":false,"server_name":"a\\u007d","title":"t,[","user":"u"}', None, None),
+    (BASE + "]", "not_object", None),
+    (BASE + ',"w":1', "not_object", None),
+    (BASE + ",null", "not_object", None),
+    ("7", "not_object", None),
+    (BASE[:-1] + ',"x":1,"x":2}', "not_object", None),
     (None, "null", None),
 ]
 
@@ -94,3 +99,9 @@ def test_decode_inverts_encode(spark, changes):
         (tuple(c) for c in changes), key=repr), "decoding an encoded change gives it back"
     again = back.select(encode_change(*[F.col(c) for c in CHANGE_FIELDS]).alias("text"))
     assert sorted(r["text"] for r in again.collect()) == sorted(r["text"] for r in encoded.collect())
+
+
+def test_bytes_that_are_not_utf8_do_not_decode(spark):
+    value = bytearray(BASE.replace('"t"', '"t?"'), "ascii").replace(b"?", b"\xff")
+    rows = spark.createDataFrame([(bytes(value),)], "value BINARY").select(F.col("value").cast("string").alias("text"))
+    assert [r["reason"] for r in with_decoded(rows).collect()] == ["not_object"]

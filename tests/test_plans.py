@@ -47,15 +47,3 @@ def test_only_archive_expansion_runs_python(spark, sf001):
     assert "Scan parquet" in plan
     assert "MapInPandas" in plan_of(zip_lines(downloads._files(spark, sf001)))
     assert not any(node in plan_of(downloads.openflights_routes(spark, sf001)) for node in PYTHON_NODES)
-
-
-def test_spread_rebalances_only_under_split_scans(spark, scratch):
-    from feedline.sources.topics import spread
-
-    target = spark.sparkContext.defaultParallelism
-    spark.range(0, 1000, numPartitions=1).write.parquet(f"{scratch}/one")
-    spark.range(0, 1000, numPartitions=target * 2).write.parquet(f"{scratch}/many")
-    one = spark.read.parquet(f"{scratch}/one")
-    many = spark.read.parquet(f"{scratch}/many")
-    assert spread(one).rdd.getNumPartitions() == target
-    assert spread(many) is many, "an input already split across the cluster is left as it is"
