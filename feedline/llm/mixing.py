@@ -89,10 +89,12 @@ def thresholds(documents: DataFrame, weights=WEIGHTS, share: float = SHARE, most
     for more in found[1:]:
         below = below.union(more)
     below = below.withColumnRenamed("source", "s")
-    # A source without words has no boundary; its documents count nothing, whether taken or not.
+    # Where whole repeats already meet the target, as for a source without words, nothing comes once more.
+    met = F.col("target") <= F.col("repeats") * F.col("source_size")
     result = scratch.land(
         sources.withColumn("repeats", repeats).join(below, F.col("source").eqNullSafe(F.col("s")), "left")
-        .select("source", "source_size", "target", "repeats", F.coalesce("below", F.lit(1 << HASH_BITS)).alias("below")))
+        .select("source", "source_size", "target", "repeats",
+                F.when(met, F.lit(0)).otherwise(F.coalesce("below", F.lit(1 << HASH_BITS))).alias("below")))
     scratch.drop(sized)
     return result
 

@@ -95,7 +95,7 @@ def best_fit_decreasing(lengths: np.ndarray, room: int) -> tuple[np.ndarray, np.
 
 
 def _group_packer(length: int, turn: int):
-    def pack_group(key, rows: pd.DataFrame) -> pd.DataFrame:
+    def pack_group(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         lengths = rows["length"].to_numpy(np.int64)
         bins, offsets, opened = best_fit_decreasing(lengths, length)
         if turn == 0 or opened < rows["sequence_id"].nunique():

@@ -123,7 +123,7 @@ def score_texts(documents: DataFrame, labels: DataFrame, seed: int = 0) -> DataF
     labels = labels.filter("toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic"))
     sampled = min(1.0, TRAINING_ROWS / max(1, labels.count()))
     picked = labels.filter(hash_bits(F.col("doc_id"), salt=seed) < int(sampled * 2**60))
-    train = Scratch(spark, "toxicity").land(documents.select("doc_id", "text").join(picked, "doc_id"))
+    train = Scratch(spark, "toxicity").land(documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id"))  # TRAINING_ROWS at most
     part = F.pmod(hash_bits(F.col("doc_id"), salt=seed + 1), F.lit(10))
     lexicon = learn_lexicon(train.filter(part < 4))
     vector = array_to_vector("features").alias("features")
