@@ -6,11 +6,10 @@ has no partner. Two classes that agree in ``MATCHES`` coordinates must share one
 prefix of each list, rarest first, is posted for the join.
 
 A posting list is not expanded into all pairs. First each member meets its list's leader, the member whose values are the most
-common, and the exact overlap of the two sets is kept. Most members of a large group are linked that way. Then only
-members in different components meet. A large component meets others in blocks of sets, and one link to it is
-enough. In small components each pair meets once, and only if their overlaps with the leader leave room for the wanted
-similarity: a and b share at most min(|a&L|, |b&L|) shingles of the leader and min(|a-L|, |b-L|) others. Every link is
-confirmed on the full sets.
+common. Most members of a large group are linked that way. Then only members in different components meet. A large
+component meets others in blocks of sets, and one link to it is enough. In small components each pair meets once, and
+only if enough of their shingles can be shared: those that no other member has left to compare are counted first and
+taken off. Every link is confirmed on the full sets.
 
 At similarity 0.8 a pair agrees in 51 of 64 coordinates on average, and in fewer than 38 about once in 30,000
 times; nothing else is left out.
@@ -133,20 +132,22 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     components = scratch.land(connected_components(found))
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
 
-    # Lists whose members are not all in one component yet, each member with its overlap with the leader.
+    # Lists whose members are not all in one component yet.
     labelled = posted.join(components, "node", "left").select("node", "n", "prefix", F.coalesce("component", "node").alias("component"))
     labelled = labelled.join(sizes, "component", "left").withColumn("size", F.coalesce("size", F.lit(1)))
     members = labelled.select("*", F.explode("prefix").alias("value")).join(leaders, "value")
-    overlap = met.select(F.col("a").alias("leader"), F.col("b").alias("node"), "common")
     open_ = members.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    members = scratch.land(members.join(open_.select("value"), "value", "left_semi").join(overlap, ["leader", "node"], "left").select(
-        "value", "node", "n", "component", "size", "prefix", F.coalesce("common", "n").alias("inside")))
+    members = scratch.land(members.join(open_.select("value"), "value", "left_semi").select(
+        "value", "node", "n", "component", "size", "prefix"))
     small = members.filter(F.col("size") <= BLOCK)
+    own = (sets.join(small.select("node").distinct(), "node").select("node", F.explode(F.array_distinct("shingles")).alias("shingle"))
+           .groupBy("shingle").agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("found")).filter("found = 1")
+           .groupBy("node").agg(F.count(F.lit(1)).alias("own")))
+    small = scratch.land(small.join(own, "node", "left").withColumn("most", F.col("n") - F.coalesce("own", F.lit(0))))
     a, b = small.alias("a"), small.alias("b")
-    room = F.least("a.inside", "b.inside") + F.least(F.col("a.n") - F.col("a.inside"), F.col("b.n") - F.col("b.inside"))
     rest = a.join(b, (F.col("a.value") == F.col("b.value")) & (F.col("a.node") < F.col("b.node"))
                   & (F.col("a.component") != F.col("b.component"))
-                  & _similar(F.least(room, "a.n", "b.n"), F.col("a.n"), F.col("b.n"), percent)
+                  & _similar(F.least("a.most", "b.most"), F.col("a.n"), F.col("b.n"), percent)
                   # A pair that shares several lists meets in one of them.
                   & (F.array_min(F.array_intersect("a.prefix", "b.prefix")) == F.col("a.value")))
     rest = rest.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("a.n").alias("n_a"), F.col("b.n").alias("n_b"))
