@@ -83,7 +83,7 @@ def _starts_of_runs(*keys: np.ndarray) -> np.ndarray:
 
 
 def repeated_strings(documents: DataFrame, length: int = LENGTH) -> DataFrame:
-    """doc_id and position of every ``length``-byte string that also starts earlier, as runs (``first``, ``n``) per document."""
+    """Per doc_id the ``places`` of all ``length``-byte strings that also start earlier."""
     scratch = Scratch(documents.sparkSession, "suffix_dedup")
     texts = documents.select(F.col("doc_id").cast("long"), "text")
 
