@@ -14,7 +14,7 @@ import re
 SPACE = "\\t-\\r " + "".join(map(chr, (
     0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
 CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-KEPT_CHUNKS = 250_000
+KEPT_CHUNKS = 600_000
 LONGEST_KEPT = 100
 
 
