@@ -1,14 +1,22 @@
-"""Remove long passages that occur earlier in the corpus, by sorting suffixes in two induced steps.
+"""Remove long passages that occur earlier in the corpus, by ordering suffixes in induced steps from coarse to fine.
 
-All suffixes of all texts are too many to sort at once, so a sample is named first. Of every 100-byte string, the smallest hashed
-28-byte string in it is its sample; equal strings have equal samples at equal places. Sample names that
-occur once rule out every suffix that starts under them. What the sample leaves open is then ordered by
-suffix tuples (name of the first 100 bytes, document, position): the first tuple of a name is the original and the rest are repeats. Spark's
-external sort-merge shuffles carry both kinds of tuples and spill to disk, so no shard has to fit into memory, and
-names are counted before they are shuffled, so a passage in a third of all documents is one row per task.
+All suffixes of all texts are too many to sort at once. Of every 100-byte string, its sample is the leftmost of its
+28-byte strings with the smallest hash; equal strings have equal samples at equal places. Neighbouring strings with the
+same sample form a run, so a few runs stand for hundreds of suffixes:
 
-Defined cases: null text is empty; matches never cross documents, but a document can repeat itself; of documents with the same id and
-text, the later rows' bytes count as the same positions; an empty table gives an empty result.
+1. Samples are counted. A run whose sample occurs once holds no repeat.
+2. Of runs with equal bytes, the first (by document and place) is the original; the strings of the others are all repeats.
+3. Originals whose sample also stands in other bytes may share some strings with them. They are cut into blocks of 8
+   strings at fixed distances from the sample, and steps 1 and 2 are taken again with what all strings of a block have in common.
+4. Only the suffixes of blocks that are still open are ordered one by one, as tuples (string, document, place).
+
+Each step induces the order of the next. Spark's external sort-merge shuffles carry the tuples and spill to disk, so no
+shard has to fit into memory. Samples, runs and strings are reduced before they are shuffled, so a passage
+in a third of all documents is one row per task; what goes back to a document are its own runs and first places.
+
+Defined cases: null text is empty; matches never cross documents, but a document can repeat itself; repeated rows of a document
+count as the same places; an empty table gives an empty result. Other texts under one id are not told apart: runs that do not
+fit a text are left out there.
 """
 
 from __future__ import annotations
@@ -27,6 +35,13 @@ from feedline.session import table_path
 LENGTH = 100
 SAMPLE = 28
 
+BLOCK = 8
+
+# The ``lead`` of a listed run: one of its document's; or an original without open strings. Originals with
+# open strings have 0 or more there, the distance from the first string to the sample.
+PLAIN, SETTLED = -2, -1
+_FOUND = "sample long, whole long, doc_id long, first int, n int, lead int"
+
 
 def rolling_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of every run of ``length`` bytes, from hashes of runs of 1, 2, 4, ... bytes."""
@@ -41,106 +56,152 @@ def rolling_hashes(data: np.ndarray, length: int) -> np.ndarray:
     return mix64(out[:len(data) - length + 1])
 
 
-def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    """The smallest of every ``width`` neighbours."""
-    size = 1
-    while 2 * size <= width:
-        values, size = np.minimum(values[:-size], values[size:]), 2 * size
-    rest = width - size
-    return np.minimum(values[:-rest], values[rest:]) if rest else values
+def places_of_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """Where the smallest of every ``width`` neighbours is, the leftmost of equal ones."""
+    places, size = np.arange(len(values), dtype=np.int32), 1
+    while size < width:
+        step = min(size, width - size)
+        right = values[step:] < values[:-step]
+        places = np.where(right, places[step:], places[:-step])
+        values = np.where(right, values[step:], values[:-step])
+        size += step
+    return places
 
 
-def _sampled(texts: pa.Array, length: int) -> np.ndarray:
-    """The name of every place that is the sample of some string; a periodic text has the same name at several places."""
-    data, at, _, _, names = _samples(texts, length)
-    if not len(at):
-        return names
-    width = length - SAMPLE + 1
-    around = np.zeros(len(data) - length + 2 * width - 1, np.uint64)  # strings across two texts count as 0
-    around[at + width - 1] = names
-    most = ~sliding_minimum(~around, width)  # of all strings over a place; its own hash if it is the sample of one
-    hashes = rolling_hashes(data, SAMPLE)
-    return hashes[(most == hashes) & (most > 0)]
+def _whole(strings: np.ndarray, first: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Names of all bytes of runs. The first and the last string overlap, so together they are all bytes."""
+    return mix64(strings[first] + mix64(strings[first + n - 1] + n.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15))
 
 
-def _samples(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
-    """All bytes; and for every string of ``length`` bytes inside one text its start, its text, its place there and its sample's name."""
+def _runs(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
+    """Per run of strings with the same sample: the names of the sample and of all bytes, text, first place, size and lead."""
     data, starts = text_bytes(texts)
     if len(data) < length:
-        none = np.zeros(0, np.int64)
-        return data, none, none, none, none.astype(np.uint64)
+        return (np.zeros(0, np.int64),) * 6
     text_of = np.repeat(np.arange(len(texts)), np.diff(starts))[:len(data) - length + 1]
-    at = np.flatnonzero(np.arange(len(text_of)) + length <= starts[text_of + 1])
-    names = sliding_minimum(rolling_hashes(data, SAMPLE), length - SAMPLE + 1)
-    return data, at, text_of[at], at - starts[text_of[at]], names[at]
+    at = np.flatnonzero(np.arange(len(text_of)) + length <= starts[text_of + 1])  # strings inside one text
+    samples, strings = rolling_hashes(data, SAMPLE), rolling_hashes(data, length)
+    sampled = places_of_minimum(samples, length - SAMPLE + 1)[at]
+    begin = np.flatnonzero(np.diff(sampled, prepend=-1))
+    first, n, sampled = at[begin], np.diff(np.append(begin, len(at))), sampled[begin]
+    text = text_of[first]
+    return samples[sampled].view(np.int64), _whole(strings, first, n).view(np.int64), text, first - starts[text], n, sampled - first
 
 
-def _starts_of_runs(*keys: np.ndarray) -> np.ndarray:
-    """Where any of the keys differs from the entry before."""
-    first = np.ones(len(keys[0]), bool)
-    first[1:] = np.logical_or.reduce([k[1:] != k[:-1] for k in keys])
-    return np.flatnonzero(first)
+def _found(doc_ids: pa.Array, sample, whole, text, first, n, lead) -> pa.RecordBatch:
+    first, n, lead = (pa.array(np.asarray(x).astype(np.int32)) for x in (first, n, lead))
+    return pa.RecordBatch.from_arrays([pa.array(sample), pa.array(whole), doc_ids.take(pa.array(text)), first, n, lead],
+                                      [c.split()[0] for c in _FOUND.split(", ")])
 
 
-def repeated_strings(documents: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Per doc_id the ``places`` of all ``length``-byte strings that also start earlier."""
-    scratch = Scratch(documents.sparkSession, "suffix_dedup")
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
+def _places(first: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The places of all strings of some runs."""
+    return np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+
+
+def _flat(batch: pa.RecordBatch, length: int) -> tuple[np.ndarray, ...]:
+    """Of the open runs listed in the third column: start of the text, text, first place, size and lead."""
+    _, starts = text_bytes(batch.column(1))
+    lists = batch.column(2)
+    text = np.repeat(np.arange(len(batch)), lists.value_lengths().fill_null(0).to_numpy())
+    first, n, lead = (lists.flatten().field(k).to_numpy() for k in range(3))
+    open_ = (lead >= 0) & (first + n + length - 1 <= np.diff(starts)[text])
+    return starts[text[open_]], text[open_], first[open_], n[open_], lead[open_]
+
+
+def _shared(names: DataFrame) -> DataFrame:
+    """Samples that occur more than once, and whether in different bytes."""
+    return names.groupBy("sample").agg(F.sum("n").alias("n"), F.min("least").alias("least"), F.max("most").alias("most")).filter(
+        "n > 1").select("sample", (F.col("least") != F.col("most")).alias("differs"))
+
 
-    def count_names(batches):
+def _listed(found: DataFrame) -> DataFrame:
+    """Per doc_id all its found runs, and once more those that are the original of their bytes."""
+    originals = found.groupBy("whole").agg(F.min(F.struct("doc_id", "first", "n", "lead", "differs")).alias("o")).select("o.*")
+    return (found.select("doc_id", "first", "n", F.lit(PLAIN).alias("lead"))
+            .union(originals.select("doc_id", "first", "n", F.when(F.col("differs"), F.col("lead")).otherwise(SETTLED)))
+            .groupBy("doc_id").agg(F.collect_list(F.struct("first", "n", "lead")).alias("runs")))
+
+
+def listed_runs(texts: DataFrame, length: int = LENGTH) -> tuple[DataFrame, DataFrame]:
+    """Per doc_id the ``runs`` that share their sample with another run; and likewise the blocks of open runs."""
+    scratch = Scratch(texts.sparkSession, "suffix_dedup")
+
+    def count_samples(batches):
         for batch in portions(batches):
-            names, n = np.unique(_sampled(batch.column(1), length), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(n)], ["name", "n"])
+            name, whole, *_ = _runs(batch.column(1), length)
+            order = np.lexsort((whole, name))
+            name, whole = name[order], whole[order]
+            begin = np.flatnonzero(np.append(True, name[1:] != name[:-1])[:len(name)])
+            end = np.append(begin[1:], len(name)).astype(np.int64)[:len(begin)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(name[begin]), pa.array(end - begin), pa.array(whole[begin]), pa.array(whole[end - 1])],
+                ["sample", "n", "least", "most"])
 
     def runs(batches):
         for batch in portions(batches):
-            _, _, text, place, names = _samples(batch.column(1), length)
-            begin = _starts_of_runs(text, names)
-            n = np.diff(np.append(begin, len(names)))
-            yield pa.RecordBatch.from_arrays([
-                pa.array(names[begin].view(np.int64)), batch.column(0).take(pa.array(text[begin])),
-                pa.array(place[begin].astype(np.int32)), pa.array(n.astype(np.int32))], ["name", "doc_id", "first", "n"])
+            yield _found(batch.column(0), *_runs(batch.column(1), length))
 
-    def tuples(batches):
+    def blocks(batches):
         for batch in portions(batches):
-            data, starts = text_bytes(batch.column(1))
-            hashes = rolling_hashes(data, length)
-            lists = batch.column(2)
-            text = np.repeat(np.arange(len(batch)), np.diff(lists.offsets.to_numpy()))
-            open_ = lists.flatten()
-            first, n = open_.field(0).to_numpy(), open_.field(1).to_numpy()
-            text, place = np.repeat(text, n), np.repeat(first, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            for at in range(0, len(text), 100_000):
-                part = slice(at, at + 100_000)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(hashes[starts[text[part]] + place[part]].view(np.int64)), batch.column(0).take(pa.array(text[part])),
-                    pa.array(place[part].astype(np.int32))], ["string", "doc_id", "place"])
-
-    shared = scratch.land(texts.mapInArrow(count_names, "name long, n long").groupBy("name").agg(
-        F.sum("n").alias("n")).filter("n > 1").select("name"))
-    per_document = scratch.land(
-        texts.mapInArrow(runs, "name long, doc_id long, first int, n int").join(shared, "name", "left_semi")
-        .groupBy("doc_id").agg(F.collect_list(F.struct("first", "n")).alias("runs")))
-    suffixes = texts.join(per_document, "doc_id").mapInArrow(tuples, "string long, doc_id long, place int")
-    originals = suffixes.groupBy("string").agg(F.min(F.struct("doc_id", "place")).alias("original"), F.count(F.lit(1)).alias("n"))
-    originals = scratch.land(originals.filter("n > 1").select("string", "original"))
-    repeats = suffixes.join(originals, "string").filter(F.struct("doc_id", "place") != F.col("original"))
-    return scratch.land(repeats.groupBy("doc_id").agg(F.collect_set("place").alias("places")))
+            data, _ = text_bytes(batch.column(1))
+            if len(data) < length:
+                continue
+            strings, cores = rolling_hashes(data, length), rolling_hashes(data, length - BLOCK + 1)
+            start, text, first, n, lead = _flat(batch, length)
+            place, run = _places(first, n), np.repeat(np.arange(len(n)), n)
+            left = (first + lead)[run] - place  # from each string to its sample
+            begin = np.flatnonzero(np.diff(run * length + left // BLOCK, prepend=-1))
+            size, run, place, left = np.diff(np.append(begin, len(place))), run[begin], place[begin], left[begin]
+            at = start[run] + place
+            yield _found(batch.column(0), cores[at + left % BLOCK].view(np.int64), _whole(strings, at, size).view(np.int64),
+                         text[run], place, size, np.zeros(len(at)))
+
+    shared = scratch.land(_shared(texts.mapInArrow(count_samples, "sample long, n long, least long, most long")))
+    found = scratch.land(texts.mapInArrow(runs, _FOUND).join(shared.hint("merge"), "sample").drop("sample"))
+    of_runs = scratch.land(_listed(found))
+    scratch.drop(shared, found)
+    cut = scratch.land(texts.join(of_runs.hint("merge"), "doc_id").mapInArrow(blocks, _FOUND))
+    shared = _shared(cut.select("sample", F.lit(1).alias("n"), F.col("whole").alias("least"), F.col("whole").alias("most")))
+    found = scratch.land(cut.join(shared.hint("merge"), "sample").drop("sample"))
+    of_blocks = scratch.land(_listed(found).withColumnRenamed("runs", "blocks"))
+    scratch.drop(cut, found)
+    return of_runs, of_blocks
 
 
 def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """Per document (doc_id, text): ``n_bytes``, ``n_removed``, ``n_spans``, the removed ``spans`` and the bytes ``kept``."""
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+
+    def tuples(batches):
+        for batch in portions(batches):
+            data, _ = text_bytes(batch.column(1))
+            if len(data) < length:
+                continue
+            strings = rolling_hashes(data, length)
+            start, text, first, n, _ = _flat(batch, length)
+            place = _places(first, n)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(strings[np.repeat(start, n) + place].view(np.int64)), batch.column(0).take(pa.array(np.repeat(text, n))),
+                pa.array(place.astype(np.int32))], ["string", "doc_id", "place"])
 
     def cut(batches):
         for batch in portions(batches):
             rows = []
-            for doc_id, text, places in zip(*(batch.column(k) for k in range(3))):
+            for doc_id, text, runs, blocks, firsts in zip(*(batch.column(k) for k in range(5))):
                 data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
                 marks = np.zeros(len(data) + 1, np.int64)
-                if places.is_valid:
-                    at = places.values.to_numpy()
-                    np.add.at(marks, at, 1)
-                    np.add.at(marks, at + length, -1)
+                for listed in (x for x in (runs, blocks) if x.is_valid):
+                    first, n, lead = (listed.values.field(k).to_numpy() for k in range(3))
+                    repeated = (lead == PLAIN) & ~np.isin(first, first[lead != PLAIN])
+                    if listed is blocks:
+                        places = np.setdiff1d(_places(first[lead >= 0], n[lead >= 0]), firsts.values.to_numpy() if firsts.is_valid else [])
+                        first, n = np.append(first[repeated], places), np.append(n[repeated], np.ones(len(places), np.int64))
+                    else:
+                        first, n = first[repeated], n[repeated]
+                    end = first + n + length - 1
+                    np.add.at(marks, first[end <= len(data)], 1)
+                    np.add.at(marks, end[end <= len(data)], -1)
                 gone = np.cumsum(marks)[:-1] > 0
                 edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]])))
                 spans = [{"first": a, "end": b} for a, b in edges.reshape(-1, 2).tolist()]
@@ -152,8 +213,13 @@ def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
             columns = list(zip(*rows)) or [()] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(repeated_strings(documents, length), "doc_id", "left")
-    return texts.select("doc_id", "text", "places").mapInArrow(cut, (
+    # Both uses of the texts with their lists are one plan, so Spark shuffles the texts once.
+    of_runs, of_blocks = listed_runs(texts, length)
+    listed = texts.join(of_runs.hint("merge"), "doc_id", "left").join(of_blocks.hint("merge"), "doc_id", "left")
+    strings = listed.select("doc_id", "text", "blocks").mapInArrow(tuples, "string long, doc_id long, place int")
+    firsts = strings.groupBy("string").agg(F.min(F.struct("doc_id", "place")).alias("o")).select("o.*").groupBy("doc_id").agg(
+        F.collect_list("place").alias("firsts"))
+    return listed.join(firsts.hint("merge"), "doc_id", "left").select("doc_id", "text", "runs", "blocks", "firsts").mapInArrow(cut, (
         "doc_id long, n_bytes long, n_removed long, n_spans long, spans array<struct<first: long, end: long>>, "
         "kept binary, kept_sha256 string"))
 
