@@ -36,6 +36,7 @@ LENGTH = 100
 SAMPLE = 28
 
 BLOCK = 8
+PORTION = 1 << 17  # bytes of text at a time, so that NumPy's arrays stay in the processor's cache
 
 # The ``lead`` of a listed run: one of its document's; or an original without open strings. Originals with
 # open strings have 0 or more there, the distance from the first string to the sample.
@@ -53,7 +54,7 @@ def rolling_hashes(data: np.ndarray, length: int) -> np.ndarray:
             out = part if out is None else out[:len(part)] + part * np.uint64(shift)
             taken, shift = taken + size, shift * power % 2**64
         run, power, size = run[:-size] + run[size:] * np.uint64(power), power * power % 2**64, 2 * size
-    return mix64(out[:len(data) - length + 1])
+    return out[:len(data) - length + 1]
 
 
 def places_of_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -63,7 +64,7 @@ def places_of_minimum(values: np.ndarray, width: int) -> np.ndarray:
         step = min(size, width - size)
         right = values[step:] < values[:-step]
         places = np.where(right, places[step:], places[:-step])
-        values = np.where(right, values[step:], values[:-step])
+        values = np.minimum(values[step:], values[:-step])
         size += step
     return places
 
@@ -80,7 +81,7 @@ def _runs(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
         return (np.zeros(0, np.int64),) * 6
     text_of = np.repeat(np.arange(len(texts)), np.diff(starts))[:len(data) - length + 1]
     at = np.flatnonzero(np.arange(len(text_of)) + length <= starts[text_of + 1])  # strings inside one text
-    samples, strings = rolling_hashes(data, SAMPLE), rolling_hashes(data, length)
+    samples, strings = mix64(rolling_hashes(data, SAMPLE)), rolling_hashes(data, length)
     sampled = places_of_minimum(samples, length - SAMPLE + 1)[at]
     begin = np.flatnonzero(np.diff(sampled, prepend=-1))
     first, n, sampled = at[begin], np.diff(np.append(begin, len(at))), sampled[begin]
@@ -128,7 +129,7 @@ def listed_runs(texts: DataFrame, length: int = LENGTH) -> tuple[DataFrame, Data
     scratch = Scratch(texts.sparkSession, "suffix_dedup")
 
     def count_samples(batches):
-        for batch in portions(batches):
+        for batch in portions(batches, most=PORTION):
             name, whole, *_ = _runs(batch.column(1), length)
             order = np.lexsort((whole, name))
             name, whole = name[order], whole[order]
@@ -139,11 +140,11 @@ def listed_runs(texts: DataFrame, length: int = LENGTH) -> tuple[DataFrame, Data
                 ["sample", "n", "least", "most"])
 
     def runs(batches):
-        for batch in portions(batches):
+        for batch in portions(batches, most=PORTION):
             yield _found(batch.column(0), *_runs(batch.column(1), length))
 
     def blocks(batches):
-        for batch in portions(batches):
+        for batch in portions(batches, most=PORTION):
             data, _ = text_bytes(batch.column(1))
             if len(data) < length:
                 continue
@@ -174,7 +175,7 @@ def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long"), "text")
 
     def tuples(batches):
-        for batch in portions(batches):
+        for batch in portions(batches, most=PORTION):
             data, _ = text_bytes(batch.column(1))
             if len(data) < length:
                 continue
@@ -186,7 +187,7 @@ def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
                 pa.array(place.astype(np.int32))], ["string", "doc_id", "place"])
 
     def cut(batches):
-        for batch in portions(batches):
+        for batch in portions(batches, most=PORTION):
             rows = []
             for doc_id, text, runs, blocks, firsts in zip(*(batch.column(k) for k in range(5))):
                 data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
