@@ -1,7 +1,7 @@
 """Compressed token-id files: a static range asymmetric numeral system over independent blocks.
 
-A first pass counts every id; the counts, scaled to a power of two, are the one frequency table that all
-blocks share. Documents are then range-partitioned by id, and each block of whole documents is encoded by itself:
+Documents are range-partitioned by id and tokenised once, into blocks of whole documents. A first pass over the blocks counts
+every id; the counts, scaled to a power of two, are the one frequency table that all blocks share. Each block is encoded by itself:
 many interleaved states each code every ``LANES``-th id, so NumPy handles a step of all states at once. A
 block holds its documents' ids and lengths, a checksum, and checkpoints (states and read position) at which
 decoding can start, so blocks and parts of blocks decode in parallel.
@@ -31,6 +31,8 @@ BLOCK_IDS = 1 << 19
 CHECKPOINT_STEPS = 64
 LOW = np.uint64(1 << 31)  # a state stays at or above this and below 2**63
 
+# Ids of a block before coding: the low halves of all, then the high halves, which are mostly zero and compress to nothing.
+_RAW = "part int, block int, doc_ids binary, lengths binary, halves binary"
 _BLOCKS = ("part int, block int, first_id long, n_ids long, doc_ids binary, lengths binary, "
            "words binary, states binary, positions binary, checksum long")
 
@@ -95,26 +97,55 @@ class Coder:
         return out
 
 
-def _with_end(texts: pa.Array, vocabulary_text: str, end_id: int) -> list[bytes]:
-    end = end_id.to_bytes(4, "little")
-    return [ids + end for ids in encoder(vocabulary_text).encode(texts.to_pylist())]
+def _row(schema: str, values: list) -> pa.RecordBatch:
+    fields = [c.split() for c in schema.split(", ")]
+    types = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+    return pa.RecordBatch.from_arrays([pa.array([v], types[t]) for v, (_, t) in zip(values, fields)], [n for n, _ in fields])
+
+
+def _ids(halves: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(halves, "<u2").reshape(2, -1).T).view("<u4").ravel()
 
 
 def write_token_files(documents: DataFrame, folder: str, vocabulary_text: str, end_id: int) -> None:
     """Encode all texts, in ascending doc_id order, into ``folder``."""
     spark = documents.sparkSession
+    scratch = Scratch(spark, "token_blocks")
+
+    def tokenise(batches):
+        from pyspark import TaskContext
+
+        part, number, held, size = TaskContext.get().partitionId(), 0, [], 0
+        end = end_id.to_bytes(4, "little")
+
+        def block():
+            ids = np.frombuffer(b"".join(ids for _, ids in held), "<u2").reshape(-1, 2)
+            return _row(_RAW, [part, number, np.array([d or 0 for d, _ in held], "<i8").tobytes(),
+                               np.array([len(ids) // 4 for _, ids in held], "<i8").tobytes(), ids.T.tobytes()])
+
+        for batch in batches:
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                held.append((doc_id, encoder(vocabulary_text).encode([text.as_py()])[0] + end))
+                size += len(held[-1][1]) // 4
+                if size >= BLOCK_IDS:
+                    yield block()
+                    number, held, size = number + 1, [], 0
+        if held:
+            yield block()
 
     def count(batches):
         totals = np.zeros(0, np.int64)
         for batch in batches:
-            ids = np.frombuffer(b"".join(_with_end(batch.column(0), vocabulary_text, end_id)), "<u4")
-            more = np.bincount(ids, minlength=len(totals))
-            more[:len(totals)] += totals
-            totals = more
+            for halves in batch.column(0):
+                more = np.bincount(_ids(halves.as_py()), minlength=len(totals))
+                more[:len(totals)] += totals
+                totals = more
         seen = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(totals[seen])], ["id", "n"])
 
-    counts = (documents.select("text").mapInArrow(count, "id long, n long")
+    raw = scratch.land(documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+                       .mapInArrow(tokenise, _RAW))
+    counts = (raw.select("halves").mapInArrow(count, "id long, n long")
               .groupBy("id").agg(F.sum("n").alias("n")).orderBy("id").toPandas())  # one row per id of the vocabulary
     ids = counts["id"].to_numpy(np.int64)
     frequencies, bits = scaled_frequencies(ids, counts["n"].to_numpy(np.int64)) if len(ids) else (ids, 0)
@@ -122,37 +153,18 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary_text: str, e
         f"{folder}/table")
 
     def encode(batches):
-        from pyspark import TaskContext
-
-        part, number, held, size = TaskContext.get().partitionId(), 0, [], 0
         coder = None
-
-        def block():
-            data = b"".join(ids for _, ids in held)
-            words, states, positions = coder.encode(np.frombuffer(data, "<u4"))
-            doc_ids = np.array([d or 0 for d, _ in held], "<i8")
-            lengths = np.array([len(ids) // 4 for _, ids in held], "<i8")
-            row = [part, number, int(doc_ids[0]), len(data) // 4, doc_ids.tobytes(), lengths.tobytes(), words,
-                   states.tobytes(), positions.tobytes(), zlib.crc32(data)]
-            return pa.RecordBatch.from_arrays(
-                [pa.array([v], t) for v, t in zip(row, _ARROW)], [c.split()[0] for c in _BLOCKS.split(", ")])
-
         for batch in batches:
             coder = coder or Coder(ids, frequencies, bits)
-            for doc_id, encoded in zip(batch.column(0).to_pylist(), _with_end(batch.column(1), vocabulary_text, end_id)):
-                held.append((doc_id, encoded))
-                size += len(encoded) // 4
-                if size >= BLOCK_IDS:
-                    yield block()
-                    number, held, size = number + 1, [], 0
-        if held:
-            yield block()
-
-    (documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(encode, _BLOCKS).write.parquet(f"{folder}/blocks"))
-
+            for row in range(len(batch)):
+                part, number, doc_ids, lengths, halves = (column[row].as_py() for column in batch.columns)
+                data = _ids(halves)
+                words, states, positions = coder.encode(data)
+                yield _row(_BLOCKS, [part, number, int(np.frombuffer(doc_ids, "<i8")[0]), len(data), doc_ids, lengths, words,
+                                     states.tobytes(), positions.tobytes(), zlib.crc32(data)])
 
-_ARROW = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), *[pa.binary()] * 5, pa.int64()]
+    raw.mapInArrow(encode, _BLOCKS).write.parquet(f"{folder}/blocks")
+    scratch.drop(raw)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,7 +176,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     def decode(batches):
         coder = None
         for batch in batches:
-            for row in batch.to_pylist():
+            for at in range(len(batch)):
+                row = batch.slice(at, 1).to_pylist()[0]
                 coder = coder or Coder(ids, frequencies, int(frequencies.sum()).bit_length() - 1)
                 states = np.frombuffer(row["states"], "<u8").reshape(-1, LANES)
                 step = LANES * CHECKPOINT_STEPS
@@ -176,10 +189,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 ends = np.cumsum(np.frombuffer(row["lengths"], "<i8"))
                 starts = ends - np.frombuffer(row["lengths"], "<i8")
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([row["part"]] * len(ends), pa.int32()), pa.array([row["block"]] * len(ends), pa.int32()),
-                     pa.array(np.frombuffer(row["doc_ids"], "<i8")), pa.array(starts),
-                     pa.array([data[4 * a:4 * b] for a, b in zip(starts, ends)], pa.binary())],
-                    ["part", "block", "doc_id", "inside", "ids"])
+                    [pa.array(np.frombuffer(row["doc_ids"], "<i8")), pa.array(starts + row["base"]),
+                     pa.array([data[4 * a:4 * b] for a, b in zip(starts, ends)], pa.binary())], ["doc_id", "start", "ids"])
 
     blocks = spark.read.schema(_BLOCKS).parquet(f"{folder}/blocks")
     # Ids before each part, over one row per part; then before each block, within its part.
@@ -189,8 +200,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     starts = blocks.select("part", "block", F.coalesce(
         F.sum("n_ids").over(before(Window.partitionBy("part").orderBy("block"))), F.lit(0)).alias("earlier"))
     starts = starts.join(parts, "part").select("part", "block", (F.col("base") + F.col("earlier")).alias("base"))
-    decoded = blocks.mapInArrow(decode, "part int, block int, doc_id long, inside long, ids binary")
-    return decoded.join(starts, ["part", "block"]).select("doc_id", (F.col("base") + F.col("inside")).alias("start"), "ids")
+    return blocks.join(starts.hint("merge"), ["part", "block"]).mapInArrow(decode, "doc_id long, start long, ids binary")
 
 
 def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:

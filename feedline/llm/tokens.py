@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 
 # White space as the vocabularies split it.
 SPACE = "\\t-\\r " + "".join(map(chr, (
     0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
 CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-KEPT_CHUNKS = 600_000
+KEPT_CHUNKS = 400_000
 LONGEST_KEPT = 100
 
 
@@ -31,9 +32,7 @@ class Encoder:
         self._old: dict[str, bytes] = {}
 
     def _ids(self, chunks: list[str]) -> list[bytes]:
-        import numpy as np
-
-        return [np.array(e.ids, "<u4").tobytes()
+        return [array("I", e.ids).tobytes()
                 for e in self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -42,7 +41,7 @@ class Encoder:
         for text in texts:
             chunks = CHUNK.findall(text or "")
             known = self._new
-            missing = [c for c in set(chunks) if c not in known]
+            missing = set(chunks).difference(known)
             if missing:
                 fresh = []
                 for c in missing:
@@ -51,7 +50,7 @@ class Encoder:
                     else:
                         fresh.append(c)
                 known.update(zip(fresh, self._ids(fresh)))
-            out.append(b"".join([known[c] for c in chunks]))
+            out.append(b"".join(map(known.__getitem__, chunks)))
             if len(known) > KEPT_CHUNKS:
                 self._old, self._new = known, {}
             for c in missing:
