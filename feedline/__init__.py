@@ -16,4 +16,7 @@ Layout:
   plans/      named queries: (spark, data_dir) -> DataFrame
 """
 
+# Work kept between calls is only found again by the version that wrote it.
+__version__ = "0.2.0"
+
 __all__ = ["session", "schemas"]

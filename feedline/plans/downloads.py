@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedline.operators import graph
-from feedline.session import run_dir, table_path
+from feedline.session import job_dir, run_dir, table_path
 from feedline.sinks.tables import land
 from feedline.sources.archives import gzip_lines, non_blank, read_files, text_lines, zip_lines
 
@@ -43,15 +43,20 @@ def expand_archives(spark: SparkSession, files: DataFrame, table: str) -> DataFr
     done = _read_or_none(spark, manifest)
     if done is not None:
         zips = zips.join(done.select(F.col("archive").alias("path")), "path", "left_anti")
-    run = uuid.uuid4().hex
-    zip_lines(zips).write.mode("overwrite").parquet(f"{table}/lines/run={run}")
-    (zips.select(F.col("path").alias("archive"), "modificationTime", "length", F.lit(run).alias("run"))
-     .write.mode("append").parquet(manifest))
+    if done is None or not zips.select("path").isEmpty():
+        _expand(zips, table)
     runs = spark.read.parquet(manifest).select("run").distinct()
     lines = spark.read.parquet(f"{table}/lines")
     return lines.join(runs, "run", "left_semi").select("archive", "member", "line_no", "line")
 
 
+def _expand(zips: DataFrame, table: str) -> None:
+    run = uuid.uuid4().hex
+    zip_lines(zips).write.mode("overwrite").parquet(f"{table}/lines/run={run}")
+    (zips.select(F.col("path").alias("archive"), "modificationTime", "length", F.lit(run).alias("run"))
+     .write.mode("append").parquet(f"{table}/archives"))
+
+
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -62,7 +67,7 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def _archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return expand_archives(spark, _files(spark, data_dir), run_dir(spark, "archives"))
+    return expand_archives(spark, _files(spark, data_dir), job_dir(spark, "archives", table_path(data_dir, "download_files")))
 
 
 def zip_archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,13 +225,14 @@ def land_weather(spark: SparkSession, files: DataFrame, table: str, first_year:
     if landed is not None:
         yearly = yearly.join(landed.select("path").distinct(), "path", "left_anti")
     parsed = parse_weather(yearly)
-    parsed.write.mode("append").partitionBy("year").parquet(table)
+    if landed is None or not yearly.select("path").isEmpty():
+        parsed.write.mode("append").partitionBy("year").parquet(table)
     return spark.read.schema(parsed.schema).parquet(table).select(*WEATHER_COLUMNS)
 
 
 def weather_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations of the yearly files 1991 to 2017 as one table partitioned by year."""
-    return land_weather(spark, _files(spark, data_dir), run_dir(spark, "weather"))
+    return land_weather(spark, _files(spark, data_dir), job_dir(spark, "weather", table_path(data_dir, "download_files")))
 
 
 def _files_named(files: DataFrame, suffix: str) -> DataFrame:
@@ -288,8 +294,7 @@ def with_stations(observations: DataFrame, stations: DataFrame) -> DataFrame:
 
 def weather_with_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations enriched with their station's name and position."""
-    files = _files(spark, data_dir)
-    return with_stations(parse_weather(yearly_weather_files(files)), parse_stations(files))
+    return with_stations(weather_by_year(spark, data_dir), parse_stations(_files(spark, data_dir)))
 
 
 def yearly_extremes(observations: DataFrame) -> DataFrame:
@@ -302,7 +307,7 @@ def yearly_extremes(observations: DataFrame) -> DataFrame:
 
 def station_yearly_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly temperature extremes per station and element."""
-    return yearly_extremes(parse_weather(yearly_weather_files(_files(spark, data_dir))))
+    return yearly_extremes(weather_by_year(spark, data_dir))
 
 
 # ---------------------------------------------------------------- flight data

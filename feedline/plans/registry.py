@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedline.plans import changes, downloads, streams
+from feedline.plans import changes, downloads, streams, weather_reports
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -28,6 +28,7 @@ QUERIES: dict[str, Query] = {
                      "weather_stations", "weather_inventory", "weather_with_stations", "station_yearly_extremes",
                      "openflights_airports", "openflights_airlines", "openflights_routes", "routes_with_airports",
                      "airport_pagerank", "airport_components", "incremental_ingest", "manifest_ingest"]),
+        (weather_reports, ["temperature_anomalies", "weather_coverage"]),
     ]
     for name in names
 }

@@ -1,8 +1,9 @@
 """Named queries backed by streaming jobs, plus the frame and number queries.
 
 A streaming query runs its job over the dump with an ``availableNow`` trigger
-into a fresh folder under the shared checkpoint folder, then reads the sink
-back, so the result is exactly what the job published.
+into its own folder under the shared checkpoint folder, then reads the sink
+back, so the result is exactly what the job published. A later call over the
+same files resumes from the saved position and finds nothing left to do.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from feedline.functions.changes import with_decoded
 from feedline.functions.numbers import parse_int32, reject_reason
 from feedline.schemas import ARRIVAL
-from feedline.session import run_dir, table_path
+from feedline.session import job_dir, table_path
 from feedline.sinks import tables
 from feedline.sources.feed import read_frames, with_payload
 from feedline.sources.numbers import keyed_numbers
@@ -27,7 +28,7 @@ DEFAULT_AS_OF = "2024-03-04 06:00:00"
 
 def topic_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change topic read as a stream, every record as it came, key and value as text."""
-    base = run_dir(spark, "topic_scan")
+    base = job_dir(spark, "topic_scan", table_path(data_dir, "change_log"))
     jobs.run(jobs.topic_scan(spark, table_path(data_dir, "change_log"), f"{base}/out", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/out")
 
@@ -40,8 +41,8 @@ def event_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted feed payloads published to the change topic, keyed by user, as compact JSON."""
-    base = run_dir(spark, "feed_to_topic")
     frames = table_path(data_dir, "change_frames")
+    base = job_dir(spark, "feed_to_topic", frames)
     jobs.run(jobs.feed_to_topic(spark, frames, f"{base}/topic", f"{base}/rejects", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/topic").select("frame_id", "key", "value", "topic")
 
@@ -55,7 +56,7 @@ def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multiply_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed numbers times ten with 32-bit wrap-around, as published by the streaming job."""
-    base = run_dir(spark, "multiply_numbers")
+    base = job_dir(spark, "multiply_numbers", table_path(data_dir, "number_log"))
     jobs.run(jobs.multiply_numbers(spark, table_path(data_dir, "number_log"), f"{base}/out", f"{base}/rejects",
                                    f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/out").select("partition", "offset", "key", "value", "topic")
@@ -80,8 +81,8 @@ def keyed_number_source(spark: SparkSession, data_dir: str, n: int = 1_000_000,
 
 def change_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final (window label, distinct-user count text) per server and hopping window, as the statistics topic holds them."""
-    base = run_dir(spark, "change_statistics")
     source = table_path(data_dir, "change_log")
+    base = job_dir(spark, "change_statistics", source)
     jobs.run(jobs.change_quarantine(spark, source, f"{base}/rejects", f"{base}/quarantine_checkpoint"))
     jobs.run(jobs.change_statistics(spark, source, f"{base}/topic", f"{base}/checkpoint", lateness=DEFAULT_LATENESS))
     return jobs.latest_by_key(spark, f"{base}/topic")
@@ -94,16 +95,16 @@ def late_data_window(spark: SparkSession, data_dir: str, lateness: str = DEFAULT
     every other record updates the windows holding it. The result is each
     window's last update.
     """
-    base = run_dir(spark, "late_data_window")
     source = table_path(data_dir, "change_log")
+    base = job_dir(spark, "late_data_window", source, lateness)
     jobs.run(jobs.window_updates(spark, source, f"{base}/updates", f"{base}/checkpoint", lateness=lateness))
     return jobs.latest_window_counts(spark, f"{base}/updates")
 
 
 def interval_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full ten-second report once all input is read: lines of closed intervals, then the still-open ones."""
-    base = run_dir(spark, "interval_report")
     source = table_path(data_dir, "change_log")
+    base = job_dir(spark, "interval_report", source)
     jobs.run(jobs.change_quarantine(spark, source, f"{base}/rejects", f"{base}/quarantine_checkpoint"))
     jobs.run(jobs.interval_report(spark, source, f"{base}/report", f"{base}/checkpoint", lateness=DEFAULT_LATENESS))
     jobs.close_open_intervals(spark, source, f"{base}/report")
@@ -112,8 +113,8 @@ def interval_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed change table the streaming job maintains: latest written row per id."""
-    base = run_dir(spark, "topic_to_table")
     source = table_path(data_dir, "change_log")
+    base = job_dir(spark, "topic_to_table", source)
     jobs.run(jobs.topic_to_table(spark, source, f"{base}/table", f"{base}/checkpoint", rejects_out=f"{base}/rejects"))
     return tables.read_latest(spark, f"{base}/table", "id", ARRIVAL).select(
         "id", "timestamp", "user", "server_name", "bot", "title")
@@ -121,8 +122,8 @@ def topic_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_to_ttl_table(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The expiring table as it stands at ``as_of`` (UTC): latest write per id, still unexpired."""
-    base = run_dir(spark, "topic_to_ttl_table")
     source = table_path(data_dir, "change_log")
+    base = job_dir(spark, "topic_to_ttl_table", source, as_of)
     jobs.run(jobs.topic_to_ttl_table(spark, source, f"{base}/table", f"{base}/checkpoint",
                                      rejects_out=f"{base}/rejects", until=as_of + "Z"))
     stored = tables.read_latest(spark, f"{base}/table", "id", ARRIVAL)

@@ -9,11 +9,15 @@ private temporary folder, which is what tests and single-machine runs need.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from feedline import __version__
 
 _LOCAL_FALLBACK: dict[str, str] = {}
 
@@ -80,6 +84,19 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/feedline/{job}/{uuid.uuid4().hex}"
 
 
+def job_dir(spark: SparkSession, job: str, source: str, *settings: str) -> str:
+    """The folder that ``job`` keeps between calls for one source table and the same settings.
+
+    A later call finds its checkpoints and landed tables there, so it resumes and skips what is done. The
+    folder's name depends on path, size and time of every file of the source: when any of them changes, the
+    job starts afresh and never returns old results for new data. One call of a job runs at a time.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
+    state = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    name = hashlib.sha256(repr([__version__, source, *settings, *map(str, state)]).encode()).hexdigest()[:32]
+    return f"{shared_dir(spark)}/feedline/{job}/{name}"
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of a named Parquet table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet") if "://" not in data_dir else f"{data_dir.rstrip('/')}/{name}.parquet"

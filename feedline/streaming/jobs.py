@@ -292,7 +292,7 @@ def close_open_intervals(spark: SparkSession, source: str, out: str, period: str
     counts = windowed_distinct(changes, "server_name", "user", "record_ts", period)
     lines = counts.select(report_line(F.col("window_start"), F.col("window_end"), F.col("server_name"),
                                       F.col("users")).alias("value"))
-    written = read_report(spark, out)
+    written = read_report(spark, f"{out}/batch_id=[0-9]*")  # not the lines of an earlier call, which are written anew
     if written is not None:
         # Interval start and server, read back from the text of each line on both sides.
         def interval_key(df: DataFrame) -> DataFrame:
