@@ -6,10 +6,9 @@ has no partner. Two classes that agree in ``MATCHES`` coordinates must share one
 prefix of each list, rarest first, is posted for the join.
 
 A posting list is not expanded into all pairs. First each member meets its list's leader, the member whose values are the most
-common. Most members of a large group are linked that way. Then only members in different components meet. A large
-component meets others in blocks of sets, and one link to it is enough. In small components each pair meets once, and
-only if enough of their shingles can be shared: those that no other member has left to compare are counted first and
-taken off. Every link is confirmed on the full sets.
+common. Most members of a large group are linked that way. Then only members in different components meet: in small
+components each pair once, and a large component in blocks, where one link to it is enough. Pairs whose signatures agree in
+fewer than ``MATCHES`` coordinates are dropped at once; all others are confirmed on the full sets.
 
 At similarity 0.8 a pair agrees in 51 of 64 coordinates on average, and in fewer than 38 about once in 30,000
 times; nothing else is left out.
@@ -21,6 +20,7 @@ shingle; rows that repeat an id count as copies; an empty table gives an empty r
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ from feedline.session import table_path
 
 COORDINATES = 64
 MATCHES = 38
-BLOCK = 100
+BLOCK = 500
 
 
 def _signed(documents: DataFrame, width: int) -> DataFrame:
@@ -77,24 +77,60 @@ def _similar(common: Column, n_a: Column, n_b: Column, percent: int) -> Column:
     return 100 * common >= percent * (n_a + n_b - common)
 
 
-def _links_to_large(open_: DataFrame, components: DataFrame, sizes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links of members of open lists to other, large components in the same list: one for each member and component it reaches.
+def _agree(a: str, b: str) -> Column:
+    """Whether two signatures agree in at least ``MATCHES`` coordinates."""
+    equal = F.zip_with(a, b, lambda x, y: (x == y).cast("int"))
+    return F.aggregate(equal, F.lit(0), lambda found, one: found + one) >= MATCHES
 
-    A member meets a large component in blocks of about ``BLOCK`` sets, one row per block, not one per pair. Of two large
-    components the members of the smaller one ask.
+
+def _retained(pairs: DataFrame, posted: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) whose signatures agree often enough."""
+    return (pairs.join(posted.select(F.col("node").alias("a"), F.col("signature").alias("sign_a")).hint("merge"), "a")
+            .join(posted.select(F.col("node").alias("b"), F.col("signature").alias("sign_b")).hint("merge"), "b")
+            .filter(_agree("sign_a", "sign_b")).drop("sign_a", "sign_b"))
+
+
+def _first_links(percent: int):
+    def meet(asking: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+        links = []
+        if len(asking) and len(members):
+            signatures, sets = np.stack(members["signature"].to_numpy()), members["shingles"].to_numpy()
+            for node, signature, shingles in zip(asking["node"], asking["signature"], asking["shingles"]):
+                matches = (signatures == signature).sum(axis=1)
+                for i in np.argsort(-matches, kind="stable")[:int((matches >= MATCHES).sum())]:
+                    common = len(np.intersect1d(shingles, sets[i]))
+                    if 100 * common >= percent * (len(shingles) + len(sets[i]) - common):
+                        links.append((members["node"].iat[i], node))
+                        break
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return meet
+
+
+def _links_to_large(open_: DataFrame, components: DataFrame, sizes: DataFrame, posted: DataFrame, sets: DataFrame,
+                    percent: int) -> DataFrame:
+    """Links of members of open lists to other, large components in the same list: one for each member and block it reaches.
+
+    Both the members of a large component and those that ask about it are dealt into blocks of about ``BLOCK`` sets, and
+    every two blocks meet in a task of their own, so one giant component is spread like many small ones. Inside, signatures
+    are compared first and full sets only where these agree. Of two large components the members of the smaller one ask.
     """
     wanted = (open_.select("value", "node", "component", "size").alias("a").join(
         open_.filter(F.col("size") > BLOCK).select("value", "component", "size").distinct().alias("b"), "value")
         .filter(F.struct("a.size", "a.component") < F.struct("b.size", "b.component"))
-        .select("a.node", F.col("b.component").alias("large")).distinct())
-    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK))
-    blocks = (components.join(sizes.filter(F.col("size") > BLOCK), "component").join(sets.hint("merge"), "node")
-              .groupBy(F.col("component").alias("large"), block.alias("block"))
-              .agg(F.collect_list(F.struct("node", "shingles")).alias("members")))
-    common = lambda m: F.size(F.array_intersect(m["shingles"], "shingles"))
-    reached = F.get(F.filter("members", lambda m: _similar(common(m), F.size(m["shingles"]), F.size("shingles"), percent)), F.lit(0))
-    return (wanted.join(sets.hint("merge"), "node").join(blocks, "large").select(reached["node"].alias("a"), F.col("node").alias("b"))
-            .filter("a is not null"))
+        .select("a.node", F.col("b.component").alias("large"), F.col("b.size").alias("size")).distinct())
+    asked = wanted.groupBy("large", "size").agg(F.count(F.lit(1)).alias("asking"))
+    blocks = lambda rows: F.ceil(F.col(rows) / BLOCK)
+    every = lambda rows: F.explode(F.sequence(F.lit(0).cast("long"), blocks(rows) - 1))
+    own = lambda rows: F.pmod(F.xxhash64("node"), blocks(rows))
+    compared = sets.join(posted.select("node", "signature").hint("merge"), "node")
+    asking = wanted.join(asked.drop("size"), "large").join(compared.hint("merge"), "node").select(
+        "large", own("asking").alias("left"), every("size").alias("right"), "node", "signature", "shingles")
+    members = components.withColumnRenamed("component", "large").join(asked, "large").join(compared.hint("merge"), "node").select(
+        "large", every("asking").alias("left"), own("size").alias("right"),
+        *(F.col(name).alias(name) for name in ("node", "signature", "shingles")))  # columns apart from those of ``asking``
+    keys = ["large", "left", "right"]
+    return asking.groupBy(*keys).cogroup(members.groupBy(*keys)).applyInPandas(_first_links(percent), "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -112,8 +148,8 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     # At most one entry per coordinate and class.
     lists = (values.join(counts, "value").groupBy("node", "n")
              .agg(F.array_sort(F.collect_list(F.struct("found", "value"))).alias("shared")).filter(F.size("shared") >= MATCHES))
-    posted = scratch.land(lists.select(
-        "node", "n", F.aggregate("shared", F.lit(0).cast("long"), lambda s, x: s + x["found"]).alias("common_values"),
+    posted = scratch.land(lists.join(classes.select("node", "signature").hint("merge"), "node").select(
+        "node", "n", "signature", F.aggregate("shared", F.lit(0).cast("long"), lambda s, x: s + x["found"]).alias("common_values"),
         F.slice("shared", 1, F.size("shared") - MATCHES + 1)["value"].alias("prefix")))
     scratch.drop(counts)
     texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text").join(
@@ -126,33 +162,30 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     leaders = scratch.land(leaders.select("value", F.col("leader.node").alias("leader"), F.col("leader.n").alias("leader_n")))
     met = members.join(leaders, "value").filter("node != leader").select(
         F.col("leader").alias("a"), F.col("node").alias("b"), F.col("leader_n").alias("n_a"), F.col("n").alias("n_b")).distinct()
-    met = scratch.land(_overlaps(met, sets))
+    met = scratch.land(_overlaps(_retained(met, posted), sets))
     linked = lambda pairs: pairs.filter(_similar(F.col("common"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
     found = scratch.land(linked(met))
     components = scratch.land(connected_components(found))
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
 
     # Lists whose members are not all in one component yet.
-    labelled = posted.join(components, "node", "left").select("node", "n", "prefix", F.coalesce("component", "node").alias("component"))
+    labelled = posted.join(components, "node", "left").select("node", "n", "prefix", "signature", F.coalesce("component", "node").alias("component"))
     labelled = labelled.join(sizes, "component", "left").withColumn("size", F.coalesce("size", F.lit(1)))
     members = labelled.select("*", F.explode("prefix").alias("value")).join(leaders, "value")
     open_ = members.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     members = scratch.land(members.join(open_.select("value"), "value", "left_semi").select(
-        "value", "node", "n", "component", "size", "prefix"))
+        "value", "node", "n", "component", "size", "prefix", "signature"))
     small = members.filter(F.col("size") <= BLOCK)
-    own = (sets.join(small.select("node").distinct(), "node").select("node", F.explode(F.array_distinct("shingles")).alias("shingle"))
-           .groupBy("shingle").agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("found")).filter("found = 1")
-           .groupBy("node").agg(F.count(F.lit(1)).alias("own")))
-    small = scratch.land(small.join(own, "node", "left").withColumn("most", F.col("n") - F.coalesce("own", F.lit(0))))
     a, b = small.alias("a"), small.alias("b")
     rest = a.join(b, (F.col("a.value") == F.col("b.value")) & (F.col("a.node") < F.col("b.node"))
                   & (F.col("a.component") != F.col("b.component"))
-                  & _similar(F.least("a.most", "b.most"), F.col("a.n"), F.col("b.n"), percent)
+                  & _similar(F.least("a.n", "b.n"), F.col("a.n"), F.col("b.n"), percent)
                   # A pair that shares several lists meets in one of them.
-                  & (F.array_min(F.array_intersect("a.prefix", "b.prefix")) == F.col("a.value")))
+                  & (F.array_min(F.array_intersect("a.prefix", "b.prefix")) == F.col("a.value"))
+                  & _agree("a.signature", "b.signature"))
     rest = rest.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("a.n").alias("n_a"), F.col("b.n").alias("n_b"))
     rest = scratch.land(rest)
-    more = linked(_overlaps(rest, sets)).union(_links_to_large(members, components, sizes, sets, percent))
+    more = linked(_overlaps(rest, sets)).union(_links_to_large(members, components, sizes, posted, sets, percent))
     components = scratch.land(connected_components(found.union(scratch.land(more))))
     named = classes.join(components, "node", "left").select("name1", "name2", F.coalesce("component", "node").alias("component"))
     return signed.drop("signature").join(named, ["name1", "name2"], "left").select(
