@@ -1,7 +1,7 @@
 """Filter URLs by a path-template tree per host, in DataFrame functions only.
 
 Fixed rules (a host suffix and a path prefix) decide first. The others are judged by templates: level by level, a path's segment stays
-in its template only if it is frequent below the part before it and its branch has a share of bad labels that differs from its
+in its template only if its branch has at least ``LEAST_ROWS`` pages, however large the host is, and a share of bad labels that differs from its
 siblings'; rare segments (ids, titles) and branches much like the rest merge into a wildcard. A template is
 blocked when its share of bad labels, smoothed towards the overall share, reaches ``MOST_BAD``.
 
@@ -21,7 +21,6 @@ from feedline.llm.scratch import Scratch
 from feedline.session import table_path
 
 DEPTH = 8
-LEAST_SHARE = 0.02
 LEAST_ROWS = 20
 DIFFERENT = 3.0  # standard deviations between a branch's share of bad labels and its parent's
 PRIOR_LABELS = 20.0
@@ -60,10 +59,10 @@ def with_templates(rows: DataFrame) -> DataFrame:
         branches = rows.groupBy("template", segment.alias("segment")).agg(
             F.count(F.lit(1)).alias("n"), labelled.alias("labelled"), bad.alias("bad_rows"))
         branches = scratch.land(branches.filter("segment is not null"))
-        whole = branches.groupBy("template").agg(F.sum("n").alias("all"), (
-            (F.sum("bad_rows") + 1) / (F.sum("labelled") + 2)).alias("usual"))
+        whole = branches.groupBy("template").agg(
+            ((F.sum("bad_rows") + 1) / (F.sum("labelled") + 2)).alias("usual"))
         spread = F.sqrt(F.col("usual") * (1 - F.col("usual")) / F.col("labelled"))
-        stays = (F.col("n") >= F.greatest(F.lit(LEAST_ROWS), LEAST_SHARE * F.col("all"))) & (F.col("labelled") > 0) & (
+        stays = (F.col("n") >= LEAST_ROWS) & (F.col("labelled") > 0) & (
             F.abs(F.try_divide("bad_rows", "labelled") - F.col("usual")) > DIFFERENT * spread)
         literal = branches.join(whole, "template").filter(stays).select(
             F.col("template").alias("t"), F.col("segment").alias("s"))

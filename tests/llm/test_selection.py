@@ -66,6 +66,14 @@ def test_url_parts_rules_and_templates(spark):
     assert url_templates.judged(spark.createDataFrame([], "host string, path string, bad boolean")).count() == 0
 
 
+def test_a_small_bad_branch_on_a_large_host_is_blocked(spark):
+    i = F.col("id")
+    pages = spark.range(100_000).select(
+        F.lit("h.test").alias("host"), F.concat(F.when(i < 60, "/spam/").otherwise("/news/"), i).alias("path"), (i < 60).alias("bad"))
+    verdicts = url_templates.judged(pages).groupBy("bad", "verdict").count().collect()
+    assert {tuple(r) for r in verdicts} == {(True, "block", 60), (False, "allow", 99_940)}
+
+
 def test_shards_are_even_and_keep_rows(documents, texts, nothing, scratch):
     longest = max(texts)  # larger than a shard of the others
     rows = sharding.reshard(documents.filter(F.col("doc_id") < longest), F.lit(0), 3, f"{scratch}/shards").collect()
