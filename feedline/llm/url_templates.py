@@ -6,7 +6,8 @@ siblings'; rare segments (ids, titles) and branches much like the rest merge int
 blocked when its share of bad labels, smoothed towards the overall share, reaches ``MOST_BAD``.
 
 A level groups rows by template and segment and joins only the few segments that stay, so a host with a third of all
-pages is summed before it is shuffled. Segments past ``DEPTH`` are one wildcard.
+pages is summed before it is shuffled. Levels end where no
+template has ``LEAST_ROWS`` pages with a further segment: all segments from there on are wildcards.
 
 Defined cases: a null URL, or one without ``://``, has an empty host and path and is judged with its like; repeated URLs count each
 time; without labels nothing but the fixed rules blocks.
@@ -20,7 +21,6 @@ from pyspark.sql import functions as F
 from feedline.llm.scratch import Scratch
 from feedline.session import table_path
 
-DEPTH = 8
 LEAST_ROWS = 20
 DIFFERENT = 3.0  # standard deviations between a branch's share of bad labels and its parent's
 PRIOR_LABELS = 20.0
@@ -50,27 +50,31 @@ def matching_rule(host: Column, path: Column, rules=RULES) -> tuple[Column, Colu
 
 def with_templates(rows: DataFrame) -> DataFrame:
     """Add ``template`` to rows with host, path and ``bad`` (true, false, or null without a label)."""
-    scratch = Scratch(rows.sparkSession, "url_templates")
-    rows = scratch.land(rows.withColumns({"template": F.col("host"), "segments": F.slice(F.split("path", "/"), 2, DEPTH)}))
-    depth = rows.agg(F.max(F.size("segments"))).first()[0] or 0
-    labelled, bad = F.count("bad"), F.count_if(F.col("bad"))
-    for level in range(depth):
-        segment = F.get("segments", F.lit(level))
-        branches = rows.groupBy("template", segment.alias("segment")).agg(
-            F.count(F.lit(1)).alias("n"), labelled.alias("labelled"), bad.alias("bad_rows"))
-        branches = scratch.land(branches.filter("segment is not null"))
+    spark, scratch, folders = rows.sparkSession, Scratch(rows.sparkSession, "url_templates"), []
+    rows = rows.withColumns({"template": F.col("host"), "segments": F.slice(F.split("path", "/"), 2, 2**31 - 1)})
+    labelled, bad, segment = F.count("bad"), F.count_if(F.col("bad")), F.get("segments", F.lit(0))
+    while True:
+        # ``segments`` are those still to come. A row without any is done and stays in this level's folder.
+        folders.append(scratch.folder())
+        rows.write.parquet(folders[-1])
+        open_ = spark.read.schema(rows.schema).parquet(folders[-1]).filter(F.size("segments") > 0)
+        branches = scratch.land(open_.groupBy("template", segment.alias("segment")).agg(
+            F.count(F.lit(1)).alias("n"), labelled.alias("labelled"), bad.alias("bad_rows")))
         whole = branches.groupBy("template").agg(
-            ((F.sum("bad_rows") + 1) / (F.sum("labelled") + 2)).alias("usual"))
+            F.sum("n").alias("all"), ((F.sum("bad_rows") + 1) / (F.sum("labelled") + 2)).alias("usual"))
+        if whole.filter(F.col("all") >= LEAST_ROWS).isEmpty():
+            break
         spread = F.sqrt(F.col("usual") * (1 - F.col("usual")) / F.col("labelled"))
         stays = (F.col("n") >= LEAST_ROWS) & (F.col("labelled") > 0) & (
             F.abs(F.try_divide("bad_rows", "labelled") - F.col("usual")) > DIFFERENT * spread)
         literal = branches.join(whole, "template").filter(stays).select(
             F.col("template").alias("t"), F.col("segment").alias("s"))
-        rows = scratch.land(
-            rows.join(literal, (F.col("template") == F.col("t")) & (segment == F.col("s")), "left")
-            .withColumn("template", F.when(segment.isNull(), F.col("template")).otherwise(
-                F.concat("template", F.lit("/"), F.coalesce("s", F.lit("*"))))).drop("t", "s"))
-    return rows.drop("segments")
+        rows = (open_.join(literal, (F.col("template") == F.col("t")) & (segment == F.col("s")), "left")
+                .withColumns({"template": F.concat("template", F.lit("/"), F.coalesce("s", F.lit("*"))),
+                              "segments": F.slice("segments", 2, 2**31 - 1)}).drop("t", "s"))
+    done = spark.read.schema(rows.schema).parquet(*folders).filter(F.size("segments") == 0)
+    rest = open_.withColumn("template", F.concat("template", F.repeat(F.lit("/*"), F.size("segments"))))
+    return done.union(rest).drop("segments")
 
 
 def judged(rows: DataFrame) -> DataFrame:

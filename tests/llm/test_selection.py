@@ -74,6 +74,17 @@ def test_a_small_bad_branch_on_a_large_host_is_blocked(spark):
     assert {tuple(r) for r in verdicts} == {(True, "block", 60), (False, "allow", 99_940)}
 
 
+def test_paths_that_differ_late_get_their_own_templates(spark):
+    deep = "/".join("abcdefghij")
+    pages = [("h.test", f"/{deep}/{'spam' if i % 3 == 0 else 'news'}/{i}/x", i % 3 == 0) for i in range(600)]
+    pages += [("h.test", "/" + "y/" * 40, False), ("h.test", "", False)]
+    judged_pages = url_templates.judged(spark.createDataFrame(pages, "host string, path string, bad boolean")).collect()
+    start = "h.test" + "/*" * 10
+    assert {(r.template, r.verdict) for r in judged_pages} == {
+        (f"{start}/spam/*/*", "block"), (f"{start}/news/*/*", "allow"), ("h.test" + "/*" * 41, "allow"), ("h.test", "allow")}
+    assert len(judged_pages) == len(pages)
+
+
 def test_shards_are_even_and_keep_rows(documents, texts, nothing, scratch):
     longest = max(texts)  # larger than a shard of the others
     rows = sharding.reshard(documents.filter(F.col("doc_id") < longest), F.lit(0), 3, f"{scratch}/shards").collect()
