@@ -3,7 +3,8 @@
 Pieces are dealt by hash into groups of bounded size, and each group is packed by itself. A group whose number of
 sequences equals a lower bound from dual-feasible functions is certified: no packing of it is better. The others give
 their loosest sequences up; the pieces of these meet pieces of other groups in fewer, mixed groups and are packed
-again, and the new packing counts only where it needs fewer sequences. Rounds end when one group is left.
+again, and the new packing counts only where it needs fewer sequences. Where nearly all sequences are loose, each group
+gives up only its emptiest ones, so that every round has fewer groups. Rounds end when one group is left.
 
 Only documents longer than a sequence are cut. Defined cases: null text counts as empty and still has its end id;
 rows that repeat an id are packed as often as they occur; an empty table gives an empty result.
@@ -27,6 +28,7 @@ from feedline.session import table_path
 LENGTH = 4096
 GROUP_PIECES = 50_000
 LOOSE_SHARE = 0.005  # a sequence with more free room than this share of its length may be packed again
+MOST_AGAIN = 0.7  # with a larger share of a round's pieces in loose sequences, only the emptiest of these are packed again
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _PLACED = _PIECES + ", sequence_id long, offset long"
@@ -105,6 +107,9 @@ def _group_packer(length: int, turn: int):
         # A certified group still offers its one emptiest sequence: mixed with others it may fill up.
         loose = used == used.min() if certified else used < length * (1 - LOOSE_SHARE)
         rows["loose"] = loose & (used < length)
+        sequences = rows[rows["loose"]].groupby("sequence_id")["length"].agg(["sum", "size"]).sort_values("sum", kind="stable")
+        half = int((sequences["size"].cumsum() <= len(rows) / 2).sum())
+        rows["emptiest"] = rows["sequence_id"].isin(sequences.index[:max(1, half)])
         return rows.drop(columns="pack_group")
 
     return pack_group
@@ -114,22 +119,21 @@ def pack(pieces: DataFrame, length: int = LENGTH, group_pieces: int = GROUP_PIEC
     """Add ``sequence_id`` and ``offset`` to pieces (``token_pieces``), in as few sequences as found."""
     scratch = Scratch(pieces.sparkSession, "packing")
     open_ = scratch.land(pieces.withColumns({"sequence_id": F.lit(None).cast("long"), "offset": F.lit(None).cast("long")}))
-    done, turn = [], 0
+    done, turn, before = [], 0, open_.count()
+    groups = max(1, -(-before // group_pieces))
     while True:
-        groups = max(1, -(-open_.count() // group_pieces))
-
         packed = scratch.land(
             open_.withColumn("pack_group", F.pmod(hash_bits(
                 # In later rounds the pieces of a sequence stay together, so that a group can keep its old packing.
                 F.coalesce("sequence_id", F.hash("doc_id", "piece")), salt=turn), F.lit(groups)))
-            .groupBy("pack_group").applyInPandas(_group_packer(length, turn), _PLACED + ", loose boolean"))
+            .groupBy("pack_group").applyInPandas(_group_packer(length, turn), _PLACED + ", loose boolean, emptiest boolean"))
         if groups == 1:
-            return reduce(DataFrame.union, [*done, packed.drop("loose")])
-        done.append(packed.filter("not loose").drop("loose"))
-        rest, before = packed.filter("loose").drop("loose"), open_
-        if rest.count() > 0.7 * before.count():  # nearly all is loose: more mixing would not fill the gaps
-            return reduce(DataFrame.union, [*done, rest])
-        open_, turn = rest, turn + 1
+            return reduce(DataFrame.union, [*done, packed.drop("loose", "emptiest")])
+        loose, emptiest = packed.agg(F.count_if("loose"), F.count_if("emptiest")).first()
+        again, left = ("loose", loose) if loose <= MOST_AGAIN * before else ("emptiest", emptiest)
+        done.append(packed.filter(f"not {again}").drop("loose", "emptiest"))
+        open_, turn, before = packed.filter(again).drop("loose", "emptiest"), turn + 1, left
+        groups = max(1, min(groups - 1, -(-left // group_pieces)))
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:

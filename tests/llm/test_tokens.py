@@ -72,6 +72,13 @@ def test_packing_places_every_piece_without_gaps(documents, texts, nothing):
     assert pack(token_pieces(nothing, vocabulary(FILES[1]), end_id=1)).count() == 0
 
 
+def test_groups_of_loose_sequences_are_packed_together(spark):
+    pieces = spark.range(120).selectExpr("id doc_id", "0 piece", "0L start", "1L length", "0L ids_crc32")
+    rows = pack(pieces, length=100, group_pieces=50).collect()  # no group fills a sequence by itself
+    assert sorted(r.doc_id for r in rows) == list(range(120)) and len({(r.sequence_id, r.offset) for r in rows}) == 120
+    assert len({r.sequence_id for r in rows}) == 2
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(1, 12), min_size=1, max_size=6))
 def test_no_packing_beats_the_bound(sizes):
