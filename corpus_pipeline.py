@@ -8,6 +8,7 @@ their input; the last says where each piece of each document lies in the packed
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedline.llm import mixing, near_dedup, packing, quality_rules, radix_dedup
 from feedline.llm.scratch import Scratch
@@ -15,22 +16,45 @@ from feedline.llm.tokens import vocabulary
 from feedline.session import table_path
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The rows with a number of their own, ``_row``, written so that it stays the same: ids may be null or repeated."""
+    return Scratch(docs.sparkSession, "numbered_rows").land(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
+def _by_row(rows: DataFrame) -> DataFrame:
+    """Rows whose ``doc_id`` is their number."""
+    return rows.withColumn("doc_id", F.col("_row")).drop("_row")
+
+
+def _first_of_each(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The row with the smallest id (null last) of each group; ``groups`` has _row and group for every row."""
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = (groups.join(rows.select("_row", "doc_id").hint("merge"), "_row")
+             .groupBy("group").agg(F.min_by("_row", order).alias("_row")))
+    return rows.join(first.select("_row").hint("merge"), "_row", "left_semi")
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject."""
-    rejected = quality_rules.judged(docs, spark.read.parquet(table_path(sf_dir, "labels"))).filter("not kept")
-    return docs.join(rejected.select("doc_id").hint("merge"), "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(docs)
+    labels = spark.read.parquet(table_path(sf_dir, "labels")).select("doc_id", "quality")
+    labels = labels.join(rows.select("doc_id", "_row"), "doc_id").select(F.col("_row").alias("doc_id"), "quality")
+    rejected = quality_rules.judged(_by_row(rows), labels).filter("not kept").select(F.col("doc_id").alias("_row"))
+    return rows.join(rejected.hint("merge"), "_row", "left_anti").select(docs.columns)
 
 
 def exact_copies_dropped(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with equal texts, keep the one with the smallest id."""
-    copies = radix_dedup.exact_duplicates(docs).filter("not kept")
-    return docs.join(copies.select("doc_id").hint("merge"), "doc_id", "left_anti").select(docs.columns)
+    """Of documents with equal texts, keep the one with the smallest id; of rows that repeat it, one."""
+    rows = _numbered(docs)
+    groups = radix_dedup.exact_duplicates(_by_row(rows)).select(F.col("doc_id").alias("_row"), F.col("keep_id").alias("group"))
+    return _first_of_each(rows, groups).select(docs.columns)
 
 
 def near_copies_dropped(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by near equal texts, keep the one with the smallest id."""
-    copies = near_dedup.near_duplicates(docs).filter("doc_id != component_id")
-    return docs.join(copies.select("doc_id").hint("merge"), "doc_id", "left_anti").select(docs.columns)
+    """Of documents linked by near equal texts, keep the one with the smallest id; of rows that repeat it, one."""
+    rows = _numbered(docs)
+    groups = near_dedup.near_duplicates(_by_row(rows)).select(F.col("doc_id").alias("_row"), F.col("component_id").alias("group"))
+    return _first_of_each(rows, groups).select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
