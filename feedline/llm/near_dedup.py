@@ -54,16 +54,16 @@ def _signed(documents: DataFrame, width: int) -> DataFrame:
 
 
 def _sets(texts: DataFrame, width: int) -> DataFrame:
-    """node and its full shingle set, from node and text. Shingles are 32-bit hashes here: a chance equality moves an overlap
-    by one in about one of 10,000 pairs, and half the bytes are shuffled."""
+    """node and its full shingle set, from node and text. Shingles are the same 64-bit hashes that ``n_shingles`` counts, so
+    that overlaps and sizes fit together also for very long texts."""
 
     def expand(batches):
         for batch in portions(batches):
             hashes, starts = shingle_sets(batch.column(1), width)
-            sets = pa.LargeListArray.from_arrays(pa.array(starts), pa.array((hashes >> np.uint64(32)).astype(np.uint32).view(np.int32))).cast(pa.list_(pa.int32()))
+            sets = pa.LargeListArray.from_arrays(pa.array(starts), pa.array(hashes.view(np.int64))).cast(pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column(0), sets], ["node", "shingles"])
 
-    return texts.select("node", "text").mapInArrow(expand, "node long, shingles array<int>")
+    return texts.select("node", "text").mapInArrow(expand, "node long, shingles array<long>")
 
 
 def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:

@@ -3,10 +3,14 @@
 import re
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
+
 from feedline.llm import near_dedup
 from feedline.llm.near_dedup import near_duplicates
 from feedline.llm.radix_dedup import exact_duplicates
 from feedline.llm.suffix_dedup import without_repeats
+from feedline.llm.words import shingle_sets
 
 SPACES = re.compile(r"[\x20\x09-\x0D]+")
 
@@ -39,6 +43,18 @@ def test_near_groups(documents, texts, nothing, monkeypatch):
     assert near_duplicates(nothing).count() == 0
 
 
+def test_overlaps_tell_shingles_apart_that_share_half_their_hash(spark):
+    words = [f"w{i}" for i in range(300_000)]
+    hashes, _ = shingle_sets(pa.array(words), 1)
+    seen, alike = {}, None
+    for word, half in zip(words, (hashes >> np.uint64(32)).tolist()):
+        alike = alike or (half in seen and [seen[half], word])
+        seen[half] = word
+    text = " ".join([*alike, "x", "y"])
+    rows = near_duplicates(spark.createDataFrame([(1, text), (2, text + " z")], "doc_id long, text string"), width=1).collect()
+    assert {r.component_id for r in rows} == {1}  # four of five words in common: just 80%
+
+
 def test_repeated_passages(documents, texts, nothing):
     seen, want = set(), {}
     for i, t in texts.items():
