@@ -69,7 +69,7 @@ def test_url_parts_rules_and_templates(spark):
 def test_a_small_bad_branch_on_a_large_host_is_blocked(spark):
     i = F.col("id")
     pages = spark.range(100_000).select(
-        F.lit("h.test").alias("host"), F.concat(F.when(i < 60, "/spam/").otherwise("/news/"), i).alias("path"), (i < 60).alias("bad"))
+        F.lit("h.test").alias("host"), F.concat(F.lit("/"), F.when(i < 60, "spam").otherwise(i.cast("string")), F.lit("/"), i).alias("path"), (i < 60).alias("bad"))
     verdicts = url_templates.judged(pages).groupBy("bad", "verdict").count().collect()
     assert {tuple(r) for r in verdicts} == {(True, "block", 60), (False, "allow", 99_940)}
 
