@@ -13,6 +13,8 @@ import hashlib
 import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from feedline import __version__
 
 _LOCAL_FALLBACK: dict[str, str] = {}
+_SHIPPED: set[str] = set()
 
 
 def build_session(master: str | None = "local[*]", shuffle_partitions: int | None = 8,
@@ -79,6 +82,20 @@ def shared_dir(spark: SparkSession) -> str:
     return _LOCAL_FALLBACK[key]
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers import this package, whether or not their machines have a copy. Call it before functions of the
+    package are given to ``mapInArrow`` and the like."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    if context.applicationId in _SHIPPED or not package.is_dir():  # not a folder: it came in an archive itself
+        return
+    archive = f"{tempfile.mkdtemp(prefix='feedline-')}/feedline.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as out:
+        for source in sorted(package.rglob("*.py")):
+            out.write(source, source.relative_to(package.parent))
+    context.addPyFile(archive)
+    _SHIPPED.add(context.applicationId)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/feedline/{job}/{uuid.uuid4().hex}"
