@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from feedline.llm.scratch import Scratch, hash_bits
 from feedline.llm.tokens import encoder, vocabulary
-from feedline.session import table_path
+from feedline.session import ship_package, table_path
 
 LENGTH = 4096
 GROUP_PIECES = 50_000
@@ -50,6 +50,7 @@ def token_pieces(documents: DataFrame, vocabulary_text: str, end_id: int, length
             columns = list(zip(*rows)) or [()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
+    ship_package(documents.sparkSession)
     return documents.select("doc_id", "text").mapInArrow(cut, _PIECES)
 
 

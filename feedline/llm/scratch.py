@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.llm.words import WORD
-from feedline.session import run_dir
+from feedline.session import run_dir, ship_package
 
 
 class Scratch:
     """The tables of one run of one job. What is not dropped earlier goes when the driver's JVM ends."""
 
     def __init__(self, spark: SparkSession, job: str):
+        ship_package(spark)
         self._spark = spark
         self._root = run_dir(spark, job)
         self._made = 0

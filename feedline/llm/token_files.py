@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from feedline.llm.scratch import Scratch
 from feedline.llm.tokens import encoder, vocabulary
-from feedline.session import table_path
+from feedline.session import ship_package, table_path
 
 LANES = 2048
 BLOCK_IDS = 1 << 19
@@ -170,6 +170,7 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary_text: str, e
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, in parallel over blocks: doc_id, start (ids of all documents before it) and ``ids``, as
     little-endian unsigned 32-bit integers. A block whose checksum does not match stops the job."""
+    ship_package(spark)
     table = spark.read.parquet(f"{folder}/table").orderBy("id").toPandas()
     ids, frequencies = table["id"].to_numpy(np.int64), table["frequency"].to_numpy(np.int64)
 

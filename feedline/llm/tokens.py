@@ -1,7 +1,8 @@
 """Token ids of whole texts with a vocabulary file of the tokenizers library.
 
 No pre-token of the supported vocabularies goes on past the start of a run of white space, so a text's ids are the
-ids of its chunks (a run of white space and the word after it) end to end. Each Python worker
+ids of its chunks (a run of white space and the word after it) end to end. A special token's name in a text gives that
+token, as the library has it. Each Python worker
 encodes a chunk once and keeps its ids; frequent words then cost a dictionary lookup.
 """
 
@@ -27,7 +28,6 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._tokenizer.encode_special_tokens = True  # a special token's name in a text is ordinary text
         self._new: dict[str, bytes] = {}
         self._old: dict[str, bytes] = {}
 

@@ -26,8 +26,10 @@ def test_chunks_give_the_ids_of_the_whole_text(name, texts):
     tokenizer, own = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name)), encoder(vocabulary(name))
 
     @settings(max_examples=300, deadline=None)
-    @given(st.text(alphabet=st.one_of(st.characters(codec="utf-8"), st.sampled_from(" \n\t\r'st\u00a0\u2003\u0301\u0085Aé1!"))))
-    def same(text):
+    @given(st.text(alphabet=st.one_of(st.characters(codec="utf-8"), st.sampled_from(" \n\t\r'st\u00a0\u2003\u0301\u0085Aé1!"))),
+           st.sampled_from(["", "<|endoftext|>", " <|startoftext|>\n", "a<|endoftext|>b", "<|endoftext|> "]), st.text(" ab'\n"))
+    def same(text, special, more):
+        text += special + more
         assert np.frombuffer(own.encode([text])[0], "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
     same()
