@@ -2,21 +2,22 @@
 
 Rating archives, yearly weather files, station lists and flight data are
 parsed with declared schemas (never inferred) and landed as Parquet tables
-under the shared checkpoint folder. Landing is incremental: archives and
-yearly files already landed are skipped on a rerun.
+under the shared checkpoint folder. Each table keeps its folder between calls: only
+files that are new or have changed are read, and rows of files taken away go.
 """
 
 from __future__ import annotations
 
-import uuid
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedline.operators import graph
-from feedline.session import job_dir, run_dir, table_path
-from feedline.sinks.tables import land
+from feedline.session import source_dir, table_path
+from feedline.sinks.landed import refresh
 from feedline.sources.archives import gzip_lines, non_blank, read_files, text_lines, zip_lines
 
 FIRST_YEAR = 1991
@@ -29,45 +30,33 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_files(spark, table_path(data_dir, "download_files"))
 
 
+def _table_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    return source_dir(spark, name, table_path(data_dir, "download_files"))
+
+
+def _landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``name`` of ``LANDED``, with files landed that are new or have changed."""
+    wanted, parse = LANDED[name]
+    files = _files(spark, data_dir)
+    return refresh(files.filter(reduce(or_, [F.col("path").endswith(suffix) for suffix in wanted])), _table_dir(spark, data_dir, name), parse)
+
+
+def _from_archives(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``name`` of ``ARCHIVED``, parsed from the archives' lines; only new and changed archives are parsed."""
+    files, lines = _files(spark, data_dir), _archive_lines(spark, data_dir)
+    parse = lambda new: ARCHIVED[name](lines.join(new.select(F.col("path").alias("archive")), "archive", "left_semi"))
+    return refresh(files.filter(F.col("path").endswith(".zip")), _table_dir(spark, data_dir, name), parse, file_column="archive")
+
+
 # ---------------------------------------------------------------- zip archives
 
 def expand_archives(spark: SparkSession, files: DataFrame, table: str) -> DataFrame:
-    """Land the lines of every ``.zip`` not yet expanded into ``table``; return all landed lines.
-
-    Each run writes its lines under ``lines/run=<id>`` and then records the
-    archives it expanded in ``archives``. Readers only see runs recorded there,
-    so a run that fails half way is invisible and is simply redone.
-    """
-    manifest = f"{table}/archives"
-    zips = files.filter(F.col("path").endswith(".zip"))
-    done = _read_or_none(spark, manifest)
-    if done is not None:
-        zips = zips.join(done.select(F.col("archive").alias("path")), "path", "left_anti")
-    if done is None or not zips.select("path").isEmpty():
-        _expand(zips, table)
-    runs = spark.read.parquet(manifest).select("run").distinct()
-    lines = spark.read.parquet(f"{table}/lines")
-    return lines.join(runs, "run", "left_semi").select("archive", "member", "line_no", "line")
-
-
-def _expand(zips: DataFrame, table: str) -> None:
-    run = uuid.uuid4().hex
-    zip_lines(zips).write.mode("overwrite").parquet(f"{table}/lines/run={run}")
-    (zips.select(F.col("path").alias("archive"), "modificationTime", "length", F.lit(run).alias("run"))
-     .write.mode("append").parquet(f"{table}/archives"))
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
+    """Lines of every ``.zip`` among the files, landed in ``table``; archives landed before are not expanded again."""
+    return refresh(files.filter(F.col("path").endswith(".zip")), table, zip_lines, file_column="archive")
 
 
 def _archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return expand_archives(spark, _files(spark, data_dir), job_dir(spark, "archives", table_path(data_dir, "download_files")))
+    return expand_archives(spark, _files(spark, data_dir), _table_dir(spark, data_dir, "archives"))
 
 
 def zip_archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,22 +129,22 @@ def parse_movielens_tags(lines: DataFrame) -> DataFrame:
 
 def movielens_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed ratings from both archives, landed as a table."""
-    return land(parse_movielens_ratings(_archive_lines(spark, data_dir)), run_dir(spark, "ratings"))
+    return _from_archives(spark, data_dir, "movielens_ratings")
 
 
 def movielens_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed movies from both archives, landed as a table."""
-    return land(parse_movielens_movies(_archive_lines(spark, data_dir)), run_dir(spark, "movies"))
+    return _from_archives(spark, data_dir, "movielens_movies")
 
 
 def movielens_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed users from the smaller archive, landed as a table."""
-    return land(parse_movielens_users(_archive_lines(spark, data_dir)), run_dir(spark, "users"))
+    return _from_archives(spark, data_dir, "movielens_users")
 
 
 def movielens_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed tags from the larger archive, landed as a table."""
-    return land(parse_movielens_tags(_archive_lines(spark, data_dir)), run_dir(spark, "tags"))
+    return _from_archives(spark, data_dir, "movielens_tags")
 
 
 def rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -219,20 +208,14 @@ WEATHER_COLUMNS = ["path", "year", "station", "obs_date", "element", "value", "m
 
 def land_weather(spark: SparkSession, files: DataFrame, table: str, first_year: int = FIRST_YEAR,
                  last_year: int = LAST_YEAR) -> DataFrame:
-    """Land the yearly files into ``table`` partitioned by year, skipping files already landed, by path."""
+    """The yearly files within the range as a table partitioned by year; files landed before are not read again."""
     yearly = yearly_weather_files(files, first_year, last_year)
-    landed = _read_or_none(spark, table)
-    if landed is not None:
-        yearly = yearly.join(landed.select("path").distinct(), "path", "left_anti")
-    parsed = parse_weather(yearly)
-    if landed is None or not yearly.select("path").isEmpty():
-        parsed.write.mode("append").partitionBy("year").parquet(table)
-    return spark.read.schema(parsed.schema).parquet(table).select(*WEATHER_COLUMNS)
+    return refresh(yearly, table, parse_weather, partition_by=("year",)).select(*WEATHER_COLUMNS)
 
 
 def weather_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations of the yearly files 1991 to 2017 as one table partitioned by year."""
-    return land_weather(spark, _files(spark, data_dir), job_dir(spark, "weather", table_path(data_dir, "download_files")))
+    return land_weather(spark, _files(spark, data_dir), _table_dir(spark, data_dir, "weather_by_year"))
 
 
 def _files_named(files: DataFrame, suffix: str) -> DataFrame:
@@ -268,12 +251,12 @@ def parse_inventory(files: DataFrame) -> DataFrame:
 
 def weather_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fixed-width station list as a typed table."""
-    return land(parse_stations(_files(spark, data_dir)), run_dir(spark, "stations"))
+    return _landed(spark, data_dir, "weather_stations")
 
 
 def weather_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station inventory as a typed table."""
-    return land(parse_inventory(_files(spark, data_dir)), run_dir(spark, "inventory"))
+    return _landed(spark, data_dir, "weather_inventory")
 
 
 def _folder(path: F.Column, marker: str) -> F.Column:
@@ -370,17 +353,17 @@ def parse_routes(files: DataFrame) -> DataFrame:
 
 def openflights_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed airports table."""
-    return land(parse_airports(_files(spark, data_dir)), run_dir(spark, "airports"))
+    return _landed(spark, data_dir, "openflights_airports")
 
 
 def openflights_airlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed airlines table."""
-    return land(parse_airlines(_files(spark, data_dir)), run_dir(spark, "airlines"))
+    return _landed(spark, data_dir, "openflights_airlines")
 
 
 def openflights_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed routes table."""
-    return land(parse_routes(_files(spark, data_dir)), run_dir(spark, "routes"))
+    return _landed(spark, data_dir, "openflights_routes")
 
 
 def routes_enriched(routes: DataFrame, airports: DataFrame) -> DataFrame:
@@ -422,6 +405,36 @@ def airport_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.join(sizes, "component").select(F.col("node").alias("airport_id"), "component", "airports")
 
 
+# ---------------------------------------------------------------- all landed tables
+
+# Tables landed from files whose path ends in one of the suffixes.
+LANDED = {
+    "weather_stations": (["weather/stations.txt"], parse_stations),
+    "weather_inventory": (["weather/inventory.txt"], parse_inventory),
+    "openflights_airports": (["openflights/airports.dat", "openflights/airports-extended.dat"], parse_airports),
+    "openflights_airlines": (["openflights/airlines.dat"], parse_airlines),
+    "openflights_routes": (["openflights/routes.dat"], parse_routes),
+}
+# Tables landed from the lines of the expanded archives.
+ARCHIVED = {
+    "movielens_ratings": parse_movielens_ratings,
+    "movielens_movies": parse_movielens_movies,
+    "movielens_users": parse_movielens_users,
+    "movielens_tags": parse_movielens_tags,
+}
+
+
+def refresh_landed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring all landed tables up to date with the landing folder, and list how many rows each file gives to each table."""
+    tables = {name: _landed(spark, data_dir, name) for name in LANDED} | {"weather_by_year": weather_by_year(spark, data_dir)}
+    tables |= {name: _from_archives(spark, data_dir, name).withColumnRenamed("archive", "path") for name in ARCHIVED}
+    counts = reduce(DataFrame.union, [
+        rows.groupBy("path").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "path", "rows")
+        for name, rows in tables.items()])
+    files = _files(spark, data_dir).select("path", "length", F.col("modificationTime").alias("modified"))
+    return counts.join(files, "path").select("table_name", "path", "rows", "length", "modified")
+
+
 # ---------------------------------------------------------------- download list
 
 def _download_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ import uuid
 import zipfile
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline import __version__
@@ -101,17 +102,42 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/feedline/{job}/{uuid.uuid4().hex}"
 
 
+def source_dir(spark: SparkSession, job: str, source: str, *settings: str) -> str:
+    """The folder that ``job`` keeps between calls for one source and the same settings, whatever the source holds."""
+    name = hashlib.sha256(repr([__version__, source, *settings]).encode()).hexdigest()[:32]
+    return f"{shared_dir(spark)}/feedline/{job}/{name}"
+
+
 def job_dir(spark: SparkSession, job: str, source: str, *settings: str) -> str:
-    """The folder that ``job`` keeps between calls for one source table and the same settings.
+    """The folder in which a streaming ``job`` keeps its checkpoint and output for an append-only source.
 
-    A later call finds its checkpoints and landed tables there, so it resumes and skips what is done. The
-    folder's name depends on path, size and time of every file of the source: when any of them changes, the
-    job starts afresh and never returns old results for new data. One call of a job runs at a time.
+    Files may be added to the source: the folder stays, so that the next call reads only these and goes on with its saved state.
+    When a file that was there has changed or is gone, what was read from it can't be taken back, and the job starts afresh
+    in a folder of its own. One call of a job runs at a time.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
-    state = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
-    name = hashlib.sha256(repr([__version__, source, *settings, *map(str, state)]).encode()).hexdigest()[:32]
-    return f"{shared_dir(spark)}/feedline/{job}/{name}"
+    root = source_dir(spark, job, source, *settings)
+    state = ["path", "length", "modificationTime"]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source).select(*state)
+    known, start = read_or_none(spark, f"{root}/sources"), 0
+    if known is not None:
+        start = known.agg(F.max("start")).first()[0]
+        known = known.filter(F.col("start") == start)
+        if not known.join(files, state, "left_anti").isEmpty():
+            known, start = None, start + 1
+    added = files if known is None else files.join(known, state, "left_anti")
+    if not added.isEmpty():
+        added.withColumn("start", F.lit(start)).write.mode("append").parquet(f"{root}/sources")
+    return f"{root}/{start}"
+
+
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def table_path(data_dir: str, name: str) -> str:
