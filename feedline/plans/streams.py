@@ -107,7 +107,7 @@ def interval_report(spark: SparkSession, data_dir: str) -> DataFrame:
     base = job_dir(spark, "interval_report", source)
     jobs.run(jobs.change_quarantine(spark, source, f"{base}/rejects", f"{base}/quarantine_checkpoint"))
     jobs.run(jobs.interval_report(spark, source, f"{base}/report", f"{base}/checkpoint", lateness=DEFAULT_LATENESS))
-    jobs.close_open_intervals(spark, source, f"{base}/report")
+    jobs.close_open_intervals(spark, f"{base}/checkpoint", f"{base}/report")
     return spark.read.text(f"{base}/report").select("value")
 
 

@@ -31,7 +31,7 @@ from feedline.operators import latest, records
 from feedline.schemas import ARRIVAL, CHANGE_FIELDS, FRAMES
 from feedline.sinks import tables
 from feedline.sources.feed import with_payload
-from feedline.sources.topics import read_topic, read_topic_stream, scan_text, watched
+from feedline.sources.topics import read_topic_stream, scan_text, watched
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
@@ -183,18 +183,26 @@ def multiply_numbers(spark: SparkSession, source: str, out: str, rejects_out: st
 def windowed_users_stream(changes: DataFrame, size: str, slide: str | None, lateness: str) -> DataFrame:
     """Exact distinct users per server and record-time window, updated as records arrive.
 
-    Streaming aggregation rejects ``count(DISTINCT)``, so the state keeps the set
-    of users per (server, window) and emits its size. Records later than
-    ``lateness`` behind the latest record time are dropped; windows close once
-    the watermark passes their end, which bounds the state.
+    The state has one small entry for every user seen in a server's window, and one running count for the window, so
+    no entry grows with a busy server. Records later than ``lateness`` behind the latest record time are dropped; windows
+    close once the watermark passes their end, which bounds the state.
     """
     win = F.window("record_ts", size, slide) if slide else F.window("record_ts", size)
-    return (changes.withWatermark("record_ts", lateness)
-            .groupBy(F.col("server_name"), win.alias("w"))
-            .agg(F.size(F.collect_set("user")).cast("bigint").alias("users"))
+    seen = (changes.withWatermark("record_ts", lateness).select("server_name", "user", win.alias("w"))
+            .dropDuplicates(["server_name", "user", "w"]))
+    return (seen.groupBy("server_name", "w").agg(F.count(F.lit(1)).alias("users"))
             .select("server_name", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "users"))
 
 
+def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The windows that a stopped job over ``windowed_users_stream`` still holds open, with their counts, from its state."""
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    counts = operators.filter(F.col("operatorName") == "stateStoreSave").select("operatorId").first()
+    state = spark.read.format("statestore").option("operatorId", counts[0]).load(checkpoint)
+    return state.select("key.server_name", F.col("key.w.start").alias("window_start"), F.col("key.w.end").alias("window_end"),
+                        F.col("value.count").alias("users"))
+
+
 def window_updates(spark: SparkSession, source: str, out: str, checkpoint: str, size: str = "5 minutes",
                    slide: str | None = "1 minute", lateness: str = "1 day", trigger: dict | None = None,
                    source_format: str = "parquet", partitions: int | None = None,
@@ -253,6 +261,10 @@ def latest_by_key(spark: SparkSession, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- interval report
 
+def _report_lines(counts: DataFrame) -> DataFrame:
+    return counts.select(report_line(F.col("window_start"), F.col("window_end"), F.col("server_name"), F.col("users")).alias("value"))
+
+
 def interval_report(spark: SparkSession, source: str, out: str, checkpoint: str, period: str = "10 seconds",
                     lateness: str = "1 day", trigger: dict | None = None,
                     source_format: str = "parquet", partitions: int | None = None,
@@ -265,41 +277,20 @@ def interval_report(spark: SparkSession, source: str, out: str, checkpoint: str,
     changes = records.has_timestamp(
         records.decoded(records.decode_topic(_source(spark, source, source_format, partitions, source_options))))
     counts = windowed_users_stream(changes, period, None, lateness)
-    lines = counts.select(report_line(F.col("window_start"), F.col("window_end"), F.col("server_name"),
-                                      F.col("users")).alias("value"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         _overwrite_batch(batch, out, batch_id, fmt="text")
 
-    return _start(lines, checkpoint, trigger, batch=write, mode="append", name="interval_report")
-
-
-REPORT_LINE = r"^(\S+) -> (\S+) -> (.*) -> ([0-9]+)$"
+    return _start(_report_lines(counts), checkpoint, trigger, batch=write, mode="append", name="interval_report")
 
 
-def close_open_intervals(spark: SparkSession, source: str, out: str, period: str = "10 seconds",
-                         source_format: str = "parquet", **source_options: str) -> None:
-    """At the end of a bounded input, write the lines of intervals the watermark has not yet closed.
+def close_open_intervals(spark: SparkSession, checkpoint: str, out: str) -> None:
+    """At the end of a bounded input, write the lines of the intervals that the watermark has not yet closed.
 
-    Intervals are computed from the whole input with the same operators, and only
-    those without a line in ``out`` are appended (as one more batch folder), so
-    the folder then holds exactly one line per server and interval.
+    They come from the state of the ``interval_report`` job with this checkpoint, so the input is not read again. The lines
+    replace those of an earlier call: should the job go on, intervals that close later are written by the job.
     """
-    from feedline.operators.windows import windowed_distinct
-
-    env = read_topic(spark, source, source_format, **source_options)
-    changes = records.has_timestamp(records.decoded(records.decode_topic(env)))
-    counts = windowed_distinct(changes, "server_name", "user", "record_ts", period)
-    lines = counts.select(report_line(F.col("window_start"), F.col("window_end"), F.col("server_name"),
-                                      F.col("users")).alias("value"))
-    written = read_report(spark, f"{out}/batch_id=[0-9]*")  # not the lines of an earlier call, which are written anew
-    if written is not None:
-        # Interval start and server, read back from the text of each line on both sides.
-        def interval_key(df: DataFrame) -> DataFrame:
-            return df.withColumn("_k", F.concat_ws("|", F.regexp_extract("value", REPORT_LINE, 1),
-                                                   F.regexp_extract("value", REPORT_LINE, 3)))
-        lines = interval_key(lines).join(interval_key(written).select("_k"), "_k", "left_anti")
-    lines.select("value").write.mode("overwrite").text(f"{out}/batch_id=final")
+    _report_lines(open_windows(spark, checkpoint)).write.mode("overwrite").text(f"{out}/batch_id=final")
 
 
 def read_report(spark: SparkSession, out: str) -> DataFrame | None:

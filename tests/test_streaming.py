@@ -50,7 +50,7 @@ def test_interval_report_is_whole_after_closing(spark, sf001, scratch):
         jobs.run(jobs.interval_report(spark, src, out, f"{scratch}/c", lateness="3 hours", **opts))
         streamed = jobs.read_report(spark, out)
         assert streamed is not None and streamed.count() > 0, "closed intervals are written while streaming"
-        jobs.close_open_intervals(spark, src, out, recursiveFileLookup="true")
+        jobs.close_open_intervals(spark, f"{scratch}/c", out)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     lines = [r["value"] for r in spark.read.text(out).collect()]
@@ -59,6 +59,16 @@ def test_interval_report_is_whole_after_closing(spark, sf001, scratch):
     assert sorted(lines) == sorted(want)
 
 
+def test_no_state_entry_grows_with_the_users_of_a_server(spark, scratch):
+    rows = [(f"u{i % 300}", change_json(f"u{i % 300}", "busy"), 0, i, at(0, 0, i % 60)) for i in range(900)]
+    envelope(spark, rows).write.parquet(f"{scratch}/topic")
+    jobs.run(jobs.window_updates(spark, f"{scratch}/topic", f"{scratch}/updates", f"{scratch}/c"))
+    assert {(r.server_name, r.users) for r in jobs.open_windows(spark, f"{scratch}/c").collect()} == {("busy", 300)}
+    for operator in spark.read.format("state-metadata").load(f"{scratch}/c").collect():
+        state = spark.read.format("statestore").option("operatorId", operator.operatorId).load(f"{scratch}/c")
+        assert state.select(F.max(F.length(F.to_json(F.struct("key", "value"))))).first()[0] < 300
+
+
 def test_restart_resumes_from_checkpoint(spark, sf001, scratch):
     src = f"{scratch}/topic"
     env = spark.read.parquet(os.path.join(sf001, "change_log.parquet"))
