@@ -3,8 +3,8 @@
 A value decodes when its text holds exactly one JSON object in which ``bot`` is a
 boolean, ``server_name``, ``title`` and ``user`` are strings, and ``id`` and
 ``timestamp`` are absent, null, or integers without fraction or exponent that fit
-in 64 bits. Unknown fields are ignored and strings are kept exactly. An object that repeats a key is
-ambiguous and does not decode.
+in 64 bits. Unknown fields are ignored, repeated or not, and strings are kept exactly. Where a known field is repeated, its
+last value counts, as in most JSON readers.
 
 Everything runs as JVM-side column expressions: the text is parsed once into a
 VARIANT (``parse_alone``) and each field's JSON type is read with
@@ -73,6 +73,8 @@ def with_decoded(df: DataFrame, text_col: str = "text") -> DataFrame:
     Input columns named like a change field are replaced; helper columns start
     with an underscore and are dropped.
     """
+    # Without this, Spark parses no object that repeats a key, known or not. It is read when the plan is made.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col(text_col)
     parsed = F.col("_parsed")
     # The parse and the checks sit in one-element generators. A filter on the

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the change-topic queries, used by the tests as an independent check.
 
 Each constant states, over tables registered as views under their own names,
-what the query of the same name in ``feedline.plans.changes`` returns. The
+what the query of the same name in ``feedline.plans`` returns. The
 decoding rules are restated with DuckDB's JSON functions rather than shared
 with the Spark code.
 """
@@ -225,6 +225,39 @@ SELECT 'wikipedia' AS namespace, 'changes' AS set_name, id, "user", server_name,
 FROM ranked WHERE rn = 1 AND record_ts + INTERVAL 3600 SECOND > TIMESTAMPTZ '2024-03-04 06:00:00+00'
 """
 
+COMPACT_EXPIRING_TABLE_SQL = f"""
+WITH {_CHANGES}, writes AS (
+  SELECT id, record_ts, "partition", "offset" FROM changes WHERE "timestamp" IS NOT NULL AND id IS NOT NULL
+    AND record_ts <= TIMESTAMPTZ '2024-03-04 06:00:00+00'
+), judged AS (
+  SELECT date_trunc('hour', record_ts) AS hour,
+    row_number() OVER (PARTITION BY id ORDER BY record_ts DESC, "partition" DESC, "offset" DESC) > 1 AS superseded,
+    record_ts + INTERVAL 3600 SECOND <= TIMESTAMPTZ '2024-03-04 06:00:00+00' AS old
+  FROM writes
+)
+SELECT hour, count(*) AS writes, count(*) FILTER (superseded) AS superseded,
+       count(*) FILTER (NOT superseded AND old) AS expired, count(*) FILTER (NOT superseded AND NOT old) AS live
+FROM judged GROUP BY hour
+"""
+
+CHANGES_TABLE_HISTORY_SQL = f"""
+WITH {_CHANGES}, writes AS (
+  SELECT id::VARCHAR AS id, to_timestamp("timestamp") AS "timestamp", "user", server_name, bot::VARCHAR AS bot, title,
+         record_ts, "partition", "offset", 1 AS later
+  FROM changes WHERE "timestamp" IS NOT NULL AND id IS NOT NULL
+  UNION ALL
+  SELECT id, "timestamp"::TIMESTAMPTZ, "user", server_name, bot, title, NULL, NULL, NULL, 0 FROM change_rows
+), compared AS (
+  SELECT *, row_number() OVER w AS place, lag({{'a': "timestamp", 'b': "user", 'c': server_name, 'd': bot, 'e': title}}) OVER w
+            IS NOT DISTINCT FROM {{'a': "timestamp", 'b': "user", 'c': server_name, 'd': bot, 'e': title}} AS same
+  FROM writes WINDOW w AS (PARTITION BY id ORDER BY later, record_ts, "partition", "offset")
+)
+SELECT id, row_number() OVER v AS version, "timestamp", "user", server_name, bot, title, record_ts AS valid_from,
+       lead(record_ts) OVER v AS valid_to
+FROM compared WHERE place = 1 OR NOT same
+WINDOW v AS (PARTITION BY id ORDER BY later, record_ts, "partition", "offset")
+"""
+
 TTL_LIVE_COUNTS_SQL = f"""
 WITH {_CHANGES}, writes AS (
   SELECT id, epoch_us(record_ts) AS t FROM changes WHERE "timestamp" IS NOT NULL AND id IS NOT NULL

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from feedline.operators import graph
 from feedline.session import source_dir, table_path
+from feedline.sinks.files import land_files
 from feedline.sinks.landed import refresh
 from feedline.sources.archives import gzip_lines, non_blank, read_files, text_lines, zip_lines
 
@@ -464,6 +465,14 @@ def landing_report(wanted: DataFrame, landed: DataFrame) -> DataFrame:
 
 
 def manifest_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landing status of every listed destination."""
-    files = _files(spark, data_dir).select("path", "length", "modificationTime")
-    return landing_report(_download_list(spark, data_dir), files)
+    """Land every listed file under its destination name, unless one is there, and report what is present.
+
+    Files lie under the job's folder by their absolute destination. Station, inventory and flight files are landed as tables too.
+    """
+    wanted, files = _download_list(spark, data_dir), _files(spark, data_dir)
+    landing = f"{_table_dir(spark, data_dir, 'landing')}/files"
+    listed = files.join(wanted.select(F.col("destination").alias("path")).distinct(), "path", "left_semi")
+    land_files(listed, landing).agg(F.count_if("written")).collect()
+    for name in LANDED:
+        _landed(spark, data_dir, name)
+    return landing_report(wanted, files.select("path", "length", "modificationTime"))

@@ -13,17 +13,13 @@ from pyspark.sql import functions as F
 
 from feedline.functions.changes import with_decoded
 from feedline.functions.numbers import parse_int32, reject_reason
-from feedline.schemas import ARRIVAL
 from feedline.session import job_dir, table_path
-from feedline.sinks import tables
 from feedline.sources.feed import read_frames, with_payload
 from feedline.sources.numbers import keyed_numbers
 from feedline.sources.topics import read_topic
 from feedline.streaming import jobs
 
 DEFAULT_LATENESS = "1 day"
-# Time at which the expiring table is read by default: the end of the captured stream span (UTC).
-DEFAULT_AS_OF = "2024-03-04 06:00:00"
 
 
 def topic_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +29,15 @@ def topic_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/out")
 
 
+def deduplicate_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change topic republished without copies: every record once, key and value as text."""
+    source = table_path(data_dir, "change_log")
+    base = job_dir(spark, "deduplicate_topic", source)
+    jobs.run(jobs.deduplicate_topic(spark, source, f"{base}/topic", f"{base}/seen", f"{base}/checkpoint"))
+    return spark.read.parquet(f"{base}/topic").select(
+        F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"), "record_ts")
+
+
 def event_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data payload of every captured frame that has one."""
     frames = with_payload(read_frames(spark, table_path(data_dir, "change_frames")))
@@ -111,22 +116,3 @@ def interval_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.text(f"{base}/report").select("value")
 
 
-def topic_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed change table the streaming job maintains: latest written row per id."""
-    source = table_path(data_dir, "change_log")
-    base = job_dir(spark, "topic_to_table", source)
-    jobs.run(jobs.topic_to_table(spark, source, f"{base}/table", f"{base}/checkpoint", rejects_out=f"{base}/rejects"))
-    return tables.read_latest(spark, f"{base}/table", "id", ARRIVAL).select(
-        "id", "timestamp", "user", "server_name", "bot", "title")
-
-
-def topic_to_ttl_table(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The expiring table as it stands at ``as_of`` (UTC): latest write per id, still unexpired."""
-    source = table_path(data_dir, "change_log")
-    base = job_dir(spark, "topic_to_ttl_table", source, as_of)
-    jobs.run(jobs.topic_to_ttl_table(spark, source, f"{base}/table", f"{base}/checkpoint",
-                                     rejects_out=f"{base}/rejects", until=as_of + "Z"))
-    stored = tables.read_latest(spark, f"{base}/table", "id", ARRIVAL)
-    cutoff = F.to_timestamp(F.lit(as_of + "Z"))
-    return stored.filter(F.col("expires_at") > cutoff).select(
-        "namespace", "set_name", "id", "user", "server_name", "title", "bot", "timestamp", "expires_at")

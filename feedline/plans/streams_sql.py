@@ -42,3 +42,8 @@ SELECT "partition", "offset", key, t AS value,
             ELSE 'out_of_range' END AS reason
 FROM numbers WHERE n IS NULL
 """
+
+DEDUPLICATE_TOPIC_SQL = """
+SELECT decode(key) AS key, decode(value) AS value, record_ts
+FROM (SELECT DISTINCT key, value, "timestamp" AS record_ts FROM change_log)
+"""

@@ -108,6 +108,13 @@ def source_dir(spark: SparkSession, job: str, source: str, *settings: str) -> st
     return f"{shared_dir(spark)}/feedline/{job}/{name}"
 
 
+def fingerprint(spark: SparkSession, *sources: str) -> str:
+    """A name for what the sources hold now, from path, size and time of all their files."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(sources))
+    state = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return hashlib.sha256(repr([*map(str, state)]).encode()).hexdigest()[:32]
+
+
 def job_dir(spark: SparkSession, job: str, source: str, *settings: str) -> str:
     """The folder in which a streaming ``job`` keeps its checkpoint and output for an append-only source.
 

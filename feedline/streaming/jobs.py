@@ -29,7 +29,9 @@ from feedline.functions.numbers import multiply_wrapping, parse_int32, reject_re
 from feedline.functions.timefmt import report_line, window_label
 from feedline.operators import latest, records
 from feedline.schemas import ARRIVAL, CHANGE_FIELDS, FRAMES
+from feedline.session import read_or_none
 from feedline.sinks import tables
+from feedline.sinks.topics import folder_writer
 from feedline.sources.feed import with_payload
 from feedline.sources.topics import read_topic_stream, scan_text, watched
 
@@ -80,6 +82,43 @@ def topic_scan(spark: SparkSession, source: str, out: str, checkpoint: str, trig
     return _start(stream, checkpoint, trigger, fmt="parquet", path=out, name="topic_scan")
 
 
+# ---------------------------------------------------------------- copies
+
+def deduplicate_topic(spark: SparkSession, source: str, out: str, seen: str, checkpoint: str, topic: str = "unique-changes",
+                      trigger: dict | None = None, writer: tables.BatchWriter | None = None,
+                      source_format: str = "parquet", partitions: int | None = None, **source_options: str) -> StreamingQuery:
+    """Republish a topic without the copies that producer retries leave behind.
+
+    Records are copies if key, value and record time are equal byte for byte, wherever they lie in the topic. Folder ``seen``
+    keeps a digest of every published record, by hour of record time; a batch reads the hours that its own records fall
+    in. So a copy is recognised however late it comes, also after a restart, and no late record is lost. Hours
+    that no producer will send again can be removed from it. ``writer`` replaces the topic folder, for example with
+    ``topics.kafka_writer``.
+    """
+    env = _source(spark, source, source_format, partitions, source_options)
+    part = lambda c: F.coalesce(F.sha2(F.col(c), 256), F.lit(""))
+    stream = env.select("key", "value", F.lit(topic).alias("topic"), F.col("timestamp").alias("record_ts"),
+                        F.unhex(F.sha2(F.concat(part("key"), F.lit("|"), part("value")), 256)).alias("digest"),
+                        F.floor(F.unix_micros("timestamp") / 3_600_000_000).alias("hour"))
+    publish = writer or folder_writer(out)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        once = batch.dropDuplicates(["record_ts", "digest"])
+        before = read_or_none(batch.sparkSession, seen)
+        if before is not None:
+            hours = [r.hour for r in batch.select("hour").distinct().collect()]  # as many as the batch spans
+            before = before.filter(F.col("hour").isin(hours) & (F.col("batch_id") < batch_id))  # a replay has its own digests there
+            once = once.join(before.select("record_ts", "digest"), ["record_ts", "digest"], "left_anti")
+        once = once.persist()
+        try:
+            publish(once.select("key", "value", "topic", "record_ts"), batch_id)
+            once.select("record_ts", "digest", "hour").write.mode("overwrite").partitionBy("hour").parquet(f"{seen}/batch_id={batch_id}")
+        finally:
+            once.unpersist()
+
+    return _start(stream, checkpoint, trigger, batch=write, name="deduplicate_topic")
+
+
 # ---------------------------------------------------------------- quarantine
 
 def change_quarantine(spark: SparkSession, source: str, out: str, checkpoint: str, trigger: dict | None = None,

@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from feedline.plans import changes, downloads, streams
+from feedline.plans import changes, downloads, stored, streams
 
 
 @pytest.fixture(params=["sf0.01", "odd"])
@@ -55,14 +55,14 @@ def test_feed_frames_split_into_topic_and_quarantine(spark, sample):
 
 
 def test_create_changes_table_declares_columns(spark, sf001):
-    rows = changes.create_changes_table(spark, sf001).orderBy("position").collect()
+    spark.sql("DROP TABLE IF EXISTS wikipedia.changes")
+    rows = stored.create_changes_table(spark, sf001).orderBy("position").collect()
     assert [(r["position"], r["column_name"], r["data_type"], r["is_key"]) for r in rows] == [
         (1, "id", "STRING", True), (2, "timestamp", "TIMESTAMP", False), (3, "user", "STRING", False),
         (4, "server_name", "STRING", False), (5, "bot", "STRING", False), (6, "title", "STRING", False)]
-    again = changes.create_changes_table(spark, sf001).count()
+    again = stored.create_changes_table(spark, sf001).count()
     assert again == 6
-    stored = spark.table("wikipedia.changes").count()
-    assert stored == spark.read.parquet(os.path.join(sf001, "change_rows.parquet")).count()
+    assert spark.table("wikipedia.changes").count() == spark.read.parquet(os.path.join(sf001, "change_rows.parquet")).count()
 
 
 def member_lines(data_dir):

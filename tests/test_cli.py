@@ -22,10 +22,10 @@ def test_stream_job_runs_once_over_a_dump(spark, sf001, scratch):
     src = os.path.join(sf001, "change_log.parquet")
     assert main(["stream", "topic_to_table", src, f"{scratch}/table", f"{scratch}/chk",
                  "--rejects", f"{scratch}/rejects"]) == 0
-    from feedline.plans import changes
+    from feedline.plans import changes, stored
     from feedline.schemas import ARRIVAL
     from feedline.sinks import tables
 
     got = tables.read_latest(spark, f"{scratch}/table", "id", ARRIVAL).count()
-    assert got == changes.keyed_upsert_sink(spark, sf001).count()
+    assert got == stored.keyed_upsert_sink(spark, sf001).count()
     assert spark.read.parquet(f"{scratch}/rejects").count() == changes.reject_malformed(spark, sf001).count()

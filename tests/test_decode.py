@@ -2,6 +2,7 @@
 
 import json
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -50,7 +51,7 @@ CASES = [
     (BASE + ',"w":1', "not_object", None),
     (BASE + ",null", "not_object", None),
     ("7", "not_object", None),
-    (BASE[:-1] + ',"x":1,"x":2}', "not_object", None),
+    (BASE[:-1] + ',"x":1,"x":2}', None, None),
     (None, "null", None),
 ]
 
@@ -105,3 +106,12 @@ def test_bytes_that_are_not_utf8_do_not_decode(spark):
     value = bytearray(BASE.replace('"t"', '"t?"'), "ascii").replace(b"?", b"\xff")
     rows = spark.createDataFrame([(bytes(value),)], "value BINARY").select(F.col("value").cast("string").alias("text"))
     assert [r["reason"] for r in with_decoded(rows).collect()] == ["not_object"]
+
+
+@pytest.mark.parametrize("text, title", [
+    ('{"bot":false,"title":"t","user":"u","server_name":"s","x":1,"x":{"y":1,"y":2}}', "t"),
+    ('{"bot":false,"title":"t","user":"u","server_name":"s","title":"last"}', "last"),
+    ('{"bot":false,"title":"t","user":"u","server_name":"s","x":1,"x":2} {}', None)])
+def test_repeated_keys(spark, text, title):
+    row = with_decoded(spark.createDataFrame([(text,)], "text string")).first()
+    assert (row["valid"], row["title"]) == (title is not None, title)

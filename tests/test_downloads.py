@@ -4,6 +4,7 @@ import collections
 import datetime
 import gzip
 import io
+import os
 import random
 import zipfile
 
@@ -14,6 +15,8 @@ from feedline.operators import graph
 from feedline.operators.recommend import recommend_unrated
 from feedline.plans import downloads as D
 from feedline.schemas import FILES
+from feedline.session import source_dir, table_path
+from feedline.sinks.files import land_files
 
 NOW = datetime.datetime(2024, 2, 1, tzinfo=datetime.timezone.utc)
 
@@ -179,3 +182,21 @@ def test_heavy_raters_still_get_unrated_top_k(spark):
     per_user = collections.Counter(r["user_id"] for r in recs)
     assert all((r["user_id"], r["movie_id"]) not in rated for r in recs)
     assert all(n == 3 for n in per_user.values())
+
+
+def test_listed_files_land_under_their_names_once(spark, sf001, scratch):
+    data = files(spark, [("/l/a.txt", b"one"), ("/l/deep/er/b.zip", bytes(range(256)) * 9), ("/l/../../c", b""), ("/l/empty", None or b"")])
+    assert {(r.path, r.written) for r in land_files(data, scratch).collect()} == {(p, True) for p in ("/l/a.txt", "/l/deep/er/b.zip", "/l/../../c", "/l/empty")}
+    changed = files(spark, [("/l/a.txt", b"two"), ("/l/new", b"new")])
+    before = os.stat(f"{scratch}/l/a.txt").st_mtime_ns
+    assert {(r.path, r.written) for r in land_files(changed, f"file://{scratch}").collect()} == {("/l/a.txt", False), ("/l/new", True)}
+    found = {os.path.relpath(os.path.join(d, f), scratch): open(os.path.join(d, f), "rb").read() for d, _, names in os.walk(scratch) for f in names}
+    assert found == {"l/a.txt": b"one", "l/deep/er/b.zip": bytes(range(256)) * 9, "c": b"", "l/empty": b"", "l/new": b"new"}
+    assert os.stat(f"{scratch}/l/a.txt").st_mtime_ns == before
+
+    report = D.manifest_ingest(spark, sf001).collect()
+    home = f"{source_dir(spark, 'landing', table_path(sf001, 'download_files'))}/files".removeprefix("file:")
+    landed = {r.path: bytes(r.content) for r in spark.read.parquet(f"{sf001}/download_files.parquet").collect()}
+    for r in report:
+        assert os.path.exists(home + r.destination) == r.landed
+        assert not r.landed or open(home + r.destination, "rb").read() == landed[r.destination]

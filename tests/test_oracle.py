@@ -5,21 +5,24 @@ import os
 import pytest
 
 from oracle import assert_same
-from feedline.plans import changes, changes_sql, downloads, downloads_sql, streams, streams_sql
+from feedline.plans import changes, changes_sql, downloads, downloads_sql, stored, streams, streams_sql
 
 BATCH = [(changes, changes_sql, n) for n in [
     "decode_changes", "reject_malformed", "filter_has_timestamp", "filter_storable", "rekey_by_server",
     "project_table_row", "project_kv_record", "topic_inspect", "distinct_user_sets", "distinct_user_counts",
     "hopping_distinct_users", "tumbling_distinct_users", "window_changelog", "tick_intervals",
-    "keyed_upsert_sink", "ttl_upsert_sink", "ttl_live_counts", "table_select", "merge_into_table",
+    "ttl_live_counts", "table_select",
     "reject_rates", "bot_share", "server_user_churn", "session_lengths", "busiest_titles", "edit_bursts"]]
 STREAMED = [(streams, changes_sql, n) for n in [
-    "change_statistics", "interval_report", "topic_to_table", "topic_to_ttl_table"]]
-OTHER = [(streams, streams_sql, n) for n in ["topic_scan", "event_feed_ingest", "multiply_numbers", "number_rejects"]]
+    "change_statistics", "interval_report"]]
+STORED = [(stored, changes_sql, n) for n in [
+    "keyed_upsert_sink", "ttl_upsert_sink", "merge_into_table", "topic_to_table", "topic_to_ttl_table", "compact_expiring_table",
+    "changes_table_history"]]
+OTHER = [(streams, streams_sql, n) for n in ["topic_scan", "event_feed_ingest", "multiply_numbers", "number_rejects", "deduplicate_topic"]]
 OTHER += [(downloads, downloads_sql, n) for n in ["incremental_ingest", "manifest_ingest"]]
 
 
-@pytest.mark.parametrize("module,sql,name", BATCH + STREAMED + OTHER, ids=lambda x: x if isinstance(x, str) else "")
+@pytest.mark.parametrize("module,sql,name", BATCH + STREAMED + STORED + OTHER, ids=lambda x: x if isinstance(x, str) else "")
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, data_root, module, sql, name, folder):
     data_dir = os.path.join(data_root, folder)
@@ -29,8 +32,8 @@ def test_matches_reference_sql(spark, data_root, module, sql, name, folder):
 
 ZONED = [(changes, changes_sql, n) for n in [
     "hopping_distinct_users", "tumbling_distinct_users", "tick_intervals", "ttl_live_counts", "reject_rates",
-    "server_user_churn", "session_lengths", "busiest_titles", "edit_bursts"]] + [(streams, changes_sql, n) for n in ["change_statistics", "interval_report",
-                                                                  "topic_to_ttl_table"]]
+    "server_user_churn", "session_lengths", "busiest_titles", "edit_bursts"]] + [(streams, changes_sql, n) for n in ["change_statistics", "interval_report"]] + [
+    (stored, changes_sql, n) for n in ["topic_to_ttl_table", "compact_expiring_table"]]
 
 
 @pytest.mark.parametrize("module,sql,name", ZONED, ids=lambda x: x if isinstance(x, str) else "")

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from feedline.plans import changes, downloads, streams
+from feedline.plans import changes, downloads, stored, streams
 from feedline.sources.archives import zip_lines
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonUDF", "FlatMapGroupsInPandas")
@@ -15,13 +15,19 @@ def plan_of(df):
 
 
 @pytest.mark.parametrize("name", ["decode_changes", "reject_malformed", "hopping_distinct_users",
-                                  "tumbling_distinct_users", "window_changelog", "keyed_upsert_sink",
-                                  "ttl_live_counts", "distinct_user_sets", "merge_into_table"])
+                                  "tumbling_distinct_users", "window_changelog", "ttl_live_counts",
+                                  "distinct_user_sets"])
 def test_change_queries_run_without_python(spark, sf001, name):
     plan = plan_of(getattr(changes, name)(spark, sf001))
     assert not any(node in plan for node in PYTHON_NODES), name
 
 
+@pytest.mark.parametrize("name", ["keyed_upsert_sink", "merge_into_table", "compact_expiring_table"])
+def test_stored_tables_are_read_without_python(spark, sf001, name):
+    plan = plan_of(getattr(stored, name)(spark, sf001))
+    assert not any(node in plan for node in PYTHON_NODES), name
+
+
 @pytest.mark.parametrize("name", ["feed_rejects", "number_rejects", "event_feed_ingest"])
 def test_feed_and_number_queries_run_without_python(spark, sf001, name):
     plan = plan_of(getattr(streams, name)(spark, sf001))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from feedline.plans import downloads, streams
+from feedline.plans import downloads, stored, streams
 from feedline.session import job_dir, shared_dir, source_dir
 
 
@@ -19,7 +19,7 @@ def files_under(spark, path):
 
 @pytest.mark.parametrize("job, query", [
     ("archives", downloads.zip_archive_scan), ("weather_by_year", downloads.weather_by_year),
-    ("topic_to_table", streams.topic_to_table), ("interval_report", streams.interval_report)])
+    ("topic_to_table", stored.topic_to_table), ("interval_report", streams.interval_report)])
 def test_second_call_lands_nothing_new(spark, sf001, job, query):
     first = sorted(map(str, query(spark, sf001).collect()))
     home = f"{shared_dir(spark)}/feedline/{job}"
@@ -42,7 +42,7 @@ def test_added_files_keep_the_folder_and_changed_ones_do_not(spark, scratch):
     assert job_dir(spark, "job", source) != home
 
 
-@pytest.mark.parametrize("query", [streams.topic_to_table, streams.change_statistics, streams.late_data_window, streams.interval_report,
+@pytest.mark.parametrize("query", [stored.topic_to_table, streams.change_statistics, streams.late_data_window, streams.interval_report,
                                    streams.topic_scan])
 def test_a_grown_topic_is_read_on(spark, sf001, scratch, query):
     rows = spark.read.parquet(f"{sf001}/change_log.parquet")

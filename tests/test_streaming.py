@@ -141,3 +141,30 @@ def test_decoded_table_equals_batch_decode(spark, sf001, scratch):
     assert sorted(got.select(*want.columns).collect()) == sorted(want.collect())
     rejected = spark.read.parquet(f"{scratch}/rejects").drop("batch_id")
     assert sorted(rejected.collect()) == sorted(batch.reject_malformed(spark, sf001).select(*rejected.columns).collect())
+
+
+def test_no_copy_passes_after_a_restart_or_a_replay(spark, scratch):
+    # Records made up for the test; the last ones come two days late.
+    first = [("a", "1", 0, 0, at(0)), ("a", "1", 1, 7, at(0)), (None, "1", 0, 1, at(0)), ("a", None, 0, 2, at(0)), ("a", "1", 0, 3, at(1))]
+    second = [("a", "1", 0, 4, at(0)), ("a", "1 ", 0, 5, at(0)), ("z", "9", 0, 6, at(5, day=3))]
+    third = [("a", "1", 0, 8, at(0)), ("late", "new", 0, 9, at(0)), (None, "1", 0, 10, at(0)), ("", "1", 0, 11, at(0))]
+    published, failures = {}, [1]
+
+    def publish(rows, batch_id):
+        published[batch_id] = [
+            (*(None if x is None else bytes(x).decode() for x in (r.key, r.value)), r.record_ts) for r in rows.collect()]
+        if batch_id == 1 and failures:  # the batch is read again after this
+            failures.pop()
+            raise OSError("sink unavailable")
+
+    def go():
+        jobs.run(jobs.deduplicate_topic(spark, f"{scratch}/t", "", f"{scratch}/seen", f"{scratch}/c", writer=publish, recursiveFileLookup="true"))
+
+    for n, rows in enumerate((first, second, third)):
+        envelope(spark, rows).coalesce(1).write.parquet(f"{scratch}/t/{n}")
+        if n == 1:
+            with pytest.raises(Exception):
+                go()
+        go()
+    got = sorted(((k, v, t.timestamp()) for rows in published.values() for k, v, t in rows), key=str)
+    assert got == sorted({(k, v, t.timestamp()) for k, v, _, _, t in first + second + third}, key=str)
