@@ -5,10 +5,10 @@ value) pairs. Values found once cannot collide and are skipped; a class with few
 has no partner. Two classes that agree in ``MATCHES`` coordinates must share one of their rarest values, so only that
 prefix of each list, rarest first, is posted for the join.
 
-A posting list is not expanded into all pairs. First each member meets its list's leader, the member whose values are the most
-common. Most members of a large group are linked that way. Then only members in different components meet: in small
-components each pair once, and a large component in blocks, where one link to it is enough. Pairs whose signatures agree in
-fewer than ``MATCHES`` coordinates are dropped at once; all others are confirmed on the full sets.
+First each member of a posting list meets the list's leader, the member whose values are the most common. Then only members in
+different components meet, by their signatures: in small components each pair once, and a large component in blocks, where
+one link to it is enough. Pairs whose signatures agree in fewer than ``MATCHES`` coordinates are dropped at once. The others are
+confirmed on full sets, the best pairs of each component first, until no pair between different components is left.
 
 At similarity 0.8 a pair agrees in 51 of 64 coordinates on average, and in fewer than 38 about once in 30,000
 times; nothing else is left out.
@@ -22,7 +22,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedline.llm.scratch import Scratch
@@ -33,6 +33,7 @@ from feedline.session import table_path
 COORDINATES = 64
 MATCHES = 38
 BLOCK = 500
+TRIED = 4
 
 
 def _signed(documents: DataFrame, width: int) -> DataFrame:
@@ -77,20 +78,40 @@ def _similar(common: Column, n_a: Column, n_b: Column, percent: int) -> Column:
     return 100 * common >= percent * (n_a + n_b - common)
 
 
-def _agree(a: str, b: str) -> Column:
-    """Whether two signatures agree in at least ``MATCHES`` coordinates."""
+def _linked(pairs: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (a, b, n_a, n_b, common) that are similar."""
+    return pairs.filter(_similar(F.col("common"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
+
+
+def _matches(a: str, b: str) -> Column:
+    """In how many coordinates two signatures agree."""
     equal = F.zip_with(a, b, lambda x, y: (x == y).cast("int"))
-    return F.aggregate(equal, F.lit(0), lambda found, one: found + one) >= MATCHES
+    return F.aggregate(equal, F.lit(0), lambda found, one: found + one)
 
 
 def _retained(pairs: DataFrame, posted: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) whose signatures agree often enough."""
     return (pairs.join(posted.select(F.col("node").alias("a"), F.col("signature").alias("sign_a")).hint("merge"), "a")
             .join(posted.select(F.col("node").alias("b"), F.col("signature").alias("sign_b")).hint("merge"), "b")
-            .filter(_agree("sign_a", "sign_b")).drop("sign_a", "sign_b"))
+            .filter(_matches("sign_a", "sign_b") >= MATCHES).drop("sign_a", "sign_b"))
+
+
+def _best_matches(asking: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+    """For every asking node the ``TRIED`` members whose signatures agree most, and whether there are others that agree enough."""
+    pairs = []
+    if len(asking) and len(members):
+        signatures, names, sizes = np.stack(members["signature"].to_numpy()), members["node"].to_numpy(), members["n"].to_numpy()
+        for node, n, signature in zip(asking["node"], asking["n"], asking["signature"]):
+            matches = (signatures == signature).sum(axis=1)
+            order = np.argsort(-matches, kind="stable")[:int((matches >= MATCHES).sum())]
+            pairs += [(names[i], node, sizes[i], n, len(order) > TRIED) for i in order[:TRIED]]
+    return pd.DataFrame(pairs, columns=["a", "b", "n_a", "n_b", "others"]).astype(
+        {"a": "int64", "b": "int64", "n_a": "int64", "n_b": "int64", "others": "bool"})
 
 
 def _first_links(percent: int):
+    """For every asking node the first member found that is similar by the full sets, best signatures first."""
+
     def meet(asking: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
         links = []
         if len(asking) and len(members):
@@ -107,30 +128,69 @@ def _first_links(percent: int):
     return meet
 
 
-def _links_to_large(open_: DataFrame, components: DataFrame, sizes: DataFrame, posted: DataFrame, sets: DataFrame,
-                    percent: int) -> DataFrame:
-    """Links of members of open lists to other, large components in the same list: one for each member and block it reaches.
+def _in_blocks(wanted: DataFrame, components: DataFrame, facts: DataFrame, block: int, meet, schema: str) -> DataFrame:
+    """Let the nodes that ask (node, large) meet all members of the large components they ask about.
 
-    Both the members of a large component and those that ask about it are dealt into blocks of about ``BLOCK`` sets, and
-    every two blocks meet in a task of their own, so one giant component is spread like many small ones. Inside, signatures
-    are compared first and full sets only where these agree. Of two large components the members of the smaller one ask.
+    Both sides are dealt into blocks of about ``block`` rows, and every two blocks meet in a task of their own, so one giant
+    component is spread like many small ones.
     """
-    wanted = (open_.select("value", "node", "component", "size").alias("a").join(
-        open_.filter(F.col("size") > BLOCK).select("value", "component", "size").distinct().alias("b"), "value")
-        .filter(F.struct("a.size", "a.component") < F.struct("b.size", "b.component"))
-        .select("a.node", F.col("b.component").alias("large"), F.col("b.size").alias("size")).distinct())
-    asked = wanted.groupBy("large", "size").agg(F.count(F.lit(1)).alias("asking"))
-    blocks = lambda rows: F.ceil(F.col(rows) / BLOCK)
+    sizes = components.groupBy(F.col("component").alias("large")).agg(F.count(F.lit(1)).alias("size"))
+    asked = wanted.groupBy("large").agg(F.count(F.lit(1)).alias("asking")).join(sizes, "large")
+    blocks = lambda rows: F.ceil(F.col(rows) / block)
     every = lambda rows: F.explode(F.sequence(F.lit(0).cast("long"), blocks(rows) - 1))
     own = lambda rows: F.pmod(F.xxhash64("node"), blocks(rows))
-    compared = sets.join(posted.select("node", "signature").hint("merge"), "node")
-    asking = wanted.join(asked.drop("size"), "large").join(compared.hint("merge"), "node").select(
-        "large", own("asking").alias("left"), every("size").alias("right"), "node", "signature", "shingles")
-    members = components.withColumnRenamed("component", "large").join(asked, "large").join(compared.hint("merge"), "node").select(
+    columns = [c for c in facts.columns if c != "node"]
+    asking = wanted.join(asked, "large").join(facts.hint("merge"), "node").select(
+        "large", own("asking").alias("left"), every("size").alias("right"), "node", *columns)
+    members = components.withColumnRenamed("component", "large").join(asked, "large").join(facts.hint("merge"), "node").select(
         "large", every("asking").alias("left"), own("size").alias("right"),
-        *(F.col(name).alias(name) for name in ("node", "signature", "shingles")))  # columns apart from those of ``asking``
+        *(F.col(name).alias(name) for name in ("node", *columns)))  # columns apart from those of ``asking``
     keys = ["large", "left", "right"]
-    return asking.groupBy(*keys).cogroup(members.groupBy(*keys)).applyInPandas(_first_links(percent), "a long, b long")
+    return asking.groupBy(*keys).cogroup(members.groupBy(*keys)).applyInPandas(meet, schema)
+
+
+def _links_to_large(open_: DataFrame, components: DataFrame, posted: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Links of members of open lists to other, large components in the same list.
+
+    One link to a component is enough. So signatures alone meet first, and full sets are compared for the few best matches of each
+    node. Only where none of these is similar and there are others, full sets meet in blocks. Of two large components the
+    members of the smaller one ask.
+    """
+    wanted = scratch.land(open_.select("value", "node", "component", "size").alias("a").join(
+        open_.filter(F.col("size") > BLOCK).select("value", "component", "size").distinct().alias("b"), "value")
+        .filter(F.struct("a.size", "a.component") < F.struct("b.size", "b.component"))
+        .select("a.node", F.col("b.component").alias("large")).distinct())
+    best = scratch.land(_in_blocks(wanted, components, posted.select("node", "n", "signature"), 8 * BLOCK, _best_matches,
+                                   "a long, b long, n_a long, n_b long, others boolean"))
+    links = scratch.land(_linked(_overlaps(best.drop("others"), sets), percent))
+    reached = lambda pairs: pairs.join(components.withColumnRenamed("node", "a").hint("merge"), "a").select(
+        F.col("b").alias("node"), F.col("component").alias("large")).distinct()
+    left = scratch.land(reached(best.filter("others")).join(reached(links), ["node", "large"], "left_anti"))
+    facts = sets.join(posted.select("node", "signature").hint("merge"), "node")
+    return links.union(_in_blocks(left, components, facts, BLOCK, _first_links(percent), "a long, b long"))
+
+
+def _joined(pairs: DataFrame, found: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Components of the links found and of all similar pairs among ``pairs`` (a, b, n_a, n_b, matches).
+
+    In every round each component compares full sets for its best pairs with other components, four times as many as in
+    the round before. What these join needs no further comparison, so a group of many similar texts costs about one for each.
+    """
+    tried, components = 1, scratch.land(connected_components(found))
+    while True:
+        of = lambda node: components.select(F.col("node").alias(node), F.col("component").alias(f"{node}_in")).hint("merge")
+        pairs = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").withColumns(
+            {"a_in": F.coalesce("a_in", "a"), "b_in": F.coalesce("b_in", "b")}).filter("a_in != b_in")
+        pairs = scratch.land(pairs)
+        if pairs.isEmpty():
+            return components
+        best = Window.partitionBy("component").orderBy(F.desc("matches"), "a", "b")
+        chosen = pairs.select("a", "b", "n_a", "n_b", "matches", F.explode(F.array("a_in", "b_in")).alias("component")).withColumn(
+            "place", F.row_number().over(best)).filter(F.col("place") <= tried).select("a", "b", "n_a", "n_b").distinct()
+        chosen = scratch.land(chosen)
+        found = found.union(scratch.land(_linked(_overlaps(chosen, sets), percent)))
+        pairs = pairs.drop("a_in", "b_in").join(chosen.select("a", "b").hint("merge"), ["a", "b"], "left_anti")
+        tried, components = 4 * tried, scratch.land(connected_components(found))
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -160,11 +220,12 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     leaders = members.groupBy("value").agg(F.max_by(F.struct("node", "n"), F.struct("common_values", "node")).alias("leader"),
                                            F.count(F.lit(1)).alias("size")).filter("size > 1")
     leaders = scratch.land(leaders.select("value", F.col("leader.node").alias("leader"), F.col("leader.n").alias("leader_n")))
-    met = members.join(leaders, "value").filter("node != leader").select(
-        F.col("leader").alias("a"), F.col("node").alias("b"), F.col("leader_n").alias("n_a"), F.col("n").alias("n_b")).distinct()
-    met = scratch.land(_overlaps(_retained(met, posted), sets))
-    linked = lambda pairs: pairs.filter(_similar(F.col("common"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
-    found = scratch.land(linked(met))
+    # Of the leaders that a member meets, the one it shares most lists with is compared; lists left open by that come next.
+    met = (members.join(leaders, "value").filter("node != leader").groupBy("node", "leader").agg(
+        F.count(F.lit(1)).alias("lists"), F.first("n").alias("n"), F.first("leader_n").alias("leader_n"))
+        .groupBy("node").agg(F.max(F.struct("lists", "leader", "leader_n", "n")).alias("best")))
+    met = met.select(F.col("best.leader").alias("a"), F.col("node").alias("b"), F.col("best.leader_n").alias("n_a"), F.col("best.n").alias("n_b"))
+    found = scratch.land(_linked(_overlaps(scratch.land(_retained(met, posted)), sets), percent))
     components = scratch.land(connected_components(found))
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
 
@@ -182,11 +243,13 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
                   & _similar(F.least("a.n", "b.n"), F.col("a.n"), F.col("b.n"), percent)
                   # A pair that shares several lists meets in one of them.
                   & (F.array_min(F.array_intersect("a.prefix", "b.prefix")) == F.col("a.value"))
-                  & _agree("a.signature", "b.signature"))
-    rest = rest.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("a.n").alias("n_a"), F.col("b.n").alias("n_b"))
+                  & (_matches("a.signature", "b.signature") >= MATCHES))
+    rest = rest.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("a.n").alias("n_a"), F.col("b.n").alias("n_b"),
+                       _matches("a.signature", "b.signature").alias("matches"))
     rest = scratch.land(rest)
-    more = linked(_overlaps(rest, sets)).union(_links_to_large(members, components, sizes, posted, sets, percent))
-    components = scratch.land(connected_components(found.union(scratch.land(more))))
+    found = found.union(scratch.land(_links_to_large(members, components, posted, sets, percent, scratch)))
+    components = _joined(rest, found, sets, percent, scratch)
+    scratch.drop(sets, members, posted)
     named = classes.join(components, "node", "left").select("name1", "name2", F.coalesce("component", "node").alias("component"))
     return signed.drop("signature").join(named, ["name1", "name2"], "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"))

@@ -13,6 +13,9 @@ from feedline.llm.words import WORD
 from feedline.session import run_dir, ship_package
 
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Scratch:
     """The tables of one run of one job. What is not dropped earlier goes when the driver's JVM ends."""
 
@@ -35,9 +38,13 @@ class Scratch:
         return f"{self._root}/{self._made}"
 
     def land(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` now and return it as read from its files."""
-        path = self.folder()
-        df.write.parquet(path)
+        """Write ``df`` now and return it as read from its files. What was shuffled for it is deleted at once."""
+        path, before = self.folder(), self._spark.conf.get(_CLEANUP)
+        self._spark.conf.set(_CLEANUP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self._spark.conf.set(_CLEANUP, before)
         table = self._spark.read.schema(df.schema).parquet(path)
         self._tables[id(table)] = (table, path)
         return table
