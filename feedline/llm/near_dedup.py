@@ -7,8 +7,8 @@ prefix of each list, rarest first, is posted for the join.
 
 First each member of a posting list meets the list's leader, the member whose values are the most common. Then only members in
 different components meet, by their signatures: in small components each pair once, and a large component in blocks, where
-one link to it is enough. Pairs whose signatures agree in fewer than ``MATCHES`` coordinates are dropped at once. The others are
-confirmed on full sets, the best pairs of each component first, until no pair between different components is left.
+one link to it is enough. Pairs whose signatures agree in fewer than ``MATCHES`` coordinates are dropped at once; all others are
+confirmed on the full sets.
 
 At similarity 0.8 a pair agrees in 51 of 64 coordinates on average, and in fewer than 38 about once in 30,000
 times; nothing else is left out.
@@ -22,7 +22,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.llm.scratch import Scratch
@@ -33,7 +33,7 @@ from feedline.session import table_path
 COORDINATES = 64
 MATCHES = 38
 BLOCK = 500
-TRIED = 4
+TRIED = 64
 
 
 def _signed(documents: DataFrame, width: int) -> DataFrame:
@@ -170,29 +170,6 @@ def _links_to_large(open_: DataFrame, components: DataFrame, posted: DataFrame,
     return links.union(_in_blocks(left, components, facts, BLOCK, _first_links(percent), "a long, b long"))
 
 
-def _joined(pairs: DataFrame, found: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """Components of the links found and of all similar pairs among ``pairs`` (a, b, n_a, n_b, matches).
-
-    In every round each component compares full sets for its best pairs with other components, four times as many as in
-    the round before. What these join needs no further comparison, so a group of many similar texts costs about one for each.
-    """
-    tried, components = 1, scratch.land(connected_components(found))
-    while True:
-        of = lambda node: components.select(F.col("node").alias(node), F.col("component").alias(f"{node}_in")).hint("merge")
-        pairs = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").withColumns(
-            {"a_in": F.coalesce("a_in", "a"), "b_in": F.coalesce("b_in", "b")}).filter("a_in != b_in")
-        pairs = scratch.land(pairs)
-        if pairs.isEmpty():
-            return components
-        best = Window.partitionBy("component").orderBy(F.desc("matches"), "a", "b")
-        chosen = pairs.select("a", "b", "n_a", "n_b", "matches", F.explode(F.array("a_in", "b_in")).alias("component")).withColumn(
-            "place", F.row_number().over(best)).filter(F.col("place") <= tried).select("a", "b", "n_a", "n_b").distinct()
-        chosen = scratch.land(chosen)
-        found = found.union(scratch.land(_linked(_overlaps(chosen, sets), percent)))
-        pairs = pairs.drop("a_in", "b_in").join(chosen.select("a", "b").hint("merge"), ["a", "b"], "left_anti")
-        tried, components = 4 * tried, scratch.land(connected_components(found))
-
-
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row per document (doc_id, text): ``n_shingles`` and ``component_id``, the smallest doc_id that links of at least
     ``percent`` similarity on shingles of ``width`` words lead to."""
@@ -220,11 +197,8 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     leaders = members.groupBy("value").agg(F.max_by(F.struct("node", "n"), F.struct("common_values", "node")).alias("leader"),
                                            F.count(F.lit(1)).alias("size")).filter("size > 1")
     leaders = scratch.land(leaders.select("value", F.col("leader.node").alias("leader"), F.col("leader.n").alias("leader_n")))
-    # Of the leaders that a member meets, the one it shares most lists with is compared; lists left open by that come next.
-    met = (members.join(leaders, "value").filter("node != leader").groupBy("node", "leader").agg(
-        F.count(F.lit(1)).alias("lists"), F.first("n").alias("n"), F.first("leader_n").alias("leader_n"))
-        .groupBy("node").agg(F.max(F.struct("lists", "leader", "leader_n", "n")).alias("best")))
-    met = met.select(F.col("best.leader").alias("a"), F.col("node").alias("b"), F.col("best.leader_n").alias("n_a"), F.col("best.n").alias("n_b"))
+    met = members.join(leaders, "value").filter("node != leader").select(
+        F.col("leader").alias("a"), F.col("node").alias("b"), F.col("leader_n").alias("n_a"), F.col("n").alias("n_b")).distinct()
     found = scratch.land(_linked(_overlaps(scratch.land(_retained(met, posted)), sets), percent))
     components = scratch.land(connected_components(found))
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
@@ -244,12 +218,12 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
                   # A pair that shares several lists meets in one of them.
                   & (F.array_min(F.array_intersect("a.prefix", "b.prefix")) == F.col("a.value"))
                   & (_matches("a.signature", "b.signature") >= MATCHES))
-    rest = rest.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("a.n").alias("n_a"), F.col("b.n").alias("n_b"),
-                       _matches("a.signature", "b.signature").alias("matches"))
+    rest = rest.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("a.n").alias("n_a"), F.col("b.n").alias("n_b"))
     rest = scratch.land(rest)
-    found = found.union(scratch.land(_links_to_large(members, components, posted, sets, percent, scratch)))
-    components = _joined(rest, found, sets, percent, scratch)
-    scratch.drop(sets, members, posted)
+    more = scratch.land(_links_to_large(members, components, posted, sets, percent, scratch))
+    more = more.union(scratch.land(_linked(_overlaps(rest, sets), percent)))
+    scratch.drop(sets, members, posted, rest)
+    components = scratch.land(connected_components(found.union(more)))
     named = classes.join(components, "node", "left").select("name1", "name2", F.coalesce("component", "node").alias("component"))
     return signed.drop("signature").join(named, ["name1", "name2"], "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"))
