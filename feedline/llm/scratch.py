@@ -6,6 +6,9 @@ recomputing all earlier steps, and Spark plans the next join from real sizes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from feedline.llm.words import WORD
 from feedline.session import run_dir, ship_package
 
 
+_GATHERED: list[list[Scratch]] = []
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -27,6 +31,8 @@ class Scratch:
         self._tables: dict[int, tuple[DataFrame, str]] = {}
         self._fs, root = self._resolve(self._root)
         self._fs.deleteOnExit(root)
+        for made in _GATHERED:
+            made.append(self)
 
     def _resolve(self, path: str):
         path = self._spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -56,6 +62,23 @@ class Scratch:
             self._fs.delete(self._resolve(path)[1], True)
 
 
+    def close(self) -> None:
+        """Delete everything that this object wrote."""
+        self._tables.clear()
+        self._fs.delete(self._resolve(self._root)[1], True)
+
+
+@contextmanager
+def gathered() -> Iterator[list[Scratch]]:
+    """Collects what is made inside, so that the caller can close it once nothing reads its tables any more."""
+    made: list[Scratch] = []
+    _GATHERED.append(made)
+    try:
+        yield made
+    finally:
+        _GATHERED.remove(made)
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text as a long; null has none."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
