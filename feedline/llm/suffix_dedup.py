@@ -1,6 +1,6 @@
-"""Remove long passages that occur earlier in the corpus, by ordering suffixes in induced steps from coarse to fine.
+"""Remove long passages that occur earlier in the corpus, by comparing hashes of strings in steps from coarse to fine.
 
-All suffixes of all texts are too many to sort at once. Of every 100-byte string, its sample is the leftmost of its
+All suffixes of all texts are too many to sort at once, so none is but where strings stay open to the end. Of every 100-byte string, its sample is the leftmost of its
 28-byte strings with the smallest hash; equal strings have equal samples at equal places. Neighbouring strings with the
 same sample form a run, so a few runs stand for hundreds of suffixes:
 
@@ -10,7 +10,7 @@ same sample form a run, so a few runs stand for hundreds of suffixes:
    strings at fixed distances from the sample, and steps 1 and 2 are taken again with what all strings of a block have in common.
 4. Only the suffixes of blocks that are still open are ordered one by one, as tuples (string, document, place).
 
-Each step induces the order of the next. Spark's external sort-merge shuffles carry the tuples and spill to disk, so no
+Each step leaves less for the next. Spark's external sort-merge shuffles carry the tuples and spill to disk, so no
 shard has to fit into memory. Samples, runs and strings are reduced before they are shuffled, so a passage
 in a third of all documents is one row per task; what goes back to a document are its own runs and first places.
 
