@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.llm.scratch import Scratch, hash_bits
-from feedline.llm.tokens import encoder, vocabulary
+from feedline.llm.tokens import PORTION, encoder, vocabulary
+from feedline.llm.words import portions
 from feedline.session import ship_package, table_path
 
 LENGTH = 4096
@@ -38,10 +39,11 @@ def token_pieces(documents: DataFrame, vocabulary_text: str, end_id: int, length
     """One row per piece of at most ``length`` ids: its place in its document, its length and its ids' checksum."""
 
     def cut(batches):
-        for batch in batches:
+        for batch in portions(batches, most=PORTION):
             rows = []
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder(vocabulary_text).encode(batch.column(1).to_pylist())):
-                ids += end_id.to_bytes(4, "little")
+            all_ids, starts = encoder(vocabulary_text).encode(batch.column(1))
+            for doc_id, start, end in zip(batch.column(0).to_pylist(), starts, starts[1:]):
+                ids = all_ids[start:end].tobytes() + end_id.to_bytes(4, "little")
                 for piece, at in enumerate(range(0, len(ids), 4 * length)):
                     part = ids[at:at + 4 * length]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))

@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedline.llm.scratch import Scratch
-from feedline.llm.tokens import encoder, vocabulary
+from feedline.llm.tokens import PORTION, encoder, vocabulary
+from feedline.llm.words import portions
 from feedline.session import ship_package, table_path
 
 LANES = 2048
@@ -123,9 +124,10 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary_text: str, e
             return _row(_RAW, [part, number, np.array([d or 0 for d, _ in held], "<i8").tobytes(),
                                np.array([len(ids) // 4 for _, ids in held], "<i8").tobytes(), ids.T.tobytes()])
 
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                held.append((doc_id, encoder(vocabulary_text).encode([text.as_py()])[0] + end))
+        for batch in portions(batches, most=PORTION):
+            all_ids, starts = encoder(vocabulary_text).encode(batch.column(1))
+            for doc_id, first, last in zip(batch.column(0).to_pylist(), starts, starts[1:]):
+                held.append((doc_id, all_ids[first:last].tobytes() + end))
                 size += len(held[-1][1]) // 4
                 if size >= BLOCK_IDS:
                     yield block()

@@ -1,9 +1,12 @@
 """Token ids of whole texts with a vocabulary file of the tokenizers library.
 
-No pre-token of the supported vocabularies goes on past the start of a run of white space, so a text's ids are the
-ids of its chunks (a run of white space and the word after it) end to end. A special token's name in a text gives that
-token, as the library has it. Each Python worker
-encodes a chunk once and keeps its ids; frequent words then cost a dictionary lookup.
+No pre-token of the supported vocabularies goes on past the start of a run of white space, or from a letter or digit into a
+punctuation mark, so a text's ids are the ids of its chunks end to end. A special token's name in a text gives that
+token, as the library has it.
+
+Chunks are found on the Arrow buffers of a whole batch, and each distinct chunk is looked up once. Each Python worker keeps the ids
+of the chunks it met last. New plain words are joined and encoded together: each is one pre-token, so the library's
+word numbers tell their ids apart.
 """
 
 from __future__ import annotations
@@ -12,16 +15,43 @@ import os
 import re
 from array import array
 
-# White space as the vocabularies split it.
-SPACE = "\\t-\\r " + "".join(map(chr, (
-    0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
-CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-KEPT_CHUNKS = 400_000
+import numpy as np
+import pyarrow as pa
+
+from feedline.llm.words import text_bytes
+
+PORTION = 1 << 22  # bytes of text to encode at a time
+KEPT_CHUNKS = 250_000
 LONGEST_KEPT = 100
+JOINED = 1000
+PLAIN_WORD = re.compile(" [A-Za-zÀ-ÖØ-öø-ÿ]+")
+
+
+def _bytes_in(characters: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(characters))
+
+
+_SPACE = _bytes_in(b"\t\n\v\f\r ")
+_MARK = _bytes_in(b".,;:!?")  # none of them is part of a special token's name
+_ALPHANUMERIC = _bytes_in(bytes(b for b in range(128) if chr(b).isalnum()))
+
+
+def _chunk_starts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Where chunks start in the bytes of texts: at each text, each run of white space, and each mark after a letter or digit."""
+    space = _SPACE[data]
+    begins = np.zeros(len(data), bool)
+    begins[1:] = (space[1:] & ~space[:-1]) | (_MARK[data[1:]] & _ALPHANUMERIC[data[:-1]])
+    # The run may have begun with white space outside ASCII, which takes two bytes from C2 on or three from E1 to E3 on.
+    after = np.flatnonzero(begins)
+    after = after[data[after - 1] >= 0x80]
+    lead = data[np.maximum(after - 3, 0)]
+    begins[after[(data[after - 2] == 0xC2) | ((lead >= 0xE1) & (lead <= 0xE3))]] = False
+    begins[starts[:-1][starts[:-1] < len(data)]] = True
+    return np.flatnonzero(begins)
 
 
 class Encoder:
-    """Encodes texts to little-endian unsigned 32-bit ids. Holds the chunks of the last two generations."""
+    """Encodes texts to ids. Holds the chunks of the last two generations."""
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a worker on every core
@@ -35,28 +65,53 @@ class Encoder:
         return [array("I", e.ids).tobytes()
                 for e in self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text; null has none."""
-        out = []
-        for text in texts:
-            chunks = CHUNK.findall(text or "")
-            known = self._new
-            missing = set(chunks).difference(known)
-            if missing:
-                fresh = []
-                for c in missing:
-                    if c in self._old:
-                        known[c] = self._old[c]
-                    else:
-                        fresh.append(c)
-                known.update(zip(fresh, self._ids(fresh)))
-            out.append(b"".join(map(known.__getitem__, chunks)))
-            if len(known) > KEPT_CHUNKS:
-                self._old, self._new = known, {}
-            for c in missing:
-                if len(c) > LONGEST_KEPT:
-                    known.pop(c, None)
-        return out
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of plain words."""
+        found = self._tokenizer.encode("".join(words), add_special_tokens=False)
+        ids = array("I", found.ids).tobytes()
+        edges = [0, *(4 * np.flatnonzero(np.diff(found.word_ids)) + 4).tolist(), len(ids)]
+        if len(edges) != len(words) + 1:  # a vocabulary that cuts words in another way
+            return self._ids(words)
+        return [ids[a:b] for a, b in zip(edges, edges[1:])]
+
+    def _known(self, chunks: list[str]) -> list[bytes]:
+        """The ids of distinct chunks."""
+        known, old, words, others = self._new, self._old, [], []
+        for chunk in chunks:
+            if chunk not in known:
+                if chunk in old:
+                    known[chunk] = old[chunk]
+                else:
+                    (words if PLAIN_WORD.fullmatch(chunk) else others).append(chunk)
+        known.update(zip(others, self._ids(others)))
+        for at in range(0, len(words), JOINED):
+            part = words[at:at + JOINED]
+            known.update(zip(part, self._word_ids(part)))
+        ids = [known[chunk] for chunk in chunks]
+        for chunk in others:
+            if len(chunk) > LONGEST_KEPT:
+                del known[chunk]
+        if len(known) > KEPT_CHUNKS:
+            self._old, self._new = known, {}
+        return ids
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and where each text's ids start (one more entry: the end). Null has none."""
+        data, starts = text_bytes(texts)
+        if not len(data):
+            return np.zeros(0, np.uint32), np.zeros(len(starts), np.int64)
+        begins = _chunk_starts(data, starts)
+        edges = np.append(begins, len(data)).astype(np.int64)
+        chunks = pa.LargeStringArray.from_buffers(len(begins), pa.py_buffer(edges), pa.py_buffer(data)).dictionary_encode()
+        found = self._known(chunks.dictionary.to_pylist())
+        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        which = chunks.indices.to_numpy()
+        counts = lengths[which]
+        ends = np.cumsum(counts)
+        # From each id's place in the texts to its place among the ids of the distinct chunks.
+        shift = (np.cumsum(lengths) - lengths)[which] - (ends - counts)
+        ids = np.frombuffer(b"".join(found), np.uint32)[np.arange(ends[-1]) + np.repeat(shift, counts)]
+        return ids, np.append(0, ends)[np.searchsorted(begins, starts)]
 
 
 _ENCODERS: dict[int, Encoder] = {}

@@ -4,6 +4,7 @@ import itertools
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -26,13 +27,17 @@ def test_chunks_give_the_ids_of_the_whole_text(name, texts):
     tokenizer, own = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name)), encoder(vocabulary(name))
 
     @settings(max_examples=300, deadline=None)
-    @given(st.text(alphabet=st.one_of(st.characters(codec="utf-8"), st.sampled_from(" \n\t\r'st\u00a0\u2003\u0301\u0085Aé1!"))),
+    @given(st.text(alphabet=st.one_of(st.characters(codec="utf-8"), st.sampled_from(" \n\t\r'st\u00a0\u2003\u0301\u0085Aé1!.,"))),
            st.sampled_from(["", "<|endoftext|>", " <|startoftext|>\n", "a<|endoftext|>b", "<|endoftext|> "]), st.text(" ab'\n"))
     def same(text, special, more):
-        text += special + more
-        assert np.frombuffer(own.encode([text])[0], "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        batch = [text, None, text + special + more, more]
+        ids, starts = own.encode(pa.array(batch, pa.string()))
+        assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [
+            tokenizer.encode(t or "", add_special_tokens=False).ids for t in batch]
 
     same()
+    ids, starts = own.encode(pa.array(list(texts.values()), pa.string()))
+    assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [whole(name, t) for t in texts.values()]
 
 
 def test_files_round_trip(spark, documents, texts, nothing, scratch):
