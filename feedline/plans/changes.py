@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedline.functions.timefmt import report_line, window_label
-from feedline.operators import latest, records, windows
+from feedline.operators import lateness, latest, records, windows
 from feedline.schemas import ARRIVAL, KEYED_TABLE
 from feedline.session import table_path
 from feedline.sources.topics import inspect_lines, read_topic
@@ -240,3 +240,12 @@ def edit_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
                            & (F.col("records") > F.lit(BURST_FACTOR) * F.col("trailing_mean")))
     return bursts.select("server_name", F.timestamp_micros(F.col("m") * 60_000_000).alias("minute"),
                          F.col("records").cast("bigint"), F.col("trailing_mean").cast("double"))
+
+
+def record_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far records arrive behind record time, per partition of the change topic: the facts for choosing a lateness bound.
+
+    Every record counts, also null and malformed ones.
+    """
+    late = lateness.with_lateness(read_topic(spark, table_path(data_dir, "change_log")))
+    return lateness.lateness_summary(late, {"p99_us": 990, "p999_us": 999})

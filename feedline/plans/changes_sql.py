@@ -347,3 +347,13 @@ WITH {_CHANGES}, per_minute AS (
 SELECT server_name, to_timestamp(m * 60) AS minute, records, trailing_mean::DOUBLE AS trailing_mean
 FROM scored WHERE m >= first_m + 60 AND records > 3.0 * trailing_mean
 """
+
+RECORD_LATENESS_SQL = """
+WITH late AS (
+  SELECT partition, max(epoch_us("timestamp")) OVER (PARTITION BY partition ORDER BY "offset") - epoch_us("timestamp") AS late_us
+  FROM change_log
+)
+SELECT partition, count(*) AS records, count(*) FILTER (late_us > 0) AS late_records,
+       quantile_disc(late_us, 0.99) AS p99_us, quantile_disc(late_us, 0.999) AS p999_us, max(late_us) AS max_us
+FROM late GROUP BY partition
+"""

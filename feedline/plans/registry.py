@@ -18,7 +18,7 @@ QUERIES: dict[str, Query] = {
                    "distinct_user_sets", "distinct_user_counts", "hopping_distinct_users",
                    "approx_hopping_distinct_users", "tumbling_distinct_users", "window_changelog", "tick_intervals",
                    "ttl_live_counts", "table_select", "reject_rates", "bot_share", "server_user_churn", "session_lengths",
-                   "busiest_titles", "edit_bursts"]),
+                   "busiest_titles", "edit_bursts", "record_lateness"]),
         (streams, ["topic_scan", "deduplicate_topic", "event_feed_ingest", "feed_to_topic", "feed_rejects", "multiply_numbers",
                    "number_rejects", "keyed_number_source", "change_statistics", "late_data_window",
                    "interval_report"]),

@@ -12,7 +12,7 @@ BATCH = [(changes, changes_sql, n) for n in [
     "project_table_row", "project_kv_record", "topic_inspect", "distinct_user_sets", "distinct_user_counts",
     "hopping_distinct_users", "tumbling_distinct_users", "window_changelog", "tick_intervals",
     "ttl_live_counts", "table_select",
-    "reject_rates", "bot_share", "server_user_churn", "session_lengths", "busiest_titles", "edit_bursts"]]
+    "reject_rates", "bot_share", "server_user_churn", "session_lengths", "busiest_titles", "edit_bursts", "record_lateness"]]
 STREAMED = [(streams, changes_sql, n) for n in [
     "change_statistics", "interval_report"]]
 STORED = [(stored, changes_sql, n) for n in [
