@@ -9,6 +9,9 @@ one row per distinct member.
 
 from __future__ import annotations
 
+from datetime import timedelta
+from math import gcd
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,43 +57,56 @@ def running_distinct(df: DataFrame, key: str, member: str, ts: str, size: str, s
     One row per input row and window holding it: the number of distinct members
     among that window's rows up to and including this one in ``order``.
 
-    A member counts from its first arrival in the window. First arrivals come from
-    a partial aggregate (skew-safe), then a prefix sum over arrival order gives
-    each row its count. The prefix sum is split by time bucket so that a hot
-    (key, window) is spread over many tasks: per-bucket totals of first arrivals
-    (one small row per key, window and bucket) give each bucket its starting
-    offset, and only the rows of one bucket are sorted together.
+    ``order`` starts with ``ts``. Time is cut into slots of which every window is made up.
+    A member counts from its first arrival in the window, which is also its first in
+    a slot: it counts in those of the slot's windows that begin after the last slot
+    the member was seen in. So first arrivals come from a partial aggregate per slot
+    (skew-safe), and rows are sorted and moved once, not once per window.
+
+    A prefix sum over arrival order gives each row its count. It is split by time
+    bucket so that a hot (key, window) is spread over many tasks: per-bucket totals
+    of first arrivals give each bucket its starting offset per window, and only the
+    rows of one bucket are sorted together.
     """
-    arrival = F.struct(*[F.col(c) for c in order])
+    spark = df.sparkSession
+    length, step = (span // timedelta(microseconds=1) for span in spark.sql(f"SELECT INTERVAL {size}, INTERVAL {slide}").first())
+    slot = gcd(length, step)
+    time = F.unix_micros(F.col(ts))
     # The input feeds three branches; its narrow projection is materialised once in
     # the checkpoint folder so that upstream work (such as decoding) is not repeated.
-    shared_dir(df.sparkSession)
-    narrow = df.select(key, member, ts, *[c for c in order if c not in (key, member, ts)]).checkpoint(eager=True)
-    rows = (narrow.select("*", F.window(ts, size, slide).alias("w"))
-            .select("*", arrival.alias("_arrival"),
-                    F.floor(F.unix_micros(F.col(ts)) / (bucket_seconds * 1_000_000)).alias("_bucket")))
-    firsts = (rows.groupBy(key, "w", member)
-              .agg(F.min(F.struct("_arrival", "_bucket")).alias("_first"))
-              .select(key, "w", F.col("_first._arrival").alias("_arrival"), F.col("_first._bucket").alias("_bucket")))
+    shared_dir(spark)
+    narrow = (df.select(key, member, ts, *[c for c in order if c not in (key, member, ts)])
+              .filter(F.col(ts).isNotNull()).checkpoint(eager=True))
+    rows = narrow.select(key, member, F.struct(*order).alias("_arrival"), (time - F.pmod(time, F.lit(slot))).alias("_slot"),
+                         F.floor(time / (bucket_seconds * 1_000_000)).alias("_bucket"))
+    # Starts of the windows that hold a slot.
+    earliest = F.col("_slot") + slot - length
+    starts = F.sequence(earliest + F.pmod(-earliest, F.lit(step)), F.col("_slot") - F.pmod("_slot", F.lit(step)), F.lit(step))
+
+    firsts = (rows.groupBy(key, member, "_slot").agg(F.min(F.struct("_arrival", "_bucket")).alias("_first"))
+              .select(key, "_slot", "_first.*", F.lag("_slot").over(Window.partitionBy(key, member).orderBy("_slot")).alias("_seen")))
+    new_in = F.filter(starts, lambda start: F.col("_seen").isNull() | (start > F.col("_seen")))
     # Every occupied bucket needs an offset, including buckets where no member arrives first.
-    occupied = rows.select(key, "w", "_bucket").distinct().withColumn("_one", F.lit(0))
-    per_bucket = (firsts.select(key, "w", "_bucket", F.lit(1).alias("_one")).unionByName(occupied)
-                  .groupBy(key, "w", "_bucket").agg(F.sum("_one").alias("_n")))
-    before = Window.partitionBy(key, "w").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(key, "w", "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
-    events = (firsts.select(key, "w", "_bucket", "_arrival", F.lit(1).alias("_delta"), F.lit(0).alias("_query"))
-              .unionByName(rows.select(key, "w", "_bucket", "_arrival", F.lit(0).alias("_delta"),
-                                       F.lit(1).alias("_query")), allowMissingColumns=False))
-    within = (Window.partitionBy(key, "w", "_bucket").orderBy("_arrival", "_query")
+    place = [key, "_slot", "_bucket"]
+    occupied = rows.select(*place).distinct().select(*place, F.explode(starts).alias("_start"), F.lit(0).alias("_one"))
+    per_bucket = (firsts.select(*place, F.explode(new_in).alias("_start"), F.lit(1).alias("_one")).unionByName(occupied)
+                  .groupBy(*place, "_start").agg(F.sum("_one").alias("_n")))
+    before = Window.partitionBy(key, "_start").orderBy("_slot", "_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (per_bucket.select(*place, F.struct("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base")).alias("_offset"))
+               .groupBy(*place).agg(F.collect_list("_offset").alias("_offsets")))
+    # A first arrival adds one to its new windows; a row asks for the count of all its windows.
+    events = (firsts.select(*place, "_arrival", "_seen", F.lit(1).alias("_delta"))
+              .unionByName(rows.select(*place, "_arrival", F.lit(None).cast("long").alias("_seen"), F.lit(0).alias("_delta"))))
+    events = (events.join(offsets.hint("merge"), place).select("*", F.inline("_offsets"))
+              .filter(F.col("_seen").isNull() | (F.col("_start") > F.col("_seen"))))
+    within = (Window.partitionBy(*place, "_start").orderBy("_arrival", F.desc("_delta"))
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    counted = events.select(key, "w", "_bucket", "_arrival", "_query", F.sum("_delta").over(within).alias("_run"))
-    counted = counted.filter(F.col("_query") == 1)
-    joined = counted.join(offsets, [key, "w", "_bucket"], "inner")
-    return joined.select(
+    counted = events.select("*", F.sum("_delta").over(within).alias("_run")).filter(F.col("_delta") == 0)
+    return counted.select(
         *[F.col(f"_arrival.{c}").alias(c) for c in order if c not in (ts,)],
         key,
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-        (F.coalesce(F.col("_base"), F.lit(0)) + F.col("_run")).cast("bigint").alias("users"),
+        F.timestamp_micros("_start").alias("window_start"), F.timestamp_micros(F.col("_start") + length).alias("window_end"),
+        (F.col("_base") + F.col("_run")).cast("bigint").alias("users"),
     )
 
 

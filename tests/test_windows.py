@@ -76,6 +76,39 @@ def test_running_counts_match_brute_force(spark):
         assert want[(g["offset"], int(g["window_start"].timestamp()))] == g["users"]
 
 
+def _shuffled_rows(plan) -> int:
+    """Rows written to all shuffles of an executed plan."""
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(_shuffled_rows(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_running_counts_move_rows_once_not_once_per_window(spark):
+    changes = changes_of(spark, [(f"user {i}", "s", at(0, i % 3, 7)) for i in range(600)])
+    moved = []
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for windows_of_a_row, size in ((1, "1 minute"), (5, "5 minutes")):
+            got = windows.running_distinct(changes, "server_name", "user", "record_ts", size, "1 minute",
+                                           order=["record_ts", "partition", "offset"])
+            assert len(got.collect()) == windows_of_a_row * 600
+            moved.append(_shuffled_rows(got._jdf.queryExecution().executedPlan()))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert 600 < moved[1] < 1.5 * moved[0]
+
+
+def test_running_counts_of_windows_that_are_no_multiple_of_their_slide(spark):
+    times = [0, 20, 50, 70, 95, 130]
+    changes = changes_of(spark, [("ab"[i % 2], "s", at(0, t // 60, t % 60)) for i, t in enumerate(times)])
+    got = windows.running_distinct(changes, "server_name", "user", "record_ts", "90 seconds", "1 minute",
+                                   order=["record_ts", "partition", "offset"]).collect()
+    base = int(at(0).timestamp())
+    want = {(t, start): len({i % 2 for i, u in enumerate(times) if start <= u <= t})
+            for t in times for start in range(-60, 180, 60) if start <= t < start + 90}
+    assert {(times[r["offset"]], int(r["window_start"].timestamp()) - base): r["users"] for r in got} == want
+    assert all((r["window_end"] - r["window_start"]).seconds == 90 for r in got)
+
+
 def test_interval_grid_has_no_gaps(spark):
     df = spark.createDataFrame([(at(0, 0, 3),), (at(0, 1, 1),), (at(0, 0, 59),)], "ts TIMESTAMP")
     grid = windows.interval_grid(df, "ts", 10).orderBy("interval_start").collect()
