@@ -2,18 +2,23 @@
 
 Ids are meaningful only within one archive, so each archive gets its own model;
 the archives are a handful of file paths, the only thing listed on the driver.
-Scoring is ALS's blocked top-k per user; rated movies are removed from the
-candidates with an anti-join (see ``recommend_unrated`` for how the candidate
-list is sized so that the result stays exact).
+Users and movies are scored in blocks, and each block leaves out what its users
+have rated before it keeps their best movies. So a user has ``k`` candidates per
+block of movies, however many movies they rated.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedline.session import shared_dir
+from feedline.session import shared_dir, ship_package
+
+BLOCK_USERS = 1000
+BLOCK_MOVIES = 4000
 
 
 def fit_als(ratings: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.1, seed: int = 42):
@@ -26,48 +31,58 @@ def fit_als(ratings: DataFrame, rank: int = 10, max_iter: int = 10, reg: float =
     return als.fit(data)
 
 
-def _top_unrated(recs: DataFrame, rated: DataFrame, k: int) -> DataFrame:
-    flat = recs.select(F.col("user").cast("bigint").alias("user_id"), F.explode("recommendations").alias("r")).select(
-        "user_id", F.col("r.item").cast("bigint").alias("movie_id"), F.col("r.rating").cast("double").alias("score"))
-    unrated = flat.join(rated, ["user_id", "movie_id"], "left_anti")
+def _best_in_block(k: int):
+    """For every user of a block the ``k`` best-scored movies of a block that they have not rated."""
+
+    def score(users: pd.DataFrame, movies: pd.DataFrame) -> pd.DataFrame:
+        if users.empty or movies.empty:
+            return pd.DataFrame({"user_id": [], "movie_id": [], "score": []})
+        movies = movies.sort_values("id")  # equal scores stay in this order
+        ids = movies["id"].to_numpy()
+        worst_first = -(np.stack(users["features"].to_numpy()) @ np.stack(movies["features"].to_numpy()).T)
+        for row, rated in enumerate(users["rated"]):
+            if rated is not None:
+                worst_first[row, np.searchsorted(ids, rated)] = np.inf
+        best = np.argsort(worst_first, axis=1, kind="stable")[:, :k]
+        scores = -np.take_along_axis(worst_first, best, axis=1)
+        row, place = np.nonzero(scores > -np.inf)
+        return pd.DataFrame({"user_id": users["id"].to_numpy()[row], "movie_id": ids[best[row, place]], "score": scores[row, place]})
+
+    return score
+
+
+def _top_unrated(model, rated: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best-scored movies that each user of the model has not rated."""
+    ship_package(rated.sparkSession)
+    users, movies = model.userFactors, model.itemFactors
+    user_blocks, movie_blocks = -(-users.count() // BLOCK_USERS), -(-movies.count() // BLOCK_MOVIES)
+    block = lambda column, blocks: F.pmod(F.xxhash64(F.col(column).cast("int")), F.lit(blocks))
+    every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
+    known = (rated.groupBy(F.col("user_id").cast("int").alias("id"), block("movie_id", movie_blocks).alias("movie_block"))
+             .agg(F.collect_list(F.col("movie_id").cast("int")).alias("rated")))
+    asking = (users.select("id", "features", block("id", user_blocks).alias("user_block"), every(movie_blocks).alias("movie_block"))
+              .join(known, ["id", "movie_block"], "left"))
+    offered = movies.select("id", "features", block("id", movie_blocks).alias("movie_block"), every(user_blocks).alias("user_block"))
+    keys = ["user_block", "movie_block"]
+    scored = asking.groupBy(*keys).cogroup(offered.groupBy(*keys)).applyInPandas(
+        _best_in_block(k), "user_id long, movie_id long, score double")
     order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("movie_id"))
-    return unrated.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    return scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
 
 
 def recommend_unrated(ratings: DataFrame, k: int = 10, rank: int = 10, max_iter: int = 10,
-                      reg: float = 0.1, common_share: float = 0.95) -> DataFrame:
+                      reg: float = 0.1) -> DataFrame:
     """Per archive and user, the ``k`` best-scored movies the user has not rated.
 
     Returns archive, user_id, movie_id, score, rank (1 = best).
-
-    A user who rated r movies is sure to find k unrated ones among their top
-    k + r. One pass asks for k plus the rating count that ``common_share`` of
-    users stay within (or every movie, if that is fewer); only the heavier
-    raters whose list still held fewer than k unrated movies get a second pass
-    sized for the heaviest of them, so one heavy rater does not lengthen every
-    user's candidate list.
     """
     archives = [r["archive"] for r in ratings.select("archive").distinct().orderBy("archive").collect()]
     results = []
     for archive in archives:
         part = ratings.filter(F.col("archive") == archive)
         rated = part.select("user_id", "movie_id").distinct()
-        counts = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-        common, most = counts.agg(F.percentile_approx("n", common_share), F.max("n")).first()
-        common, most = int(common or 0), int(most or 0)
         model = fit_als(part, rank=rank, max_iter=max_iter, reg=reg)
-        movies = model.itemFactors.count()
-        top = _top_unrated(model.recommendForAllUsers(min(k + common, movies)), rated, k)
-        if k + common < movies and most > common:
-            # Heavy raters whose first list held fewer than k unrated movies get a longer one.
-            served = top.groupBy("user_id").count().filter(F.col("count") >= k).select("user_id")
-            needy = (counts.filter(F.col("n") > common).select("user_id")
-                     .join(served, "user_id", "left_anti").checkpoint(eager=True))
-            if needy.limit(1).count():
-                subset = needy.select(F.col("user_id").cast("int").alias("user"))
-                again = _top_unrated(model.recommendForUserSubset(subset, min(k + most, movies)), rated, k)
-                top = top.join(needy, "user_id", "left_anti").unionByName(again)
-        results.append(top.select(F.lit(archive).alias("archive"), "user_id", "movie_id", "score", "rank"))
+        results.append(_top_unrated(model, rated, k).select(F.lit(archive).alias("archive"), "user_id", "movie_id", "score", "rank"))
     if not results:
         schema = "archive STRING, user_id BIGINT, movie_id BIGINT, score DOUBLE, rank INT"
         return ratings.sparkSession.createDataFrame([], schema)

@@ -31,3 +31,14 @@ def change_json(user: str, server: str = "s", id_: int | None = 1, ts: int | Non
 
     doc = {"bot": bot, "id": id_, "server_name": server, "timestamp": ts, "title": title, "user": user}
     return json.dumps({k: v for k, v in doc.items() if v is not None}, separators=(",", ":"), ensure_ascii=False)
+
+
+def step_metrics(df, metric, step=None):
+    """Values of a metric in all steps of a collected DataFrame's plan, or in those named ``step``. Adaptive execution must be off."""
+    found, steps = [], [df._jdf.queryExecution().executedPlan()]
+    while steps:
+        plan = steps.pop()
+        steps += [plan.children().apply(i) for i in range(plan.children().size())]
+        if plan.metrics().contains(metric) and step in (None, plan.nodeName()):
+            found.append(plan.metrics().apply(metric).value())
+    return found

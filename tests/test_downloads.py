@@ -11,7 +11,8 @@ import zipfile
 import numpy as np
 from pyspark.sql import functions as F
 
-from feedline.operators import graph
+from builders import step_metrics
+from feedline.operators import graph, recommend
 from feedline.operators.recommend import recommend_unrated
 from feedline.plans import downloads as D
 from feedline.schemas import FILES
@@ -184,6 +185,32 @@ def test_heavy_raters_still_get_unrated_top_k(spark):
     assert all(n == 3 for n in per_user.values())
 
 
+def test_candidates_do_not_grow_with_what_heavy_raters_rated(spark):
+    # Ratings made up for the test: one user in ten rated most of the movies, the others two each.
+    rows = [("a.zip", u, (7 * u + m) % 80, float(1 + (u + m) % 5), NOW) for u in range(100) for m in range(2 if u % 10 else 60)]
+    ratings = spark.createDataFrame(rows, "archive STRING, user_id BIGINT, movie_id BIGINT, rating DOUBLE, rated_at TIMESTAMP")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        recs = recommend_unrated(ratings, k=3)
+        assert len(recs.collect()) == 3 * 100
+        assert max(step_metrics(recs, "numOutputRows")) <= len(rows) + 3 * 100
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_recommendations_do_not_depend_on_the_size_of_blocks(spark, monkeypatch):
+    # Ratings made up for the test.
+    rnd = random.Random(5)
+    rows = [("a.zip", u, m, float(rnd.randint(1, 5)), NOW) for u in range(30) for m in range(25) if rnd.random() < 0.4]
+    ratings = spark.createDataFrame(rows, "archive STRING, user_id BIGINT, movie_id BIGINT, rating DOUBLE, rated_at TIMESTAMP")
+    model = recommend.fit_als(ratings)
+    top = lambda: sorted((r["user_id"], r["rank"], r["movie_id"]) for r in recommend._top_unrated(model, ratings, 4).collect())
+    whole = top()
+    monkeypatch.setattr(recommend, "BLOCK_USERS", 7)
+    monkeypatch.setattr(recommend, "BLOCK_MOVIES", 6)
+    assert len(whole) == 4 * 30 and top() == whole
+
+
 def test_listed_files_land_under_their_names_once(spark, sf001, scratch):
     data = files(spark, [("/l/a.txt", b"one"), ("/l/deep/er/b.zip", bytes(range(256)) * 9), ("/l/../../c", b""), ("/l/empty", None or b"")])
     assert {(r.path, r.written) for r in land_files(data, scratch).collect()} == {(p, True) for p in ("/l/a.txt", "/l/deep/er/b.zip", "/l/../../c", "/l/empty")}

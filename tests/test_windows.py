@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from builders import at, change_json, envelope
+from builders import at, change_json, envelope, step_metrics
 from feedline.functions.timefmt import report_line, window_label
 from feedline.operators import records, windows
 
@@ -76,12 +76,6 @@ def test_running_counts_match_brute_force(spark):
         assert want[(g["offset"], int(g["window_start"].timestamp()))] == g["users"]
 
 
-def _shuffled_rows(plan) -> int:
-    """Rows written to all shuffles of an executed plan."""
-    own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
-    return own + sum(_shuffled_rows(plan.children().apply(i)) for i in range(plan.children().size()))
-
-
 def test_running_counts_move_rows_once_not_once_per_window(spark):
     changes = changes_of(spark, [(f"user {i}", "s", at(0, i % 3, 7)) for i in range(600)])
     moved = []
@@ -91,7 +85,7 @@ def test_running_counts_move_rows_once_not_once_per_window(spark):
             got = windows.running_distinct(changes, "server_name", "user", "record_ts", size, "1 minute",
                                            order=["record_ts", "partition", "offset"])
             assert len(got.collect()) == windows_of_a_row * 600
-            moved.append(_shuffled_rows(got._jdf.queryExecution().executedPlan()))
+            moved.append(sum(step_metrics(got, "shuffleRecordsWritten", "Exchange")))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert 600 < moved[1] < 1.5 * moved[0]
