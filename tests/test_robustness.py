@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedline.operators.windows import sessions
-from feedline.plans import downloads, streams
+from feedline.plans import downloads, stored, streams
 from feedline.sources.archives import gzip_lines
 from feedline.sources.feed import frame_payload
 
@@ -20,7 +20,7 @@ def test_streams_read_a_folder_of_part_files_like_one_file(spark, sf001, scratch
         part = next(f for f in os.listdir(f"{scratch}/one/{name}") if f.endswith(".parquet"))
         os.rename(f"{scratch}/one/{name}/{part}", f"{scratch}/one/{name}.parquet")
         spark.read.parquet(f"{scratch}/one/{name}.parquet").repartition(3).write.parquet(f"{scratch}/many/{name}.parquet")
-    run = getattr(streams, query)
+    run = getattr(streams, query, None) or getattr(stored, query)
     one, many = (sorted(map(str, run(spark, f"{scratch}/{kind}").collect())) for kind in ("one", "many"))
     assert one and one == many
 
