@@ -20,7 +20,7 @@ import pyarrow as pa
 
 from feedline.llm.words import text_bytes
 
-PORTION = 1 << 22  # bytes of text to encode at a time
+PORTION = 1 << 21  # bytes of text to encode at a time
 KEPT_CHUNKS = 250_000
 LONGEST_KEPT = 100
 JOINED = 1000
@@ -62,8 +62,9 @@ class Encoder:
         self._old: dict[str, bytes] = {}
 
     def _ids(self, chunks: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes()
-                for e in self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+        # A few at a time: what the library returns for a chunk takes many times the memory of its ids.
+        return [array("I", e.ids).tobytes() for at in range(0, len(chunks), JOINED)
+                for e in self._tokenizer.encode_batch_fast(chunks[at:at + JOINED], add_special_tokens=False)]
 
     def _word_ids(self, words: list[str]) -> list[bytes]:
         """The ids of plain words."""
@@ -125,6 +126,11 @@ def encoder(vocabulary: str) -> Encoder:
     return _ENCODERS[key]
 
 
+def forget_encoders() -> None:
+    """Free this process's encoders and their chunks, for steps that follow the encoding."""
+    _ENCODERS.clear()
+
+
 def vocabulary(name: str, folder: str | None = None) -> str:
     """Content of a vocabulary file (a few MB) in ``folder``, or else in the folder that TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:

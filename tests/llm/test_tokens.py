@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from feedline.llm.packing import best_fit_decreasing, fewest_bins, pack, token_pieces
 from feedline.llm.token_files import Coder, read_token_files, scaled_frequencies, write_token_files
-from feedline.llm.tokens import encoder, vocabulary
+from feedline.llm.tokens import Encoder, encoder, vocabulary
 
 FILES = ("byte_bpe_50k.json", "word_bpe_49k.json")
 
@@ -22,6 +22,21 @@ def whole(name, text):
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def test_the_library_gets_few_chunks_at_a_time():
+    own = Encoder(vocabulary(FILES[0]))
+    tokenizer, sizes = own._tokenizer, []
+
+    class Counted:
+        def encode_batch_fast(self, chunks, **options):
+            sizes.append(len(chunks))
+            return tokenizer.encode_batch_fast(chunks, **options)
+
+    own._tokenizer = Counted()
+    text = "".join(f" {i}" for i in range(5000))
+    assert own.encode(pa.array([text]))[0].tolist() == whole(FILES[0], text)
+    assert max(sizes) <= 1000
+
+
 @pytest.mark.parametrize("name", FILES)
 def test_chunks_give_the_ids_of_the_whole_text(name, texts):
     tokenizer, own = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name)), encoder(vocabulary(name))
