@@ -1,17 +1,16 @@
 """MinHash near-duplicates by a signature-coordinate inverted join.
 
-Texts with equal shingle sets are one class from the start. Each class is posted under its signature's (coordinate,
-value) pairs. Values found once cannot collide and are skipped; a class with fewer than ``MATCHES`` shared values
-has no partner. Two classes that agree in ``MATCHES`` coordinates must share one of their rarest values, so only that
-prefix of each list, rarest first, is posted for the join.
+Texts with equal shingle sets are one class from the start. Each class is posted under the values of its signature's
+coordinates, ``TOGETHER`` coordinates at a time, so that lists hold texts that are alike and stay short as a corpus grows. Lists
+of one class are skipped.
 
-First each member of a posting list meets the list's leader, the member whose values are the most common. Then only members in
-different components meet, by their signatures: in small components each pair once, and a large component in blocks, where
-one link to it is enough. Pairs whose signatures agree in fewer than ``MATCHES`` coordinates are dropped at once; all others are
-confirmed on the full sets.
+First each class meets one other: the leader of a list it is in, whose lists are the longest. Most copies are linked by that. Only
+lists whose members are still in different components go on. There all members meet by their signatures, and those that agree with
+a member of another component in ``MATCHES`` coordinates meet again on the full sets. A link is returned only when it joins two
+components, so that the number of links never exceeds that of the members.
 
-At similarity 0.8 a pair agrees in 51 of 64 coordinates on average, and in fewer than 38 about once in 30,000
-times; nothing else is left out.
+At similarity 0.8 a pair agrees in 51 of 64 coordinates on average. In fewer than 37, or in no group of coordinates as a whole,
+it agrees about once in 30,000 times; nothing else is left out.
 
 Defined cases: null and blank texts have no shingles and are linked with nothing; a text shorter than a shingle is one
 shingle; rows that repeat an id count as copies; an empty table gives an empty result.
@@ -22,7 +21,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.llm.scratch import Scratch
@@ -31,9 +30,13 @@ from feedline.operators.graph import connected_components
 from feedline.session import table_path
 
 COORDINATES = 64
-MATCHES = 38
+MATCHES = 37
+TOGETHER = 5
+# Four ways to deal the coordinates into groups.
+GROUPS = np.array([[(step * (TOGETHER * group + k) + step) % COORDINATES for k in range(TOGETHER)]
+                   for step in (1, 11, 19, 29) for group in range(COORDINATES // TOGETHER)])
 BLOCK = 500
-TRIED = 64
+BATCH = 2000
 
 
 def _signed(documents: DataFrame, width: int) -> DataFrame:
@@ -67,107 +70,103 @@ def _sets(texts: DataFrame, width: int) -> DataFrame:
     return texts.select("node", "text").mapInArrow(expand, "node long, shingles array<long>")
 
 
-def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add ``common``, the exact size of the two full sets' intersection, to pairs (a, b)."""
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose full sets are similar."""
+    common, n_a, n_b = F.size(F.array_intersect("of_a", "of_b")).cast("long"), F.size("of_a"), F.size("of_b")
     return (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")).hint("merge"), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")).hint("merge"), "b")
-            .withColumn("common", F.size(F.array_intersect("of_a", "of_b")).cast("long")).drop("of_a", "of_b"))
+            .filter(100 * common >= percent * (n_a + n_b - common)).select("a", "b"))
 
 
-def _similar(common: Column, n_a: Column, n_b: Column, percent: int) -> Column:
-    return 100 * common >= percent * (n_a + n_b - common)
+def _retained(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) whose signatures agree often enough."""
+    equal = F.zip_with("sign_a", "sign_b", lambda x, y: (x == y).cast("int"))
+    return (pairs.join(classes.select(F.col("node").alias("a"), F.col("signature").alias("sign_a")).hint("merge"), "a")
+            .join(classes.select(F.col("node").alias("b"), F.col("signature").alias("sign_b")).hint("merge"), "b")
+            .filter(F.aggregate(equal, F.lit(0), lambda found, one: found + one) >= MATCHES).select("a", "b").distinct())
+
+
+def _lists(classes: DataFrame, scratch: Scratch) -> DataFrame:
+    """The posting lists of two members or more: value, place (which group of coordinates), node, found (members)."""
+    keys = [F.xxhash64(F.lit(place), *(F.col("signature")[int(i)] for i in group)) for place, group in enumerate(GROUPS)]
+    posted = classes.filter("node is not null").select("node", F.posexplode(F.array(*keys)).alias("place", "value"))
+    counts = scratch.land(posted.groupBy("value").agg(F.count(F.lit(1)).alias("found")).filter("found > 1"))
+    lists = scratch.land(posted.join(counts, "value").select("value", "place", "node", "found"))
+    scratch.drop(counts)
+    return lists
 
 
-def _linked(pairs: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b, n_a, n_b, common) that are similar."""
-    return pairs.filter(_similar(F.col("common"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
+def _first_pairs(lists: DataFrame) -> DataFrame:
+    """One pair (a, b) for each node b that is not the leader of all its lists; a is the leader with the longest lists."""
+    ranks = lists.groupBy("node").agg(F.sum("found").alias("rank"))
+    leaders = lists.join(ranks, "node").groupBy("value").agg(F.max(F.struct("rank", "node")).alias("leader"))
+    return (lists.join(leaders, "value").filter("node != leader.node").groupBy(F.col("node").alias("b"))
+            .agg(F.max("leader").alias("leader")).select(F.col("leader.node").alias("a"), "b"))
 
 
-def _matches(a: str, b: str) -> Column:
-    """In how many coordinates two signatures agree."""
-    equal = F.zip_with(a, b, lambda x, y: (x == y).cast("int"))
-    return F.aggregate(equal, F.lit(0), lambda found, one: found + one)
+def _meet(lists: DataFrame, facts: DataFrame, compare, schema: str) -> DataFrame:
+    """Give the members of each list (value, node, ...), with their ``facts``, to ``compare``.
 
+    Short lists come many at a time. Long ones are dealt into blocks of about ``BLOCK`` members, and every two blocks meet in a call of
+    their own (``left`` and ``right``; ``own`` is a member's block), so that one giant list is spread like many small ones.
+    """
+    batches = lists.count() // BATCH + 1
+    blocks = lists.groupBy("value").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    members = lists.join(blocks, "value").withColumn("own", F.pmod(F.xxhash64("node"), "blocks")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    members = members.withColumns({
+        "batch": F.when(F.col("blocks") == 1, F.pmod("value", F.lit(batches))).otherwise(F.col("value")),
+        "left": F.least("own", "other"), "right": F.greatest("own", "other")}).drop("blocks", "other")
+    return members.join(facts.hint("merge"), "node").groupBy("batch", "left", "right").applyInPandas(
+        lambda rows: _each_list(rows, compare), schema)
 
-def _retained(pairs: DataFrame, posted: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) whose signatures agree often enough."""
-    return (pairs.join(posted.select(F.col("node").alias("a"), F.col("signature").alias("sign_a")).hint("merge"), "a")
-            .join(posted.select(F.col("node").alias("b"), F.col("signature").alias("sign_b")).hint("merge"), "b")
-            .filter(_matches("sign_a", "sign_b") >= MATCHES).drop("sign_a", "sign_b"))
-
-
-def _best_matches(asking: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
-    """For every asking node the ``TRIED`` members whose signatures agree most, and whether there are others that agree enough."""
-    pairs = []
-    if len(asking) and len(members):
-        signatures, names, sizes = np.stack(members["signature"].to_numpy()), members["node"].to_numpy(), members["n"].to_numpy()
-        for node, n, signature in zip(asking["node"], asking["n"], asking["signature"]):
-            matches = (signatures == signature).sum(axis=1)
-            order = np.argsort(-matches, kind="stable")[:int((matches >= MATCHES).sum())]
-            pairs += [(names[i], node, sizes[i], n, len(order) > TRIED) for i in order[:TRIED]]
-    return pd.DataFrame(pairs, columns=["a", "b", "n_a", "n_b", "others"]).astype(
-        {"a": "int64", "b": "int64", "n_a": "int64", "n_b": "int64", "others": "bool"})
-
-
-def _first_links(percent: int):
-    """For every asking node the first member found that is similar by the full sets, best signatures first."""
-
-    def meet(asking: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
-        links = []
-        if len(asking) and len(members):
-            signatures, sets = np.stack(members["signature"].to_numpy()), members["shingles"].to_numpy()
-            for node, signature, shingles in zip(asking["node"], asking["signature"], asking["shingles"]):
-                matches = (signatures == signature).sum(axis=1)
-                for i in np.argsort(-matches, kind="stable")[:int((matches >= MATCHES).sum())]:
-                    common = len(np.intersect1d(shingles, sets[i]))
-                    if 100 * common >= percent * (len(shingles) + len(sets[i]) - common):
-                        links.append((members["node"].iat[i], node))
-                        break
-        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    return meet
+def _each_list(rows: pd.DataFrame, compare) -> pd.DataFrame:
+    rows = rows.sort_values("value", ignore_index=True)
+    values = rows["value"].to_numpy()
+    edges = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1], [True]]))
+    return pd.concat([compare(rows.iloc[a:b]) for a, b in zip(edges, edges[1:])])
 
 
-def _in_blocks(wanted: DataFrame, components: DataFrame, facts: DataFrame, block: int, meet, schema: str) -> DataFrame:
-    """Let the nodes that ask (node, large) meet all members of the large components they ask about.
+def _alike(members: pd.DataFrame) -> pd.DataFrame:
+    """The members of a list whose signatures agree often enough with one in another component.
 
-    Both sides are dealt into blocks of about ``block`` rows, and every two blocks meet in a task of their own, so one giant
-    component is spread like many small ones.
+    A pair that shares several lists meets in the first only.
     """
-    sizes = components.groupBy(F.col("component").alias("large")).agg(F.count(F.lit(1)).alias("size"))
-    asked = wanted.groupBy("large").agg(F.count(F.lit(1)).alias("asking")).join(sizes, "large")
-    blocks = lambda rows: F.ceil(F.col(rows) / block)
-    every = lambda rows: F.explode(F.sequence(F.lit(0).cast("long"), blocks(rows) - 1))
-    own = lambda rows: F.pmod(F.xxhash64("node"), blocks(rows))
-    columns = [c for c in facts.columns if c != "node"]
-    asking = wanted.join(asked, "large").join(facts.hint("merge"), "node").select(
-        "large", own("asking").alias("left"), every("size").alias("right"), "node", *columns)
-    members = components.withColumnRenamed("component", "large").join(asked, "large").join(facts.hint("merge"), "node").select(
-        "large", every("asking").alias("left"), own("size").alias("right"),
-        *(F.col(name).alias(name) for name in ("node", *columns)))  # columns apart from those of ``asking``
-    keys = ["large", "left", "right"]
-    return asking.groupBy(*keys).cogroup(members.groupBy(*keys)).applyInPandas(meet, schema)
-
-
-def _links_to_large(open_: DataFrame, components: DataFrame, posted: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """Links of members of open lists to other, large components in the same list.
-
-    One link to a component is enough. So signatures alone meet first, and full sets are compared for the few best matches of each
-    node. Only where none of these is similar and there are others, full sets meet in blocks. Of two large components the
-    members of the smaller one ask.
-    """
-    wanted = scratch.land(open_.select("value", "node", "component", "size").alias("a").join(
-        open_.filter(F.col("size") > BLOCK).select("value", "component", "size").distinct().alias("b"), "value")
-        .filter(F.struct("a.size", "a.component") < F.struct("b.size", "b.component"))
-        .select("a.node", F.col("b.component").alias("large")).distinct())
-    best = scratch.land(_in_blocks(wanted, components, posted.select("node", "n", "signature"), 8 * BLOCK, _best_matches,
-                                   "a long, b long, n_a long, n_b long, others boolean"))
-    links = scratch.land(_linked(_overlaps(best.drop("others"), sets), percent))
-    reached = lambda pairs: pairs.join(components.withColumnRenamed("node", "a").hint("merge"), "a").select(
-        F.col("b").alias("node"), F.col("component").alias("large")).distinct()
-    left = scratch.land(reached(best.filter("others")).join(reached(links), ["node", "large"], "left_anti"))
-    facts = sets.join(posted.select("node", "signature").hint("merge"), "node")
-    return links.union(_in_blocks(left, components, facts, BLOCK, _first_links(percent), "a long, b long"))
+    signatures, components, own = np.stack(members["signature"].to_numpy()), members["component"].to_numpy(), members["own"].to_numpy()
+    place, across = members["place"].iat[0], members["left"].iat[0] != members["right"].iat[0]
+    found = np.zeros(len(members), bool)
+    for i in range(len(members)):
+        others = np.flatnonzero((components != components[i]) & (own != own[i] if across else True))
+        equal = signatures[others] == signatures[i]
+        equal = equal[equal.sum(axis=1) >= MATCHES]
+        found[i] = len(equal) and (equal[:, GROUPS].all(axis=2).argmax(axis=1) == place).any()
+    return members.loc[found, ["value", "node", "component"]]
+
+
+def _joining_links(percent: int):
+    """Links between members of a list, by full sets, that join its components."""
+
+    def join(members: pd.DataFrame) -> pd.DataFrame:
+        nodes, components, sets = members["node"].to_numpy(), members["component"].to_numpy().copy(), members["shingles"].to_numpy()
+        sizes = np.array([len(one) for one in sets])
+        starts, links = np.cumsum(sizes) - sizes, []
+        names, shingles = np.unique(np.concatenate(sets), return_inverse=True)
+        held = np.zeros(len(names), np.int64)
+        for i in range(len(members)):
+            if (components == components[i]).all():
+                continue
+            mine = shingles[starts[i]:starts[i] + sizes[i]]
+            held[mine] = 1
+            common = np.add.reduceat(held[shingles], starts)
+            held[mine] = 0
+            for j in np.flatnonzero(100 * common >= percent * (sizes + sizes[i] - common)):
+                if components[j] != components[i]:
+                    links.append((nodes[i], nodes[j]))
+                    components[components == components[j]] = components[i]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return join
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -176,53 +175,27 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     scratch = Scratch(documents.sparkSession, "near_dedup")
     signed = scratch.land(_signed(documents, width))
     classes = scratch.land(signed.filter("n_shingles > 0").groupBy("name1", "name2").agg(
-        F.min("doc_id").alias("node"), F.max("n_shingles").alias("n"), F.min_by("signature", "doc_id").alias("signature")))
-
-    values = classes.select("node", "n", F.posexplode("signature").alias("coordinate", "value")).select(
-        "node", "n", F.shiftleft(F.col("coordinate").cast("long"), 32).bitwiseOR(
-            F.col("value").cast("long").bitwiseAND(F.lit(0xFFFFFFFF))).alias("value"))
-    counts = scratch.land(values.groupBy("value").agg(F.count(F.lit(1)).alias("found")).filter("found > 1"))
-    # At most one entry per coordinate and class.
-    lists = (values.join(counts, "value").groupBy("node", "n")
-             .agg(F.array_sort(F.collect_list(F.struct("found", "value"))).alias("shared")).filter(F.size("shared") >= MATCHES))
-    posted = scratch.land(lists.join(classes.select("node", "signature").hint("merge"), "node").select(
-        "node", "n", "signature", F.aggregate("shared", F.lit(0).cast("long"), lambda s, x: s + x["found"]).alias("common_values"),
-        F.slice("shared", 1, F.size("shared") - MATCHES + 1)["value"].alias("prefix")))
-    scratch.drop(counts)
-    texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text").join(
-        posted.select("node").hint("merge"), "node", "left_semi")
-    sets = scratch.land(_sets(texts, width))
-
-    members = posted.select("node", "n", "common_values", F.explode("prefix").alias("value"))
-    leaders = members.groupBy("value").agg(F.max_by(F.struct("node", "n"), F.struct("common_values", "node")).alias("leader"),
-                                           F.count(F.lit(1)).alias("size")).filter("size > 1")
-    leaders = scratch.land(leaders.select("value", F.col("leader.node").alias("leader"), F.col("leader.n").alias("leader_n")))
-    met = members.join(leaders, "value").filter("node != leader").select(
-        F.col("leader").alias("a"), F.col("node").alias("b"), F.col("leader_n").alias("n_a"), F.col("n").alias("n_b")).distinct()
-    found = scratch.land(_linked(_overlaps(scratch.land(_retained(met, posted)), sets), percent))
+        F.min("doc_id").alias("node"), F.min_by("signature", "doc_id").alias("signature")))
+    texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text")
+    sets_of = lambda nodes: scratch.land(_sets(texts.join(nodes.distinct().hint("merge"), "node", "left_semi"), width))
+
+    lists = _lists(classes, scratch)
+    pairs = scratch.land(_retained(_first_pairs(lists), classes))
+    sets = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("node")))
+    found = scratch.land(_linked(pairs, sets, percent))
+    scratch.drop(pairs, sets)
     components = scratch.land(connected_components(found))
-    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
 
     # Lists whose members are not all in one component yet.
-    labelled = posted.join(components, "node", "left").select("node", "n", "prefix", "signature", F.coalesce("component", "node").alias("component"))
-    labelled = labelled.join(sizes, "component", "left").withColumn("size", F.coalesce("size", F.lit(1)))
-    members = labelled.select("*", F.explode("prefix").alias("value")).join(leaders, "value")
+    members = lists.join(components, "node", "left").select("value", "place", "node", F.coalesce("component", "node").alias("component"))
     open_ = members.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    members = scratch.land(members.join(open_.select("value"), "value", "left_semi").select(
-        "value", "node", "n", "component", "size", "prefix", "signature"))
-    small = members.filter(F.col("size") <= BLOCK)
-    a, b = small.alias("a"), small.alias("b")
-    rest = a.join(b, (F.col("a.value") == F.col("b.value")) & (F.col("a.node") < F.col("b.node"))
-                  & (F.col("a.component") != F.col("b.component"))
-                  & _similar(F.least("a.n", "b.n"), F.col("a.n"), F.col("b.n"), percent)
-                  # A pair that shares several lists meets in one of them.
-                  & (F.array_min(F.array_intersect("a.prefix", "b.prefix")) == F.col("a.value"))
-                  & (_matches("a.signature", "b.signature") >= MATCHES))
-    rest = rest.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("a.n").alias("n_a"), F.col("b.n").alias("n_b"))
-    rest = scratch.land(rest)
-    more = scratch.land(_links_to_large(members, components, posted, sets, percent, scratch))
-    more = more.union(scratch.land(_linked(_overlaps(rest, sets), percent)))
-    scratch.drop(sets, members, posted, rest)
+    members = scratch.land(members.join(open_.select("value"), "value", "left_semi"))
+    scratch.drop(lists, components)
+    alike = scratch.land(_meet(members, classes.select("node", "signature"), _alike, "value long, node long, component long").distinct())
+    sets = sets_of(alike.select("node"))
+    more = scratch.land(_meet(alike, sets, _joining_links(percent), "a long, b long"))
+    scratch.drop(members, alike, sets)
+
     components = scratch.land(connected_components(found.union(more)))
     named = classes.join(components, "node", "left").select("name1", "name2", F.coalesce("component", "node").alias("component"))
     return signed.drop("signature").join(named, ["name1", "name2"], "left").select(

@@ -1,5 +1,6 @@
 """Exact, near and passage duplicates against brute force on all rows."""
 
+import random
 import re
 from collections import defaultdict
 
@@ -9,6 +10,7 @@ import pyarrow as pa
 from feedline.llm import near_dedup
 from feedline.llm.near_dedup import near_duplicates
 from feedline.llm.radix_dedup import exact_duplicates
+from feedline.llm.scratch import Scratch
 from feedline.llm.suffix_dedup import without_repeats
 from feedline.llm.words import shingle_sets
 
@@ -43,6 +45,22 @@ def test_near_groups(documents, texts, nothing, monkeypatch):
     assert near_duplicates(nothing).count() == 0
 
 
+def test_tables_written_grow_with_the_texts_and_not_with_their_pairs(spark, monkeypatch):
+    # Made-up texts: each changes other words of one and the same text, so that most are alike but few are linked.
+    rng, words = random.Random(3), [f"w{i}" for i in range(150)]
+    texts = [(i, " ".join(f"x{i}" if rng.random() < 0.04 else w for w in words)) for i in range(300)]
+    rows, land = [], Scratch.land
+
+    def counted(self, df):
+        table = land(self, df)
+        rows.append(table.count())
+        return table
+
+    monkeypatch.setattr(Scratch, "land", counted)
+    near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), width=3)
+    assert max(rows) <= len(near_dedup.GROUPS) * len(texts)
+
+
 def test_overlaps_tell_shingles_apart_that_share_half_their_hash(spark):
     words = [f"w{i}" for i in range(300_000)]
     hashes, _ = shingle_sets(pa.array(words), 1)
