@@ -35,7 +35,7 @@ TOGETHER = 5
 # Four ways to deal the coordinates into groups.
 GROUPS = np.array([[(step * (TOGETHER * group + k) + step) % COORDINATES for k in range(TOGETHER)]
                    for step in (1, 11, 19, 29) for group in range(COORDINATES // TOGETHER)])
-BLOCK = 500
+BLOCK = 10_000
 BATCH = 2000
 
 
@@ -104,19 +104,21 @@ def _first_pairs(lists: DataFrame) -> DataFrame:
             .agg(F.max("leader").alias("leader")).select(F.col("leader.node").alias("a"), "b"))
 
 
-def _meet(lists: DataFrame, facts: DataFrame, compare, schema: str) -> DataFrame:
+def _meet(lists: DataFrame, facts: DataFrame, compare, schema: str, weight: str = "1") -> DataFrame:
     """Give the members of each list (value, node, ...), with their ``facts``, to ``compare``.
 
-    Short lists come many at a time. Long ones are dealt into blocks of about ``BLOCK`` members, and every two blocks meet in a call of
-    their own (``left`` and ``right``; ``own`` is a member's block), so that one giant list is spread like many small ones.
+    Short lists come many at a time, longer ones alone, and each member once. Only a list whose members weigh more than ``BLOCK``, so that
+    a task should not hold it, is dealt into blocks. Every two of these meet in a call of their own (``left`` and ``right``; ``own`` is
+    a member's block).
     """
-    batches = lists.count() // BATCH + 1
-    blocks = lists.groupBy("value").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    members = lists.join(blocks, "value").withColumn("own", F.pmod(F.xxhash64("node"), "blocks")).withColumn(
+    batches = int(lists.agg(F.sum(F.expr(weight))).first()[0] or 0) // BATCH + 1
+    weights = lists.groupBy("value").agg(F.sum(F.expr(weight)).alias("weight"))
+    members = lists.join(weights, "value").withColumn("blocks", F.ceil(F.col("weight") / BLOCK))
+    members = members.withColumn("own", F.pmod(F.xxhash64("node"), "blocks")).withColumn(
         "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     members = members.withColumns({
-        "batch": F.when(F.col("blocks") == 1, F.pmod("value", F.lit(batches))).otherwise(F.col("value")),
-        "left": F.least("own", "other"), "right": F.greatest("own", "other")}).drop("blocks", "other")
+        "batch": F.when(F.col("weight") <= min(BATCH, BLOCK), F.pmod("value", F.lit(batches))).otherwise(F.col("value")),
+        "left": F.least("own", "other"), "right": F.greatest("own", "other")}).drop("weight", "blocks", "other")
     return members.join(facts.hint("merge"), "node").groupBy("batch", "left", "right").applyInPandas(
         lambda rows: _each_list(rows, compare), schema)
 
@@ -128,20 +130,29 @@ def _each_list(rows: pd.DataFrame, compare) -> pd.DataFrame:
     return pd.concat([compare(rows.iloc[a:b]) for a, b in zip(edges, edges[1:])])
 
 
+def _outside_largest(components: np.ndarray) -> np.ndarray:
+    """The members outside the largest component: each pair from two components has one of them."""
+    _, which, counts = np.unique(components, return_inverse=True, return_counts=True)
+    return np.flatnonzero(which != counts.argmax())
+
+
 def _alike(members: pd.DataFrame) -> pd.DataFrame:
     """The members of a list whose signatures agree often enough with one in another component.
 
     A pair that shares several lists meets in the first only.
     """
-    signatures, components, own = np.stack(members["signature"].to_numpy()), members["component"].to_numpy(), members["own"].to_numpy()
+    signatures = np.ascontiguousarray(np.stack(members["signature"].to_numpy()).T)
+    components, own = members["component"].to_numpy(), members["own"].to_numpy()
     place, across = members["place"].iat[0], members["left"].iat[0] != members["right"].iat[0]
     found = np.zeros(len(members), bool)
-    for i in range(len(members)):
-        others = np.flatnonzero((components != components[i]) & (own != own[i] if across else True))
-        equal = signatures[others] == signatures[i]
-        equal = equal[equal.sum(axis=1) >= MATCHES]
-        found[i] = len(equal) and (equal[:, GROUPS].all(axis=2).argmax(axis=1) == place).any()
-    return members.loc[found, ["value", "node", "component"]]
+    for i in _outside_largest(components):
+        equal = signatures == signatures[:, i:i + 1]
+        near = (equal.sum(axis=0, dtype=np.uint8) >= MATCHES) & (components != components[i])
+        near = np.flatnonzero(near & (own != own[i]) if across else near)
+        near = near[equal[:, near][GROUPS].all(axis=1).argmax(axis=0) == place]
+        found[near] = True
+        found[i] |= len(near) > 0
+    return members.loc[found, ["value", "node", "component", "n_shingles"]]
 
 
 def _joining_links(percent: int):
@@ -153,7 +164,7 @@ def _joining_links(percent: int):
         starts, links = np.cumsum(sizes) - sizes, []
         names, shingles = np.unique(np.concatenate(sets), return_inverse=True)
         held = np.zeros(len(names), np.int64)
-        for i in range(len(members)):
+        for i in _outside_largest(components):
             if (components == components[i]).all():
                 continue
             mine = shingles[starts[i]:starts[i] + sizes[i]]
@@ -175,7 +186,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     scratch = Scratch(documents.sparkSession, "near_dedup")
     signed = scratch.land(_signed(documents, width))
     classes = scratch.land(signed.filter("n_shingles > 0").groupBy("name1", "name2").agg(
-        F.min("doc_id").alias("node"), F.min_by("signature", "doc_id").alias("signature")))
+        F.min("doc_id").alias("node"), F.max("n_shingles").alias("n_shingles"), F.min_by("signature", "doc_id").alias("signature")))
     texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text")
     sets_of = lambda nodes: scratch.land(_sets(texts.join(nodes.distinct().hint("merge"), "node", "left_semi"), width))
 
@@ -191,9 +202,10 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     open_ = members.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     members = scratch.land(members.join(open_.select("value"), "value", "left_semi"))
     scratch.drop(lists, components)
-    alike = scratch.land(_meet(members, classes.select("node", "signature"), _alike, "value long, node long, component long").distinct())
+    alike = scratch.land(_meet(members, classes.select("node", "n_shingles", "signature"), _alike,
+                               "value long, node long, component long, n_shingles long").distinct())
     sets = sets_of(alike.select("node"))
-    more = scratch.land(_meet(alike, sets, _joining_links(percent), "a long, b long"))
+    more = scratch.land(_meet(alike, sets, _joining_links(percent), "a long, b long", "1 + n_shingles div 100"))
     scratch.drop(members, alike, sets)
 
     components = scratch.land(connected_components(found.union(more)))

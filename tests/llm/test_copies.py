@@ -61,6 +61,12 @@ def test_tables_written_grow_with_the_texts_and_not_with_their_pairs(spark, monk
     assert max(rows) <= len(near_dedup.GROUPS) * len(texts)
 
 
+def test_members_of_a_long_list_are_moved_once(spark):
+    lists = spark.range(1200).selectExpr("7L AS value", "id AS node")
+    met = near_dedup._meet(lists, lists.select("node"), lambda rows: rows[["node"]], "node long")
+    assert met.count() == 1200
+
+
 def test_overlaps_tell_shingles_apart_that_share_half_their_hash(spark):
     words = [f"w{i}" for i in range(300_000)]
     hashes, _ = shingle_sets(pa.array(words), 1)
