@@ -1,10 +1,12 @@
 """Token ids, token files and packing: exact round trips."""
 
+import glob
 import itertools
 import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -68,6 +70,15 @@ def test_files_round_trip(spark, documents, texts, nothing, scratch):
     assert read_token_files(spark, f"{scratch}/none").count() == 0
 
 
+def test_few_blocks_are_read_at_a_time(spark, scratch):
+    # Rows that repeat an id stay together, so that one file has all six blocks. The text is made up for the test.
+    rows = spark.range(6).selectExpr("1L AS doc_id", "repeat('a b ', 270000) AS text")
+    write_token_files(rows, f"{scratch}/long", vocabulary(FILES[0]), end_id=0)
+    files = [pq.ParquetFile(path).metadata for path in glob.glob(f"{scratch}/long/blocks/*.parquet")]
+    assert max(file.num_rows for file in files) == 6
+    assert max(file.row_group(i).num_rows for file in files for i in range(file.num_row_groups)) <= 4
+
+
 def test_coder_decodes_from_every_checkpoint():
     ids = np.random.default_rng(0).zipf(1.3, 400_000).clip(max=60_000).astype(np.uint32)
     seen, counts = np.unique(ids, return_counts=True)
