@@ -39,6 +39,23 @@ def test_the_library_gets_few_chunks_at_a_time():
     assert max(sizes) <= 1000
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_a_word_is_encoded_once_whatever_mark_follows(name):
+    own = Encoder(vocabulary(name))
+    tokenizer, given_texts = own._tokenizer, []
+
+    class Noted:
+        def encode_batch_fast(self, chunks, **options):
+            given_texts.extend(chunks)
+            return tokenizer.encode_batch_fast(chunks, **options)
+
+    own._tokenizer = Noted()
+    text = "".join(f" unseen{mark}\nlines{mark}" for mark in "#$%&*()-+=/'\"")
+    assert own.encode(pa.array([text]))[0].tolist() == whole(name, text)
+    assert "".join(given_texts).count("unseen") == "".join(given_texts).count("lines") == 1
+    assert sum(" unseen" in given and "\nlines" in given for given in given_texts) == 1  # new words go together
+
+
 @pytest.mark.parametrize("name", FILES)
 def test_chunks_give_the_ids_of_the_whole_text(name, texts):
     tokenizer, own = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name)), encoder(vocabulary(name))
