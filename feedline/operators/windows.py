window_changelog: count all windows of a record side by side

Symptom: window_changelog spilled to disk once its input no longer fitted in memory; the spill grew with the number of windows a record falls in.
Evidence: Over 10.3 million records (3 GB heap, 6 tasks at a time), 1,093 of 1,193 MB spilled came from the last stage, which made five rows of each record and then sorted them all. Most of the rest came from counting first arrivals per window.
Fix: Records are sorted once and get the running counts of all their windows in one pass; they become one row per window after that. First arrivals are totalled per second before they are spread over windows.
Effect: at 1 GB of input CPU 1291 -> 1274 s, shuffle 2.53 -> 2.00 GB, spill 0.93 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 36 -> 47 s, peak JVM execution memory of a task 1143 -> 409 MB; at 6 GB of input CPU 6317 -> 4263 s, shuffle 12.61 -> 10.62 GB, spill 5.62 -> 0.00 GB, read 2.95 -> 2.95 GB, longest task 66 -> 59 s, peak JVM execution memory of a task 1745 -> 437 MB; with hot keys, at 1 GB of input CPU 1332 -> 1178 s, shuffle 2.53 -> 2.00 GB, spill 0.93 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 42 -> 45 s, peak JVM execution memory of a task 1143 -> 409 MB.

@@ -12,7 +12,7 @@ from __future__ import annotations
 from datetime import timedelta
 from math import gcd
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedline.session import shared_dir
@@ -63,50 +63,52 @@ def running_distinct(df: DataFrame, key: str, member: str, ts: str, size: str, s
     the member was seen in. So first arrivals come from a partial aggregate per slot
     (skew-safe), and rows are sorted and moved once, not once per window.
 
-    A prefix sum over arrival order gives each row its count. It is split by time
-    bucket so that a hot (key, window) is spread over many tasks: per-bucket totals
-    of first arrivals give each bucket its starting offset per window, and only the
-    rows of one bucket are sorted together.
+    A prefix sum over arrival order gives each row its counts, one for each of its windows
+    side by side; only then does the row become one row per window. The sum is split into
+    cells, short stretches of a slot, so that a hot key is spread over many tasks: per-cell
+    totals of first arrivals give each cell its starting offset per window, and only the
+    rows of one cell are sorted together.
     """
     spark = df.sparkSession
     length, step = (span // timedelta(microseconds=1) for span in spark.sql(f"SELECT INTERVAL {size}, INTERVAL {slide}").first())
     slot = gcd(length, step)
-    time = F.unix_micros(F.col(ts))
+    begin = lambda time, span: time - F.pmod(time, F.lit(span))
     # The input feeds three branches; its narrow projection is materialised once in
     # the checkpoint folder so that upstream work (such as decoding) is not repeated.
     shared_dir(spark)
     narrow = (df.select(key, member, ts, *[c for c in order if c not in (key, member, ts)])
               .filter(F.col(ts).isNotNull()).checkpoint(eager=True))
-    rows = narrow.select(key, member, F.struct(*order).alias("_arrival"), (time - F.pmod(time, F.lit(slot))).alias("_slot"),
-                         F.floor(time / (bucket_seconds * 1_000_000)).alias("_bucket"))
-    # Starts of the windows that hold a slot.
-    earliest = F.col("_slot") + slot - length
-    starts = F.sequence(earliest + F.pmod(-earliest, F.lit(step)), F.col("_slot") - F.pmod("_slot", F.lit(step)), F.lit(step))
-
-    firsts = (rows.groupBy(key, member, "_slot").agg(F.min(F.struct("_arrival", "_bucket")).alias("_first"))
-              .select(key, "_slot", "_first.*", F.lag("_slot").over(Window.partitionBy(key, member).orderBy("_slot")).alias("_seen")))
-    new_in = F.filter(starts, lambda start: F.col("_seen").isNull() | (start > F.col("_seen")))
-    # Every occupied bucket needs an offset, including buckets where no member arrives first.
-    place = [key, "_slot", "_bucket"]
-    occupied = rows.select(*place).distinct().select(*place, F.explode(starts).alias("_start"), F.lit(0).alias("_one"))
-    per_bucket = (firsts.select(*place, F.explode(new_in).alias("_start"), F.lit(1).alias("_one")).unionByName(occupied)
-                  .groupBy(*place, "_start").agg(F.sum("_one").alias("_n")))
-    before = Window.partitionBy(key, "_start").orderBy("_slot", "_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (per_bucket.select(*place, F.struct("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base")).alias("_offset"))
-               .groupBy(*place).agg(F.collect_list("_offset").alias("_offsets")))
-    # A first arrival adds one to its new windows; a row asks for the count of all its windows.
-    events = (firsts.select(*place, "_arrival", "_seen", F.lit(1).alias("_delta"))
-              .unionByName(rows.select(*place, "_arrival", F.lit(None).cast("long").alias("_seen"), F.lit(0).alias("_delta"))))
-    events = (events.join(offsets.hint("merge"), place).select("*", F.inline("_offsets"))
-              .filter(F.col("_seen").isNull() | (F.col("_start") > F.col("_seen"))))
-    within = (Window.partitionBy(*place, "_start").orderBy("_arrival", F.desc("_delta"))
+    rows = narrow.select(key, member, F.struct(*order).alias("_arrival"), begin(F.unix_micros(F.col(ts)), slot).alias("_slot"))
+    cell = F.greatest("_slot", begin(F.unix_micros(f"_arrival.{ts}"), bucket_seconds * 1_000_000)).alias("_cell")
+
+    def starts(slot_start: Column) -> Column:
+        """Starts of the windows that hold a slot, the latest first."""
+        earliest = slot_start + slot - length
+        return F.sequence(begin(slot_start, step), earliest + F.pmod(-earliest, F.lit(step)), F.lit(-step))
+
+    firsts = (rows.groupBy(key, member, "_slot").agg(F.min("_arrival").alias("_arrival"))
+              .select(key, "_slot", "_arrival", F.lag("_slot").over(Window.partitionBy(key, member).orderBy("_slot")).alias("_seen")))
+    new_in = F.filter(starts(F.col("_slot")), lambda start: F.col("_seen").isNull() | (start > F.col("_seen")))
+    # A first arrival adds one to its ``_new`` latest windows; a row, with none, asks for the counts of all its windows.
+    events = (firsts.select(key, cell, "_arrival", F.size(new_in).alias("_new")).filter(F.col("_new") > 0)
+              .unionByName(rows.select(key, cell, "_arrival", F.lit(0).alias("_new"))))
+    added = [F.count_if(F.col("_new") > nth) for nth in range(-(-length // step))]
+
+    windows_of = F.posexplode(starts(begin(F.col("_cell"), slot))).alias("_nth", "_start")
+    per_window = (events.groupBy(key, "_cell").agg(F.array(*added).alias("_added")).select(key, "_cell", "_added", windows_of)
+                  .select(key, "_cell", "_nth", "_start", F.get("_added", "_nth").alias("_n")))
+    earlier = Window.partitionBy(key, "_start").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (per_window.select(key, "_cell", "_nth", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base"))
+               .groupBy(key, "_cell").agg(F.array(*[F.sum(F.when(F.col("_nth") == nth, F.col("_base"))) for nth in range(len(added))]).alias("_before")))
+
+    within = (Window.partitionBy(key, "_cell").orderBy("_arrival", F.desc("_new"))
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    counted = events.select("*", F.sum("_delta").over(within).alias("_run")).filter(F.col("_delta") == 0)
-    return counted.select(
+    counted = events.select("*", F.array(*[n.over(within) for n in added]).alias("_run")).filter(F.col("_new") == 0)
+    return counted.join(offsets.hint("merge"), [key, "_cell"]).select("*", windows_of).select(
         *[F.col(f"_arrival.{c}").alias(c) for c in order if c not in (ts,)],
         key,
         F.timestamp_micros("_start").alias("window_start"), F.timestamp_micros(F.col("_start") + length).alias("window_end"),
-        (F.col("_base") + F.col("_run")).cast("bigint").alias("users"),
+        (F.get("_before", "_nth") + F.get("_run", "_nth")).cast("bigint").alias("users"),
     )
 
 

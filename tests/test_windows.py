@@ -1,5 +1,7 @@
 """Window edges, labels, report lines, running counts and the interval grid."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from builders import at, change_json, envelope, step_metrics
@@ -91,6 +93,23 @@ def test_running_counts_move_rows_once_not_once_per_window(spark):
     assert 600 < moved[1] < 1.5 * moved[0]
 
 
+def test_running_counts_sort_rows_before_they_become_one_per_window(spark):
+    got = windows.running_distinct(changes_of(spark, EDGE), "server_name", "user", "record_ts", "5 minutes", "1 minute",
+                                   order=["record_ts", "partition", "offset"])
+    steps = re.findall(r"\b(Generate|Window|Sort|ObjectHashAggregate) ", got._jdf.queryExecution().executedPlan().toString())
+    assert steps[0] == "Generate", "the last step that holds rows comes before they are multiplied"
+
+
+def test_running_counts_with_unknown_members_servers_and_repeated_rows(spark):
+    rows = [("s", None, at(0, 0, 1), 0), ("s", "a", at(0, 0, 2), 1), ("s", "a", at(0, 0, 2), 1), ("s", None, at(0, 1, 3), 2),
+            (None, "a", at(0, 0, 4), 3), ("s", "b", None, 4)]
+    df = spark.createDataFrame(rows, "server STRING, user STRING, ts TIMESTAMP, offset BIGINT")
+    got = windows.running_distinct(df, "server", "user", "ts", "2 minutes", "1 minute", order=["ts", "offset"]).collect()
+    base = int(at(0).timestamp())
+    assert sorted((r["offset"], int(r["window_start"].timestamp()) - base, r["users"]) for r in got) == [
+        (0, -60, 1), (0, 0, 1), (1, -60, 2), (1, -60, 2), (1, 0, 2), (1, 0, 2), (2, 0, 2), (2, 60, 1)]
+
+
 def test_running_counts_of_windows_that_are_no_multiple_of_their_slide(spark):
     times = [0, 20, 50, 70, 95, 130]
     changes = changes_of(spark, [("ab"[i % 2], "s", at(0, t // 60, t % 60)) for i, t in enumerate(times)])
