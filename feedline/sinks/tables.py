@@ -59,8 +59,11 @@ def last_batch(spark: SparkSession, path: str) -> int | None:
     return max(_batches(spark, path), default=None)
 
 
-def _current(spark: SparkSession, path: str) -> tuple[int, dict[int, int], DataFrame | None, DataFrame | None]:
-    """Number of the newest list, the version of each bucket in it, the base's rows, and the rows of the batches since."""
+def _current(spark: SparkSession, path: str) -> tuple[int, dict[int, int], DataFrame | None, DataFrame | None, bool]:
+    """Number of the newest list, the version of each bucket in it, the base's rows, and the rows of the batches since.
+
+    Last, whether a key can have several rows in these. The base has one row per key, and so has every batch.
+    """
     lists, number, versions, through = read_or_none(spark, f"{path}/{_LISTS}"), 0, {}, None
     if lists is not None:
         number = lists.agg(F.max("number")).first()[0]
@@ -69,15 +72,16 @@ def _current(spark: SparkSession, path: str) -> tuple[int, dict[int, int], DataF
     folders = [f"{path}/{_VERSIONS}/version={v}/bucket={b}" for b, v in versions.items()]
     base = spark.read.parquet(*folders) if folders else None
     since = [f"{path}/batch_id={b}" for b in _batches(spark, path) if through is None or b > through]
-    return number, versions, base, spark.read.parquet(*since) if since else None
+    return number, versions, base, spark.read.parquet(*since) if since else None, len(since) + (base is not None) > 1
 
 
 def read_latest(spark: SparkSession, path: str, key: str, order: list[str]) -> DataFrame:
     """The table's current rows: the latest per key over the base and the batches since."""
-    _, _, base, since = _current(spark, path)
+    _, _, base, since, repeated = _current(spark, path)
     if since is None and base is None:  # all rows were dropped by compaction, or none was ever written
         return spark.read.parquet(path).drop("batch_id").limit(0)
-    return base if since is None else latest_per_key(since if base is None else base.unionByName(since), key, order)
+    rows = base if since is None else since if base is None else base.unionByName(since)
+    return latest_per_key(rows, key, order) if repeated else rows
 
 
 def compact(spark: SparkSession, path: str, key: str, order: list[str], drop: Column | None = None) -> int:
@@ -85,7 +89,7 @@ def compact(spark: SparkSession, path: str, key: str, order: list[str], drop: Co
 
     Where there are neither batches since the last compaction nor rows to drop, nothing is written.
     """
-    number, versions, base, since = _current(spark, path)
+    number, versions, base, since, repeated = _current(spark, path)
     if base is None and since is None:
         return 0
     drop = F.lit(False) if drop is None else F.coalesce(drop, F.lit(False))
@@ -99,7 +103,7 @@ def compact(spark: SparkSession, path: str, key: str, order: list[str], drop: Co
     merged += [since] if since is not None else []
     if merged:
         rows = merged[0] if len(merged) == 1 else merged[0].unionByName(merged[1])
-        rows = latest_per_key(rows, key, order).filter(~drop).withColumn("bucket", bucket)
+        rows = (latest_per_key(rows, key, order) if repeated else rows).filter(~drop).withColumn("bucket", bucket)
         rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/{_VERSIONS}/version={number + 1}")
     written = read_or_none(spark, f"{path}/{_VERSIONS}/version={number + 1}")
     filled = {r[0] for r in written.select("bucket").distinct().collect()} if written is not None and "bucket" in written.columns else set()

@@ -53,6 +53,18 @@ def test_replaying_a_batch_changes_nothing(spark, scratch):
     assert sorted(tables.read_latest(spark, scratch, "id", ARRIVAL).collect()) == first
 
 
+def test_a_table_of_one_batch_is_read_without_reducing_it_again(spark, scratch):
+    moved = lambda: "Exchange" in tables.read_latest(spark, scratch, "id", ["at"])._jdf.queryExecution().executedPlan().toString()
+    rows = spark.createDataFrame([(None, 1), (None, 2), ("a", None), ("a", 3), ("b", 4)], "id string, at long")
+    tables.write_batch(rows, scratch, 0, "id", ["at"])
+    current = lambda: {tuple(r) for r in tables.read_latest(spark, scratch, "id", ["at"]).collect()}
+    assert not moved() and current() == {(None, 2), ("a", 3), ("b", 4)}
+    tables.write_batch(rows.filter("id = 'b'").withColumn("at", F.lit(9).cast("long")), scratch, 1, "id", ["at"])
+    assert moved() and current() == {(None, 2), ("a", 3), ("b", 9)}
+    tables.compact(spark, scratch, "id", ["at"])
+    assert not moved() and current() == {(None, 2), ("a", 3), ("b", 9)}
+
+
 def test_live_counts_match_brute_force(spark):
     rnd = random.Random(5)
     base = datetime.datetime(2024, 1, 1, tzinfo=datetime.timezone.utc)
