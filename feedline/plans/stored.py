@@ -95,17 +95,12 @@ def _expiring_table(spark: SparkSession, data_dir: str, as_of: str | None) -> st
     """
     source = table_path(data_dir, "change_log")
     base = job_dir(spark, "topic_to_ttl_table", source, str(as_of))
-    put, note = (tables.parquet_writer(f"{base}/{name}", "id", ARRIVAL) for name in ("table", "newest"))
+    put = tables.parquet_writer(f"{base}/table", "id", ARRIVAL, arrivals=f"{base}/newest")
 
     def write(rows: DataFrame, batch_id: int) -> None:
-        rows.persist()
-        try:
-            put(rows, batch_id)
-            note(rows.select("id", *ARRIVAL), batch_id)
-            hours = rows.groupBy(F.window("record_ts", "1 hour").start.alias("hour")).agg(F.count(F.lit(1)).alias("writes"))
-            hours.write.mode("overwrite").parquet(f"{base}/writes/batch_id={batch_id}")
-        finally:
-            rows.unpersist()
+        put(rows, batch_id)
+        hours = rows.groupBy(F.window("record_ts", "1 hour").start.alias("hour")).agg(F.count(F.lit(1)).alias("writes"))
+        hours.write.mode("overwrite").parquet(f"{base}/writes/batch_id={batch_id}")
 
     jobs.run(jobs.topic_to_ttl_table(spark, source, f"{base}/table", f"{base}/checkpoint", rejects_out=f"{base}/rejects",
                                      ttl_seconds=TTL_SECONDS, until=as_of and as_of + "Z", writer=write))

@@ -32,17 +32,34 @@ COMPACT_EVERY = 16
 _LISTS, _VERSIONS = "_base/lists", "_base/versions"  # Spark leaves folders with an underscore out when it reads the batches
 
 
-def write_batch(rows: DataFrame, path: str, batch_id: int, key: str, order: list[str]) -> None:
-    """Reduce ``rows`` to the latest per key and overwrite partition ``batch_id`` of the table at ``path``."""
-    latest_per_key(rows, key, order).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+def write_batch(rows: DataFrame, path: str, batch_id: int, key: str, order: list[str], arrivals: str | None = None) -> None:
+    """Reduce ``rows`` to the latest per key and overwrite partition ``batch_id`` of the table at ``path``.
 
-
-def parquet_writer(path: str, key: str, order: list[str], compact_every: int = COMPACT_EVERY) -> BatchWriter:
-    """A ``foreachBatch`` writer that upserts each batch into the keyed table at ``path`` and compacts it now and then."""
+    With ``arrivals``, the keyed table there gets the key and ``order`` columns of the same rows.
+    """
+    last = latest_per_key(rows, key, order)
+    if arrivals is None:
+        last.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        return
+    last.persist()
+    try:
+        last.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        last.select(key, *order).write.mode("overwrite").parquet(f"{arrivals}/batch_id={batch_id}")
+    finally:
+        last.unpersist()
+
+
+def parquet_writer(path: str, key: str, order: list[str], compact_every: int = COMPACT_EVERY, arrivals: str | None = None) -> BatchWriter:
+    """A ``foreachBatch`` writer that upserts each batch into the keyed table at ``path`` and compacts it now and then.
+
+    ``arrivals`` as for ``write_batch``.
+    """
     def write(rows: DataFrame, batch_id: int) -> None:
-        write_batch(rows, path, batch_id, key, order)
+        write_batch(rows, path, batch_id, key, order, arrivals)
         if batch_id % compact_every == compact_every - 1:
-            compact(rows.sparkSession, path, key, order)
+            for table in (path, arrivals):
+                if table is not None:
+                    compact(rows.sparkSession, table, key, order)
     return write
 
 
@@ -94,7 +111,8 @@ def compact(spark: SparkSession, path: str, key: str, order: list[str], drop: Co
         return 0
     drop = F.lit(False) if drop is None else F.coalesce(drop, F.lit(False))
     bucket = F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
-    stale = [rows.select(bucket.alias("bucket")) for rows in (since, base and base.filter(drop)) if rows is not None]
+    # Without a base there are no other buckets to keep, so the batches need not be read to find theirs.
+    stale = [rows.select(bucket.alias("bucket")) for rows in (since, base.filter(drop)) if rows is not None] if base is not None else []
     touched = sorted({r[0] for rows in stale for r in rows.distinct().collect()})  # BUCKETS at most
     if not touched and since is None:
         return 0
@@ -111,7 +129,7 @@ def compact(spark: SparkSession, path: str, key: str, order: list[str], drop: Co
     listed = [(number + 1, last_batch(spark, path), b, versions.get(b)) for b in range(BUCKETS)]
     (spark.createDataFrame(listed, "number long, through long, bucket int, version long").coalesce(1)
      .write.mode("append").parquet(f"{path}/{_LISTS}"))  # one file appears whole or not at all
-    return len(touched)
+    return len({*touched, *filled})
 
 
 def create_keyed_table(spark: SparkSession, namespace: str, table: str, location: str) -> DataFrame:

@@ -65,6 +65,18 @@ def test_a_table_of_one_batch_is_read_without_reducing_it_again(spark, scratch):
     assert not moved() and current() == {(None, 2), ("a", 3), ("b", 9)}
 
 
+def test_arrivals_are_kept_from_the_same_reduction(spark, scratch, monkeypatch):
+    reduced, reduce = [], tables.latest_per_key
+    monkeypatch.setattr(tables, "latest_per_key", lambda *given: reduced.append(given) or reduce(*given))
+    put = tables.parquet_writer(f"{scratch}/table", "id", ["at"], compact_every=2, arrivals=f"{scratch}/newest")
+    put(spark.createDataFrame([("a", 1, "x"), ("a", 5, "y"), (None, 2, "z")], "id string, at long, value string"), 0)
+    assert len(reduced) == 1
+    put(spark.createDataFrame([("a", 3, "late"), ("b", 4, None)], "id string, at long, value string"), 1)
+    rows = lambda name: {tuple(r) for r in tables.read_latest(spark, f"{scratch}/{name}", "id", ["at"]).collect()}
+    assert rows("table") == {("a", 5, "y"), ("b", 4, None), (None, 2, "z")}
+    assert rows("newest") == {("a", 5), ("b", 4), (None, 2)}
+
+
 def test_live_counts_match_brute_force(spark):
     rnd = random.Random(5)
     base = datetime.datetime(2024, 1, 1, tzinfo=datetime.timezone.utc)
@@ -128,6 +140,16 @@ def test_compaction_drops_rows_for_good(spark, scratch):
     assert tables.read_latest(spark, scratch, "id", ["at"]).count() == 3
 
 
+def test_first_compaction_writes_no_bucket_when_all_rows_are_dropped(spark, scratch):
+    rows = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "id string, at long")
+    tables.write_batch(rows, scratch, 0, "id", ["at"])
+    assert tables.compact(spark, scratch, "id", ["at"], drop=F.col("at") < 9) == 0
+    assert tables.read_latest(spark, scratch, "id", ["at"]).count() == 0
+    tables.write_batch(rows, scratch, 1, "id", ["at"])
+    assert tables.compact(spark, scratch, "id", ["at"], drop=F.col("at") < 3) == 1
+    assert [tuple(r) for r in tables.read_latest(spark, scratch, "id", ["at"]).collect()] == [(None, 3)]
+
+
 def test_declared_table_is_filled_by_the_job_and_kept(spark, sf001):
     rows = stored.topic_to_table(spark, sf001).count()
     assert spark.table("wikipedia.changes").count() == rows and len(spark.table("wikipedia.changes").columns) == 6
